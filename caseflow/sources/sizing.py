@@ -1,0 +1,20 @@
+"""Size-checked broadcast of small static sides."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count reads at most ``max_rows + 1`` rows, so the check itself stays cheap; a side
+    above the bound falls back to the shuffle join that Spark would otherwise choose.
+    """
+    if df.isStreaming:
+        return df
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
