@@ -126,6 +126,26 @@ IMPORTED_RANKING_SQL = IMPORTED_TOTALS_SQL + (
     "pid ASC NULLS FIRST"
 )
 
+# Keyed result tables: the same results without the rows a null key would refuse.
+KEYED_NATIONAL_SUMMARY_SQL = REGION_REPORTS_CTE + (
+    f"SELECT datetime, {_SUMS} FROM provinces WHERE datetime IS NOT NULL GROUP BY datetime"
+)
+KEYED_NATIONAL_TREND_SQL = REGION_REPORTS_CTE + (
+    f"SELECT dateId, {_TREND_SUMS} FROM history WHERE dateId IS NOT NULL GROUP BY dateId"
+)
+KEYED_IMPORTED_TOTALS_SQL = REGION_REPORTS_CTE + (
+    "SELECT datetime, provinceShortName, pid, CAST(sum(confirmedCount) AS BIGINT) AS confirmedCount "
+    f"FROM cities WHERE cityName = '{IMPORTED_LABEL}' AND datetime IS NOT NULL "
+    "AND provinceShortName IS NOT NULL GROUP BY datetime, provinceShortName, pid"
+)
+LATEST_PROVINCE_SNAPSHOT_SQL = REGION_REPORTS_CTE + f"""
+SELECT datetime, locationId, provinceShortName, {', '.join(MEASURES)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY datetime, locationId ORDER BY "partition" DESC, "offset" DESC) AS rn
+  FROM provinces WHERE datetime IS NOT NULL
+) WHERE rn = 1
+"""
+PAYLOAD_DECODE_SQL = 'SELECT topic, "partition", "offset", TRY(decode(value)) AS json FROM region_feed'
+
 # Valid supply movements, their signed vectors and per-item totals.
 _KINDS = ", ".join(f"'{kind}'" for kind, _, _ in KIND_COLUMNS)
 SUPPLY_MOVEMENTS_CTE = f"""

@@ -45,6 +45,7 @@ class BatchAppendTable:
         if not paths.exists(spark, self.path):
             empty = spark.createDataFrame([], self.struct)
             return empty.withColumn(BATCH_COLUMN, F.lit(None).cast("bigint")) if with_batch else empty
-        df = spark.read.parquet(self.path)
+        schema = T.StructType(self.struct.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+        df = spark.read.schema(schema).parquet(self.path)
         columns = [f.name for f in self.struct.fields] + ([BATCH_COLUMN] if with_batch else [])
         return df.select(*columns)

@@ -55,7 +55,11 @@ class KeyedTable:
         """The current table (empty with the declared schema before the first write)."""
         if not paths.exists(spark, self.path):
             return spark.createDataFrame([], self.struct)
-        return spark.read.parquet(self.path).select(*self.columns)
+        return self._stored(spark).select(*self.columns)
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        schema = T.StructType(self.struct.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
+        return spark.read.schema(schema).parquet(self.path)
 
     def refused(self, rows: DataFrame) -> DataFrame:
         """Rows the table refuses because a key is null."""
@@ -85,8 +89,7 @@ class KeyedTable:
                     return
                 merged = fresh
                 if paths.exists(spark, self.path):
-                    stored = spark.read.parquet(self.path).where(F.col(BUCKET_COLUMN).isin(touched))
-                    stored = self._conform_stored(stored)
+                    stored = self._stored(spark).where(F.col(BUCKET_COLUMN).isin(touched))
                     kept = stored.join(fresh.select(*self.keys), self.keys, "left_anti")
                     merged = kept.unionByName(fresh)
                 merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
@@ -102,11 +105,6 @@ class KeyedTable:
         )
         self._forget_older_staging(spark, staging if wrote_staging else None)
 
-    def _conform_stored(self, stored: DataFrame) -> DataFrame:
-        return stored.select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.struct.fields], BUCKET_COLUMN
-        )
-
     def _forget_older_staging(self, spark: SparkSession, staging: str | None) -> None:
         """Drop staging copies this process wrote for earlier, already-published batches.
 
