@@ -152,24 +152,30 @@ def history_rejects(classified_history: DataFrame) -> DataFrame:
     )
 
 
-def history_entries(classified_history: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per entry of every valid history: ``keep`` columns, pos, then the typed entry.
+def typed_history(classified_history: DataFrame) -> Column:
+    """The usable history as an array of typed entries, or null when there is none.
 
-    The entry columns are dateId (text; a number as its digits), the entry's own
+    Each entry holds dateId (text; a number as its digits), the entry's own
     provinceShortName and the eleven int fields (absent, null or "" is 0).
     """
+    def typed(entry: Column) -> Column:
+        ints = [int_field_value(entry[f]).alias(f) for f in HISTORY_INT_FIELDS]
+        return F.struct(entry["dateId"].alias("dateId"), entry["provinceShortName"].alias("provinceShortName"), *ints)
+
+    return F.when(F.col("history_reason").isNull(), F.transform(F.col("_history"), typed))
+
+
+def history_entries(with_history: DataFrame, keep: list[str] | None = None, history: str = "history") -> DataFrame:
+    """One row per entry of a typed ``history`` array column: ``keep`` columns, pos, entry fields."""
     keep = keep or ["partition", "offset"]
-    valid = classified_history.where(F.col("history_reason").isNull())
-    exploded = valid.select(*keep, F.posexplode("_history").alias("pos", "_entry"))
-    entry = F.col("_entry")
-    ints = [int_field_value(entry[f]).alias(f) for f in HISTORY_INT_FIELDS]
-    return exploded.select(
-        *keep,
-        "pos",
-        entry["dateId"].alias("dateId"),
-        entry["provinceShortName"].alias("provinceShortName"),
-        *ints,
-    )
+    exploded = with_history.select(*keep, F.posexplode(history).alias("pos", "_entry"))
+    return exploded.select(*keep, "pos", "_entry.*")
+
+
+def parse_history_array(provinces: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """History entries of province reports: ``keep`` columns, pos, then the typed entry."""
+    classified = classify_history(provinces)
+    return history_entries(classified.withColumn("history", typed_history(classified)), keep)
 
 
 # ----------------------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.parsing import classify_history, history_entries
+from caseflow.functions.parsing import history_entries, parse_history_array
 from caseflow.schemas import HISTORY_INT_FIELDS, IMPORTED_LABEL, MEASURES, TREND_MEASURES
 
 SNAPSHOT_COLUMNS = ["datetime", "locationId", "provinceShortName", *MEASURES]
@@ -41,13 +41,16 @@ def province_snapshot(provinces: DataFrame) -> DataFrame:
 
 def latest_province_snapshot(provinces: DataFrame) -> DataFrame:
     """One snapshot row per (datetime, locationId): the report with the greatest
-    (partition, offset) wins. As a streaming aggregation this is batching-independent."""
-    values = F.struct(*[F.col(c) for c in ["provinceShortName", *MEASURES]])
-    order = F.struct(F.col("partition"), F.col("offset"))
-    latest = provinces.groupBy("datetime", "locationId").agg(F.max_by(values, order).alias("_latest"))
-    return latest.select(
-        "datetime", "locationId", *[F.col("_latest")[c].alias(c) for c in ["provinceShortName", *MEASURES]]
+    (partition, offset) wins. As a streaming aggregation this is batching-independent.
+
+    The maximum of a struct compares its fields in order, so (partition, offset) decide and
+    the report's values ride along; partial aggregation keeps one candidate per task.
+    """
+    values = ["provinceShortName", *MEASURES]
+    latest = provinces.groupBy("datetime", "locationId").agg(
+        F.max(F.struct("partition", "offset", *values)).alias("_latest")
     )
+    return latest.select("datetime", "locationId", *[F.col("_latest")[c].alias(c) for c in values])
 
 
 def history_unnest(provinces: DataFrame) -> DataFrame:
@@ -63,7 +66,19 @@ def history_unnest(provinces: DataFrame) -> DataFrame:
         F.col("provinceShortName").alias("_parentName"),
         F.col("locationId").alias("_parentId"),
     )
-    entries = history_entries(classify_history(parents), keep=["_parentName", "_parentId"])
+    return label_history(parse_history_array(parents, keep=["_parentName", "_parentId"]))
+
+
+def unnest_typed_history(provinces: DataFrame, history: str = "history") -> DataFrame:
+    """Like :func:`history_unnest` for reports whose history is already a typed array column."""
+    parents = provinces.select(
+        F.col("provinceShortName").alias("_parentName"), F.col("locationId").alias("_parentId"), history
+    )
+    return label_history(history_entries(parents, keep=["_parentName", "_parentId"], history=history))
+
+
+def label_history(entries: DataFrame) -> DataFrame:
+    """History entries with the parent's short name and id in place of the entry's own."""
     counts = [f for f in HISTORY_INT_FIELDS if f != "locationId"]
     return entries.select(
         "dateId",

@@ -52,7 +52,7 @@ def parse_region_report_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_history_array_plan(spark: SparkSession, folder: str) -> DataFrame:
     provinces = regions.province_filter(_reports(spark, folder))
-    return parsing.history_entries(parsing.classify_history(provinces))
+    return parsing.parse_history_array(provinces)
 
 
 def parse_movement_plan(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 to the end of the available input and returns what the job wrote, read back.
 
 Every run gets a fresh folder under the shared working root (``spark.checkpoint.dir``)
-holding its checkpoints and result tables, so the returned DataFrame stays readable after
-the call. The plans use the available-now trigger unless they exist to show another one.
+holding its checkpoints and tables, so the returned DataFrame stays readable after the
+call. The plans use the available-now trigger unless they exist to show another one.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from caseflow import paths
 from caseflow.functions import parsing
 from caseflow.plans.batch import SUPPLY_GROUP, region_feed, supply_feed, table_path
+from caseflow.schemas import NATIONAL_TREND_DDL
 from caseflow.sinks.append_table import BatchAppendTable
 from caseflow.sources.feeds import read_ledger, stream_feed
 from caseflow.streaming import region_job, supply_job
 from caseflow.streaming.runner import AVAILABLE_NOW, await_all, drain_and_stop, with_trigger
-from caseflow.schemas import NATIONAL_TREND_DDL
 
 
 def _region_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,26 +29,29 @@ def _supply_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_feed(spark, table_path(folder, "supply_feed"))
 
 
-def _run_region(spark: SparkSession, folder: str, name: str, results: tuple[str, ...], **options):
+def _run_region(spark: SparkSession, folder: str, name: str, results: tuple[str, ...],
+                **options) -> region_job.RegionTables:
     run = paths.new_run_dir(spark, name)
     tables = region_job.RegionTables(f"{run}/tables")
-    queries = region_job.start_region_job(_region_stream(spark, folder), tables, f"{run}/checkpoints",
-                                          results=results, **options)
-    await_all(queries.values())
+    region_job.run_region_job(_region_stream(spark, folder), tables, f"{run}/checkpoints", results=results, **options)
     return tables
 
 
-def _run_supply(spark: SparkSession, folder: str, name: str, **options):
-    run = paths.new_run_dir(spark, name)
+def _supply_tables(spark: SparkSession, folder: str, run: str) -> supply_job.SupplyTables:
     tables = supply_job.SupplyTables(f"{run}/tables")
     supply_job.seed_ledger(tables, read_ledger(spark, table_path(folder, "offset_ledger")))
-    queries = supply_job.start_supply_job(_supply_stream(spark, folder), tables, f"{run}/checkpoints",
-                                          group=SUPPLY_GROUP, trigger=AVAILABLE_NOW, **options)
-    await_all(queries.values())
     return tables
 
 
-def _row_counts(spark: SparkSession, named: dict[str, DataFrame]) -> DataFrame:
+def _run_supply(spark: SparkSession, folder: str, name: str, **options) -> supply_job.SupplyTables:
+    run = paths.new_run_dir(spark, name)
+    tables = _supply_tables(spark, folder, run)
+    supply_job.run_supply_job(_supply_stream(spark, folder), tables, f"{run}/checkpoints", group=SUPPLY_GROUP,
+                              **options)
+    return tables
+
+
+def _row_counts(named: dict[str, DataFrame]) -> DataFrame:
     """One row per table: result name and its row count, computed by Spark."""
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("result"), "rows")
               for name, df in named.items()]
@@ -58,7 +61,7 @@ def _row_counts(spark: SparkSession, named: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# ---- sources ---------------------------------------------------------------------------
+# ---- sources and quarantine -----------------------------------------------------------
 
 
 def topic_source_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,41 +77,70 @@ def topic_source_plan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/records")
 
 
+def _region_intake_only(spark: SparkSession, folder: str, name: str) -> region_job.RegionTables:
+    run = paths.new_run_dir(spark, name)
+    tables = region_job.RegionTables(f"{run}/tables")
+    await_all([region_job.start_region_intake(_region_stream(spark, folder), tables, f"{run}/checkpoints")])
+    return tables
+
+
+def region_rejects_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined region records, written by the intake and read back."""
+    return _region_intake_only(spark, folder, "region_rejects").rejects(spark)
+
+
+def history_rejects_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Province reports with unusable histories, recorded by the intake and read back."""
+    return _region_intake_only(spark, folder, "history_rejects").history_rejects(spark)
+
+
+def supply_rejects_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined supply records, written by the intake and read back."""
+    run = paths.new_run_dir(spark, "supply_rejects")
+    tables = supply_job.SupplyTables(f"{run}/tables")
+    await_all([supply_job.start_supply_intake(_supply_stream(spark, folder), tables, f"{run}/checkpoints")])
+    return tables.rejects(spark)
+
+
+def message_audit_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every consumed supply record, appended once to the intake (audit) table."""
+    run = paths.new_run_dir(spark, "audit")
+    tables = supply_job.SupplyTables(f"{run}/tables")
+    await_all([supply_job.start_supply_intake(_supply_stream(spark, folder), tables, f"{run}/checkpoints")])
+    return tables.audit(spark)
+
+
 # ---- region result sinks --------------------------------------------------------------
 
 
 def sink_national_summary_plan(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _run_region(spark, folder, "national_summary", ("national_summary",))
-    return tables.national_summary.read(spark)
+    return _run_region(spark, folder, "national_summary", ("national_summary",)).national_summary.read(spark)
 
 
 def sink_province_snapshot_plan(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _run_region(spark, folder, "province_snapshot", ("province_snapshot",), with_rejects=False)
-    return tables.province_snapshot.read(spark)
+    return _run_region(spark, folder, "province_snapshot", ("province_snapshot",)).province_snapshot.read(spark)
 
 
 def sink_national_trend_plan(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _run_region(spark, folder, "national_trend", ("national_trend",))
-    return tables.national_trend.read(spark)
+    return _run_region(spark, folder, "national_trend", ("national_trend",)).national_trend.read(spark)
 
 
 def sink_imported_ranking_plan(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _run_region(spark, folder, "imported_totals", ("imported_totals",), with_rejects=False)
-    return tables.imported_totals.read(spark)
+    return _run_region(spark, folder, "imported_totals", ("imported_totals",)).imported_totals.read(spark)
 
 
 def region_job_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole region job; report the rows of each table it keeps."""
     tables = _run_region(spark, folder, "region_job", region_job.RESULTS)
     named = {r: tables.keyed(r).read(spark) for r in region_job.RESULTS}
-    named["rejects"] = tables.rejects.read(spark)
-    named["history_rejects"] = tables.history_rejects.read(spark)
-    return _row_counts(spark, named)
+    named["rejects"] = tables.rejects(spark)
+    named["history_rejects"] = tables.history_rejects(spark)
+    return _row_counts(named)
 
 
 def console_sink_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Run the region job echoing every result batch to the console; return the rows shown."""
-    tables = _run_region(spark, folder, "console", region_job.RESULTS, with_rejects=False, console_rows=20)
+    tables = _run_region(spark, folder, "console", region_job.RESULTS, console_rows=20)
     return tables.shown.read(spark, with_batch=True)
 
 
@@ -133,45 +165,33 @@ def complete_mode_totals_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_supply_balance_plan(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _run_supply(spark, folder, "supply_balance", with_ledger=False, with_intake=False)
-    return tables.balances.read(spark)
+    return _run_supply(spark, folder, "supply_balance", with_ledger=False).balances.read(spark)
 
 
 def supply_job_plan(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _run_supply(spark, folder, "supply_job")
-    return tables.balances.read(spark)
-
-
-def message_audit_plan(spark: SparkSession, folder: str) -> DataFrame:
-    run = paths.new_run_dir(spark, "audit")
-    tables = supply_job.SupplyTables(f"{run}/tables")
-    writer = _supply_stream(spark, folder).writeStream.option("checkpointLocation", f"{run}/checkpoint")
-    writer = writer.foreachBatch(supply_job._intake_writer(tables, with_rejects=False))
-    await_all([with_trigger(writer, AVAILABLE_NOW).start()])
-    return tables.audit.read(spark)
+    return _run_supply(spark, folder, "supply_job").balances.read(spark)
 
 
 # ---- both feeds -----------------------------------------------------------------------
 
 
 def multi_result_start_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Start every result stream of both feeds at once, wait until all have stopped and
-    report the rows each table holds."""
+    """Start every stream of both feeds at once, run until the input is drained, stop, and
+    report the rows each table holds. A deployed job instead waits on
+    ``spark.streams.awaitAnyTermination()`` after starting them."""
     run = paths.new_run_dir(spark, "all_results")
     region_tables = region_job.RegionTables(f"{run}/region")
-    supply_tables = supply_job.SupplyTables(f"{run}/supply")
-    supply_job.seed_ledger(supply_tables, read_ledger(spark, table_path(folder, "offset_ledger")))
-    queries = list(region_job.start_region_job(_region_stream(spark, folder), region_tables,
-                                               f"{run}/checkpoints/region").values())
-    queries += list(supply_job.start_supply_job(_supply_stream(spark, folder), supply_tables,
-                                                f"{run}/checkpoints/supply", trigger=AVAILABLE_NOW).values())
-    spark.streams.awaitAnyTermination()
-    await_all(queries)
+    supply_tables = _supply_tables(spark, folder, f"{run}/supply")
+    region = region_job.start_region_job(_region_stream(spark, folder), region_tables, f"{run}/checkpoints/region",
+                                         trigger="0 seconds")
+    supply = supply_job.start_supply_job(_supply_stream(spark, folder), supply_tables, f"{run}/checkpoints/supply",
+                                         group=SUPPLY_GROUP, trigger="0 seconds")
+    drain_and_stop([region.pop("intake"), supply.pop("intake")], [*region.values(), *supply.values()])
     named = {r: region_tables.keyed(r).read(spark) for r in region_job.RESULTS}
     named["supply_balances"] = supply_tables.balances.read(spark)
     named["supply_ledger"] = supply_tables.ledger.read(spark)
-    named["supply_audit"] = supply_tables.audit.read(spark)
-    return _row_counts(spark, named)
+    named["supply_audit"] = supply_tables.audit(spark)
+    return _row_counts(named)
 
 
 def micro_batch_trigger_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,16 +199,14 @@ def micro_batch_trigger_plan(spark: SparkSession, folder: str) -> DataFrame:
     is drained; report the rows of the tables written under those triggers."""
     run = paths.new_run_dir(spark, "triggers")
     region_tables = region_job.RegionTables(f"{run}/region")
-    supply_tables = supply_job.SupplyTables(f"{run}/supply")
-    queries = list(region_job.start_region_job(_region_stream(spark, folder), region_tables,
-                                               f"{run}/checkpoints/region", trigger="0 seconds",
-                                               results=("national_summary",), with_rejects=False).values())
-    queries += list(supply_job.start_supply_job(_supply_stream(spark, folder), supply_tables,
-                                                f"{run}/checkpoints/supply", trigger="5 seconds",
-                                                with_intake=False).values())
-    drain_and_stop(queries)
-    return _row_counts(spark, {"national_summary": region_tables.national_summary.read(spark),
-                               "supply_balances": supply_tables.balances.read(spark)})
+    supply_tables = _supply_tables(spark, folder, f"{run}/supply")
+    region = region_job.start_region_job(_region_stream(spark, folder), region_tables, f"{run}/checkpoints/region",
+                                         trigger="0 seconds", results=("national_summary",))
+    supply = supply_job.start_supply_job(_supply_stream(spark, folder), supply_tables, f"{run}/checkpoints/supply",
+                                         group=SUPPLY_GROUP, trigger="5 seconds")
+    drain_and_stop([region.pop("intake"), supply.pop("intake")], [*region.values(), *supply.values()])
+    return _row_counts({"national_summary": region_tables.national_summary.read(spark),
+                        "supply_balances": supply_tables.balances.read(spark)})
 
 
 def strict_mode_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,4 +223,3 @@ def strict_mode_plan(spark: SparkSession, folder: str) -> DataFrame:
             start = message.find("invalid ")
             outcomes.append((feed, True, message[start:start + 300] if start >= 0 else message[:300]))
     return spark.createDataFrame(outcomes, "feed string, failed boolean, error string")
-

@@ -3,9 +3,10 @@
 Layout: rows are spread over ``buckets`` folders by a hash of the key
 (``key_bucket=<n>``). An upsert rewrites only the buckets its rows touch:
 
-1. Merge: the touched buckets' stored rows minus the keys being written, plus the new rows.
-2. Stage: write the merged buckets to ``_staging/batch=<id>`` (reused if a previous attempt
-   of the same batch finished staging, so a replay never re-merges a half-written table).
+1. Stage the new rows once as files, which also tells which buckets they touch.
+2. Merge: the touched buckets' stored rows minus the keys being written, plus the new rows,
+   written to ``_staging/<stream>-<batch>/merged`` (reused if a previous attempt of the same
+   batch finished it, so a replay never re-merges a half-published table).
 3. Publish: dynamic partition overwrite of the touched buckets from the staged copy.
 
 A replayed batch therefore leaves the table as one clean run would, and writing the same
@@ -57,9 +58,12 @@ class KeyedTable:
             return spark.createDataFrame([], self.struct)
         return self._stored(spark).select(*self.columns)
 
+    @property
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(self.struct.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
+
     def _stored(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType(self.struct.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
-        return spark.read.schema(schema).parquet(self.path)
+        return spark.read.schema(self._stored_schema).parquet(self.path)
 
     def refused(self, rows: DataFrame) -> DataFrame:
         """Rows the table refuses because a key is null."""
@@ -73,31 +77,32 @@ class KeyedTable:
 
         ``batch_id`` identifies a micro-batch of the stream named by ``stream_tag`` (one tag
         per checkpoint); a retried batch reuses its finished staging instead of re-merging.
+        The new rows are computed once and staged as files, so a micro-batch is never
+        recomputed and nothing depends on executor memory.
         """
         spark = rows.sparkSession
         staging = f"{self.path}/_staging/{stream_tag}-{batch_id if batch_id is not None else 'adhoc'}"
+        merged_dir = f"{staging}/merged"
         wrote_staging = False
-        if batch_id is None or not paths.exists(spark, f"{staging}/_SUCCESS"):
+        if batch_id is None or not paths.exists(spark, f"{merged_dir}/_SUCCESS"):
             fresh = self._conform(rows)
             for k in self.keys:
                 fresh = fresh.where(F.col(k).isNotNull())
-            fresh = self._bucketed(fresh).persist()
-            try:
-                # At most ``buckets`` small ints: the number of buckets bounds this list.
-                touched = [r[0] for r in fresh.select(BUCKET_COLUMN).distinct().collect()]
-                if not touched:
-                    return
-                merged = fresh
-                if paths.exists(spark, self.path):
-                    stored = self._stored(spark).where(F.col(BUCKET_COLUMN).isin(touched))
-                    kept = stored.join(fresh.select(*self.keys), self.keys, "left_anti")
-                    merged = kept.unionByName(fresh)
-                merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
-                wrote_staging = True
-            finally:
-                fresh.unpersist()
+            self._bucketed(fresh).write.mode("overwrite").parquet(f"{staging}/fresh")
+            fresh = spark.read.schema(self._stored_schema).parquet(f"{staging}/fresh")
+            # At most ``buckets`` small ints: the number of buckets bounds this list.
+            touched = [r[0] for r in fresh.select(BUCKET_COLUMN).distinct().collect()]
+            if not touched:
+                return
+            merged = fresh
+            if paths.exists(spark, self.path):
+                stored = self._stored(spark).where(F.col(BUCKET_COLUMN).isin(touched))
+                kept = stored.join(fresh.select(*self.keys), self.keys, "left_anti")
+                merged = kept.unionByName(fresh)
+            merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(merged_dir)
+            wrote_staging = True
         (
-            spark.read.parquet(staging)
+            spark.read.schema(self._stored_schema).parquet(merged_dir)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET_COLUMN)

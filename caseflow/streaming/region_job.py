@@ -1,34 +1,40 @@
-"""The region job: case-report messages into four keyed result tables and two reject tables.
-
-One streaming query per result, each with its own checkpoint (offsets and aggregation
-state), so a restart resumes every result where it stopped:
-
-* ``national_summary``: five measures summed per report date, keyed on datetime.
-* ``province_snapshot``: latest report per (datetime, locationId), by (partition, offset).
-* ``national_trend``: nested histories summed per dateId.
-* ``imported_totals``: imported-case totals per (datetime, provinceShortName, pid); the
-  ranking is the table read back in order.
-* ``rejects``: unparsable reports and unusable histories, with reasons.
-
-Aggregations run in update mode: each micro-batch emits only the keys it changed, with
-their all-time totals, and the keyed sink replaces those rows. No watermark is used, so a
-late report for an old date still updates that date.
+"""The region job: case-report messages into four keyed result tables.
+
+Two stages, each a set of streaming queries with their own checkpoints:
+
+1. ``intake`` parses every message once into the typed intake table (Parquet, partitioned
+   by ``accepted``). The file sink commits each micro-batch exactly once. Rejected records,
+   with their reasons and unchanged payloads, form the ``accepted=false`` quarantine; province
+   reports whose history cannot be used keep the text and the reason.
+2. One query per result streams from the intake table, reading only the typed columns it
+   needs, and upserts changed keys into a keyed table:
+
+   * ``national_summary``: five measures summed per report date, keyed on datetime.
+   * ``province_snapshot``: latest report per (datetime, locationId) by (partition, offset).
+   * ``national_trend``: the stored histories summed per dateId.
+   * ``imported_totals``: imported-case totals per (datetime, provinceShortName, pid); the
+     ranking is the table read back in order.
+
+Aggregations run in update mode: a micro-batch emits only the keys it changed, with their
+all-time totals, and the keyed sink replaces those rows. No watermark is used, so a late
+report for an old date still updates that date.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caseflow import schemas
-from caseflow.functions import parsing
+from caseflow import paths, schemas
+from caseflow.operators import intake as intake_ops
 from caseflow.operators import regions
 from caseflow.sinks.append_table import BatchAppendTable
 from caseflow.sinks.console import SHOWN_DDL, show_batch
 from caseflow.sinks.keyed_table import KeyedTable
-from caseflow.streaming.runner import AVAILABLE_NOW, stream_tag, with_trigger
+from caseflow.streaming.runner import AVAILABLE_NOW, await_all, stream_tag, with_trigger
 
 RESULTS = ("national_summary", "province_snapshot", "national_trend", "imported_totals")
 
@@ -40,6 +46,10 @@ class RegionTables:
     root: str
     buckets: int = 16
 
+    @property
+    def intake(self) -> str:
+        return f"{self.root}/intake"
+
     @property
     def national_summary(self) -> KeyedTable:
         return KeyedTable(f"{self.root}/national_summary", schemas.NATIONAL_SUMMARY_KEYS,
@@ -60,14 +70,6 @@ class RegionTables:
         return KeyedTable(f"{self.root}/imported_totals", schemas.IMPORTED_TOTALS_KEYS,
                           schemas.IMPORTED_TOTALS_DDL, self.buckets)
 
-    @property
-    def rejects(self) -> BatchAppendTable:
-        return BatchAppendTable(f"{self.root}/rejects", schemas.REJECT_DDL)
-
-    @property
-    def history_rejects(self) -> BatchAppendTable:
-        return BatchAppendTable(f"{self.root}/history_rejects", schemas.HISTORY_REJECT_DDL)
-
     @property
     def shown(self) -> BatchAppendTable:
         return BatchAppendTable(f"{self.root}/console", SHOWN_DDL)
@@ -75,96 +77,134 @@ class RegionTables:
     def keyed(self, result: str) -> KeyedTable:
         return getattr(self, result)
 
+    def intake_table(self, spark: SparkSession) -> DataFrame:
+        """The intake table as committed so far (empty before the first batch)."""
+        if not paths.exists(spark, self.intake):
+            return spark.createDataFrame([], intake_ops.REGION_INTAKE_SCHEMA)
+        return spark.read.schema(intake_ops.REGION_INTAKE_SCHEMA).parquet(self.intake)
+
+    def intake_stream(self, spark: SparkSession) -> DataFrame:
+        return spark.readStream.schema(intake_ops.REGION_INTAKE_SCHEMA).parquet(self.intake)
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        return intake_ops.intake_rejects(self.intake_table(spark))
+
+    def history_rejects(self, spark: SparkSession) -> DataFrame:
+        return intake_ops.intake_history_rejects(self.intake_table(spark))
 
-def result_stream(source: DataFrame, result: str, strict: bool = False) -> DataFrame:
-    """The aggregated stream behind one result table."""
-    reports = parsing.region_reports(parsing.classify_region(source), strict=strict)
-    provinces = regions.province_filter(reports)
+
+def result_stream(intake: DataFrame, result: str) -> DataFrame:
+    """The aggregated stream behind one result table, over the intake stream."""
     if result == "national_summary":
-        return regions.national_summary(provinces)
+        return regions.national_summary(intake_ops.intake_provinces(intake))
     if result == "province_snapshot":
-        return regions.latest_province_snapshot(provinces)
+        return regions.latest_province_snapshot(intake_ops.intake_provinces(intake))
     if result == "national_trend":
-        return regions.national_trend(regions.history_unnest(provinces))
+        return regions.national_trend(regions.unnest_typed_history(intake_ops.intake_provinces(intake)))
     if result == "imported_totals":
-        return regions.imported_totals(regions.imported_filter(reports))
+        cities = intake_ops.intake_cities(intake)
+        return regions.imported_totals(cities.where(F.col("cityName") == F.lit(schemas.IMPORTED_LABEL)))
     raise ValueError(f"unknown region result {result!r}")
 
 
 def _keyed_writer(table: KeyedTable, result: str, tag: str, shown: BatchAppendTable | None, rows: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if shown is not None:
-                show_batch(batch, batch_id, result, rows, keep=shown)
-            table.upsert(batch, batch_id, stream_tag=tag)
-        finally:
-            batch.unpersist()
+        # The upsert computes the batch once and stages it as files; the optional console
+        # echo computes only its few shown rows again.
+        if shown is not None:
+            show_batch(batch, batch_id, result, rows, keep=shown)
+        table.upsert(batch, batch_id, stream_tag=tag)
 
     return write
 
 
-def _reject_writer(tables: RegionTables):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        classified = parsing.classify_region(batch).persist()
-        try:
-            tables.rejects.append(parsing.region_rejects(classified), batch_id)
-            provinces = regions.province_filter(parsing.region_reports(classified))
-            tables.history_rejects.append(
-                parsing.history_rejects(parsing.classify_history(provinces)), batch_id
-            )
-        finally:
-            classified.unpersist()
+def start_region_intake(
+    source: DataFrame, tables: RegionTables, checkpoints: str, trigger: str = AVAILABLE_NOW, strict: bool = False
+) -> StreamingQuery:
+    """Parse the envelope stream ``source`` once into the intake table.
 
-    return write
+    With ``strict`` the query fails at the first invalid record instead of quarantining it.
+    """
+    writer = (
+        intake_ops.region_intake(source, strict=strict)
+        .writeStream.format("parquet")
+        .partitionBy(intake_ops.ACCEPTED)
+        .option("checkpointLocation", f"{checkpoints}/intake")
+        .option("path", tables.intake)
+    )
+    return with_trigger(writer, trigger).start()
 
 
-def start_region_job(
-    source: DataFrame,
+def start_region_results(
+    spark: SparkSession,
     tables: RegionTables,
     checkpoints: str,
     trigger: str = AVAILABLE_NOW,
     results: tuple[str, ...] = RESULTS,
-    with_rejects: bool = True,
     console_rows: int | None = None,
-    strict: bool = False,
 ) -> dict[str, StreamingQuery]:
-    """Start the region job's queries over the envelope stream ``source``.
+    """Start one query per result over the intake table.
 
-    ``checkpoints`` is a folder on shared storage; each query keeps its own checkpoint
-    below it. ``console_rows`` echoes that many rows of every result batch to stdout.
-    With ``strict`` the job fails at the first invalid record instead of rejecting it.
+    ``console_rows`` echoes that many rows of every result batch to stdout, cells
+    untruncated, and keeps the shown rows in the ``console`` table.
     """
     queries: dict[str, StreamingQuery] = {}
     shown = tables.shown if console_rows else None
     for result in results:
         checkpoint = f"{checkpoints}/{result}"
         writer = (
-            result_stream(source, result, strict=strict)
+            result_stream(tables.intake_stream(spark), result)
             .writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(_keyed_writer(tables.keyed(result), result, stream_tag(checkpoint), shown,
                                         console_rows or 0))
         )
         queries[result] = with_trigger(writer, trigger).start()
-    if with_rejects and not strict:
-        checkpoint = f"{checkpoints}/rejects"
-        writer = (
-            source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_reject_writer(tables))
-        )
-        queries["rejects"] = with_trigger(writer, trigger).start()
     return queries
 
 
+def start_region_job(
+    source: DataFrame,
+    tables: RegionTables,
+    checkpoints: str,
+    trigger: str = "0 seconds",
+    results: tuple[str, ...] = RESULTS,
+    console_rows: int | None = None,
+    strict: bool = False,
+) -> dict[str, StreamingQuery]:
+    """Start the intake and every result query at once, for a continuously running job.
+
+    The default trigger runs batches back to back. Use :func:`run_region_job` to process the
+    available input to the end and stop.
+    """
+    queries = {"intake": start_region_intake(source, tables, checkpoints, trigger, strict)}
+    queries.update(start_region_results(source.sparkSession, tables, checkpoints, trigger, results, console_rows))
+    return queries
+
+
+def run_region_job(
+    source: DataFrame,
+    tables: RegionTables,
+    checkpoints: str,
+    results: tuple[str, ...] = RESULTS,
+    console_rows: int | None = None,
+    strict: bool = False,
+) -> None:
+    """Process everything available now: the intake first, then the results, then stop."""
+    await_all([start_region_intake(source, tables, checkpoints, AVAILABLE_NOW, strict)])
+    if not paths.exists(source.sparkSession, tables.intake):
+        return
+    await_all(start_region_results(source.sparkSession, tables, checkpoints, AVAILABLE_NOW, results,
+                                   console_rows).values())
+
+
 def start_snapshot_log(source: DataFrame, path: str, checkpoint: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Append each province report's snapshot row once, as it arrives, to a Parquet log.
 
     The file sink records every committed batch in its metadata log, so a restarted stream
     never emits a row twice and readers see only committed files.
     """
-    provinces = regions.province_filter(parsing.region_reports(parsing.classify_region(source)))
+    provinces = intake_ops.intake_provinces(intake_ops.region_intake(source))
     writer = (
         regions.province_snapshot(provinces)
         .writeStream.format("parquet")
@@ -179,8 +219,8 @@ def start_trend_emissions(
     source: DataFrame, table: BatchAppendTable, checkpoint: str, trigger: str = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Re-emit the whole national trend every trigger (complete mode), one emission per batch."""
-    provinces = regions.province_filter(parsing.region_reports(parsing.classify_region(source)))
-    trend = regions.national_trend(regions.history_unnest(provinces))
+    provinces = intake_ops.intake_provinces(intake_ops.region_intake(source))
+    trend = regions.national_trend(regions.unnest_typed_history(provinces))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.append(batch, batch_id)

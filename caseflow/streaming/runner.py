@@ -36,11 +36,17 @@ def await_all(queries: Iterable[StreamingQuery], timeout_s: float | None = None)
             raise error
 
 
-def drain_and_stop(queries: Iterable[StreamingQuery]) -> None:
-    """Let interval-triggered queries process all available input, then stop them."""
-    queries = list(queries)
-    for query in queries:
-        query.processAllAvailable()
-    for query in queries:
+def drain_and_stop(*stages: Iterable[StreamingQuery]) -> None:
+    """Let interval-triggered queries process all available input, stage by stage, then stop.
+
+    A later stage reads what an earlier one writes, so each stage is drained only after the
+    stages before it.
+    """
+    stages = [list(stage) for stage in stages]
+    for stage in stages:
+        for query in stage:
+            query.processAllAvailable()
+    every = [query for stage in stages for query in stage]
+    for query in every:
         query.stop()
-    await_all(queries)
+    await_all(every)

@@ -9,7 +9,7 @@ from caseflow.functions import parsing
 from caseflow.operators import regions
 from caseflow.sources.feeds import read_feed, stream_feed
 from caseflow.streaming import region_job, supply_job
-from caseflow.streaming.runner import AVAILABLE_NOW, await_all
+from caseflow.streaming.runner import await_all
 
 BALANCE = ["name", "cg", "xb", "jz", "xh", "xq", "kc"]
 
@@ -28,15 +28,13 @@ def test_supply_job_survives_restart_and_commits_ledger(spark, scratch):
     supply_job.seed_ledger(tables, stored)
     for first, last in ((0, 5), (5, 10)):
         _movements(spark, first, last).write.mode("append").parquet(source)
-        queries = supply_job.start_supply_job(stream_feed(spark, source), tables, f"{scratch}/checkpoints",
-                                              group="stock-sync", trigger=AVAILABLE_NOW)
-        await_all(queries.values())
+        supply_job.run_supply_job(stream_feed(spark, source), tables, f"{scratch}/checkpoints", group="stock-sync")
         if first == 0:
             assert rows_of(tables.ledger.read(spark), "groupid", "offset") == [("audit-reader", 3), ("stock-sync", 5)]
     assert rows_of(tables.balances.read(spark), *BALANCE) == sorted(EXPECTED_BALANCES)
     assert rows_of(tables.ledger.read(spark), "groupid", "offset") == [("audit-reader", 3), ("stock-sync", 10)]
-    assert rows_of(tables.audit.read(spark), "offset") == [(i,) for i in range(10)]
-    assert tables.rejects.read(spark).count() == 0
+    assert rows_of(tables.audit(spark), "offset") == [(i,) for i in range(10)]
+    assert tables.rejects(spark).count() == 0
 
 
 def test_supply_job_stream_equals_batch_on_dirty_feed(spark, data_dir, scratch):
@@ -44,15 +42,14 @@ def test_supply_job_stream_equals_batch_on_dirty_feed(spark, data_dir, scratch):
 
     feed_path = f"{data_dir}/odd/supply_feed.parquet"
     tables = supply_job.SupplyTables(f"{scratch}/tables")
-    queries = supply_job.start_supply_job(stream_feed(spark, feed_path), tables, f"{scratch}/ck",
-                                          trigger=AVAILABLE_NOW)
-    await_all(queries.values())
+    supply_job.run_supply_job(stream_feed(spark, feed_path), tables, f"{scratch}/ck")
     batch = supplies.supply_balance(supplies.movement_route(parsing.parse_movement(read_feed(spark, feed_path))))
     assert rows_of(tables.balances.read(spark), *BALANCE) == rows_of(batch.where("name IS NOT NULL"), *BALANCE)
     rejected = parsing.supply_rejects(parsing.classify_supply(read_feed(spark, feed_path)))
-    assert rows_of(tables.rejects.read(spark), "partition", "offset", "reason") == rows_of(
+    assert rows_of(tables.rejects(spark), "partition", "offset", "reason") == rows_of(
         rejected, "partition", "offset", "reason")
-    assert tables.audit.read(spark).count() == read_feed(spark, feed_path).count()
+    assert rows_of(tables.audit(spark), "partition", "offset") == rows_of(read_feed(spark, feed_path),
+                                                                           "partition", "offset")
 
 
 def test_region_job_restart_equals_one_run(spark, scratch):
@@ -61,8 +58,7 @@ def test_region_job_restart_equals_one_run(spark, scratch):
     for first, last in ((0, 4), (4, 9)):
         envelope(spark, REGION_LINES[first:last], topic="case_reports", first_offset=first) \
             .write.mode("append").parquet(source)
-        queries = region_job.start_region_job(stream_feed(spark, source), tables, f"{scratch}/checkpoints")
-        await_all(queries.values())
+        region_job.run_region_job(stream_feed(spark, source), tables, f"{scratch}/checkpoints")
     measures = ["currentConfirmedCount", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
     assert rows_of(tables.national_summary.read(spark), "datetime", *measures) == [
         ("2022-03-01", 51, 201, 1, 141, 9), ("2022-03-02", 12, 107, 0, 90, 5)]
@@ -86,3 +82,20 @@ def test_append_and_complete_modes(spark, scratch):
     await_all([region_job.start_trend_emissions(stream_feed(spark, source), emissions, f"{scratch}/ck2")])
     assert rows_of(emissions.read(spark), "dateId", "confirmedCount") == [
         ("20220228", 94), ("20220301", 250), ("20220302", 107)]
+
+
+def test_region_intake_quarantines_and_keeps_history_text(spark, data_dir, scratch):
+    feed_path = f"{data_dir}/odd/region_feed.parquet"
+    tables = region_job.RegionTables(f"{scratch}/tables")
+    region_job.run_region_job(stream_feed(spark, feed_path), tables, f"{scratch}/ck")
+    feed = read_feed(spark, feed_path)
+    classified = parsing.classify_region(feed)
+    assert rows_of(tables.rejects(spark), "partition", "offset", "reason") == rows_of(
+        parsing.region_rejects(classified), "partition", "offset", "reason")
+    provinces = regions.province_filter(parsing.region_reports(classified))
+    assert rows_of(tables.history_rejects(spark), "partition", "offset", "statisticsData", "reason") == rows_of(
+        parsing.history_rejects(parsing.classify_history(provinces)), "partition", "offset", "statisticsData",
+        "reason")
+    batch_trend = regions.national_trend(regions.history_unnest(provinces)).where("dateId IS NOT NULL")
+    assert rows_of(tables.national_trend.read(spark), "dateId", "confirmedIncr", "deadCount") == rows_of(
+        batch_trend, "dateId", "confirmedIncr", "deadCount")
