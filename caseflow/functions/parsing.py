@@ -152,30 +152,38 @@ def history_rejects(classified_history: DataFrame) -> DataFrame:
     )
 
 
-def typed_history(classified_history: DataFrame) -> Column:
-    """The usable history as an array of typed entries, or null when there is none.
+def usable_history(classified_history: DataFrame) -> Column:
+    """The parsed history when it is usable, else null; entry fields are still text.
 
-    Each entry holds dateId (text; a number as its digits), the entry's own
-    provinceShortName and the eleven int fields (absent, null or "" is 0).
+    Entries are converted to ints only after they are exploded (:func:`history_entries`),
+    where the conversion runs in generated code rather than inside a per-array lambda.
     """
-    def typed(entry: Column) -> Column:
-        ints = [int_field_value(entry[f]).alias(f) for f in HISTORY_INT_FIELDS]
-        return F.struct(entry["dateId"].alias("dateId"), entry["provinceShortName"].alias("provinceShortName"), *ints)
-
-    return F.when(F.col("history_reason").isNull(), F.transform(F.col("_history"), typed))
+    return F.when(F.col("history_reason").isNull(), F.col("_history"))
 
 
 def history_entries(with_history: DataFrame, keep: list[str] | None = None, history: str = "history") -> DataFrame:
-    """One row per entry of a typed ``history`` array column: ``keep`` columns, pos, entry fields."""
+    """One row per entry of a usable ``history`` column: ``keep`` columns, pos, then the entry.
+
+    The entry columns are dateId (text; a number as its digits), the entry's own
+    provinceShortName and the eleven int fields (absent, null or "" is 0).
+    """
     keep = keep or ["partition", "offset"]
     exploded = with_history.select(*keep, F.posexplode(history).alias("pos", "_entry"))
-    return exploded.select(*keep, "pos", "_entry.*")
+    entry = F.col("_entry")
+    ints = [int_field_value(entry[f]).alias(f) for f in HISTORY_INT_FIELDS]
+    return exploded.select(
+        *keep,
+        "pos",
+        entry["dateId"].alias("dateId"),
+        entry["provinceShortName"].alias("provinceShortName"),
+        *ints,
+    )
 
 
 def parse_history_array(provinces: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """History entries of province reports: ``keep`` columns, pos, then the typed entry."""
     classified = classify_history(provinces)
-    return history_entries(classified.withColumn("history", typed_history(classified)), keep)
+    return history_entries(classified.withColumn("history", usable_history(classified)), keep)
 
 
 # ----------------------------------------------------------------------------------------

@@ -5,8 +5,8 @@ row per consumed record to a Parquet table partitioned by ``accepted``. Result q
 then stream from that table, reading only the typed columns they need, instead of each
 re-parsing the JSON payloads.
 
-* Region intake: the report fields, a province flag, the province's history parsed into a
-  typed array, and the reasons for a rejected record or an unusable history. The payload is
+* Region intake: the report fields, a province flag, the province's validated history as
+  an array of entries, and the reasons for a rejected record or an unusable history. The payload is
   kept only for rejected records, and the history text only when it could not be used.
 * Supply intake: the whole envelope (so the table doubles as the audit log) with the parsed
   name, kind and count, and the reason for a rejected record.
@@ -20,14 +20,12 @@ from pyspark.sql import types as T
 
 from caseflow.functions import parsing
 from caseflow.functions.json_values import int_field_value
-from caseflow.schemas import ENVELOPE_COLUMNS, HISTORY_INT_FIELDS, REPORT_INT_FIELDS
+from caseflow.schemas import ENVELOPE_COLUMNS, HISTORY_JSON_SCHEMA, REPORT_INT_FIELDS
 
 ACCEPTED = "accepted"
 
-HISTORY_ENTRY_TYPE = T.StructType(
-    [T.StructField("dateId", T.StringType()), T.StructField("provinceShortName", T.StringType())]
-    + [T.StructField(f, T.IntegerType()) for f in HISTORY_INT_FIELDS]
-)
+# Validated history entries, fields as parsed text; converted when exploded.
+HISTORY_ENTRY_TYPE = HISTORY_JSON_SCHEMA.elementType
 
 REGION_INTAKE_SCHEMA = T.StructType(
     [
@@ -94,7 +92,7 @@ def region_intake(envelope: DataFrame, strict: bool = False) -> DataFrame:
         accepted.alias(ACCEPTED),
     )
     with_history = parsing.classify_history(reports)
-    history = parsing.typed_history(with_history)
+    history = parsing.usable_history(with_history)
     return with_history.select(
         *[f.name for f in REGION_INTAKE_SCHEMA.fields if f.name not in ("statisticsData", "history",
                                                                          "history_reason", ACCEPTED)],

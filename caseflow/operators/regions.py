@@ -69,8 +69,8 @@ def history_unnest(provinces: DataFrame) -> DataFrame:
     return label_history(parse_history_array(parents, keep=["_parentName", "_parentId"]))
 
 
-def unnest_typed_history(provinces: DataFrame, history: str = "history") -> DataFrame:
-    """Like :func:`history_unnest` for reports whose history is already a typed array column."""
+def unnest_stored_history(provinces: DataFrame, history: str = "history") -> DataFrame:
+    """Like :func:`history_unnest` for reports whose validated history is already an array column."""
     parents = provinces.select(
         F.col("provinceShortName").alias("_parentName"), F.col("locationId").alias("_parentId"), history
     )

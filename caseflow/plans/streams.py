@@ -21,12 +21,17 @@ from caseflow.streaming import region_job, supply_job
 from caseflow.streaming.runner import AVAILABLE_NOW, await_all, drain_and_stop, with_trigger
 
 
+def _feed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    # Each feed table is one Parquet file of few row groups: spread it over the cores.
+    return stream_feed(spark, table_path(folder, name), min_partitions=spark.sparkContext.defaultParallelism)
+
+
 def _region_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_feed(spark, table_path(folder, "region_feed"))
+    return _feed_stream(spark, folder, "region_feed")
 
 
 def _supply_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_feed(spark, table_path(folder, "supply_feed"))
+    return _feed_stream(spark, folder, "supply_feed")
 
 
 def _run_region(spark: SparkSession, folder: str, name: str, results: tuple[str, ...],

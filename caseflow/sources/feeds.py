@@ -17,24 +17,49 @@ from caseflow import paths
 from caseflow.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, LEDGER_DDL
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """A feed table (file or folder of Parquet envelopes) as a static DataFrame."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
+    """``df`` spread round-robin over ``min_partitions`` tasks when its scan has fewer splits.
 
+    A feed stored as one Parquet row group is read by a single task, which would then parse
+    every payload alone. Large feeds have many splits and are left as they are, so this never
+    adds a shuffle at scale.
+    """
+    if not min_partitions:
+        return df
+    if df.isStreaming:
+        return df.repartition(min_partitions)
+    return df.repartition(min_partitions) if df.rdd.getNumPartitions() < min_partitions else df
+
+
+def read_feed(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """A feed table (file or folder of Parquet envelopes) as a static DataFrame.
+
+    The scan is spread over at least ``min_partitions`` tasks (default: the session's
+    parallelism) when the files offer fewer splits.
+    """
+    df = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+    return spread(df, min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism)
 
-def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def stream_feed(
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+) -> DataFrame:
     """A Parquet feed as a stream; ``path`` may be a folder or a single Parquet file.
 
     A file stream watches a folder, so a single file is read as its folder filtered to
-    that file name.
+    that file name. ``min_partitions`` spreads each micro-batch round-robin over that many
+    tasks; use it only for feeds whose files are single row groups.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if paths.is_file(spark, path):
         folder, name = posixpath.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        return spread(reader.option("pathGlobFilter", name).parquet(folder), min_partitions)
+    return spread(reader.parquet(path), min_partitions)
 
 
 def kafka_feed(

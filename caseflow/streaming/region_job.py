@@ -100,7 +100,7 @@ def result_stream(intake: DataFrame, result: str) -> DataFrame:
     if result == "province_snapshot":
         return regions.latest_province_snapshot(intake_ops.intake_provinces(intake))
     if result == "national_trend":
-        return regions.national_trend(regions.unnest_typed_history(intake_ops.intake_provinces(intake)))
+        return regions.national_trend(regions.unnest_stored_history(intake_ops.intake_provinces(intake)))
     if result == "imported_totals":
         cities = intake_ops.intake_cities(intake)
         return regions.imported_totals(cities.where(F.col("cityName") == F.lit(schemas.IMPORTED_LABEL)))
@@ -220,7 +220,7 @@ def start_trend_emissions(
 ) -> StreamingQuery:
     """Re-emit the whole national trend every trigger (complete mode), one emission per batch."""
     provinces = intake_ops.intake_provinces(intake_ops.region_intake(source))
-    trend = regions.national_trend(regions.unnest_typed_history(provinces))
+    trend = regions.national_trend(regions.unnest_stored_history(provinces))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.append(batch, batch_id)
