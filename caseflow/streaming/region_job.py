@@ -22,7 +22,7 @@ report for an old date still updates that date.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +41,16 @@ RESULTS = ("national_summary", "province_snapshot", "national_trend", "imported_
 
 @dataclass
 class RegionTables:
-    """The region job's tables under one root folder."""
+    """The region job's tables under one root folder.
+
+    ``sinks`` may replace a result's keyed Parquet table by any object with the same
+    ``upsert(rows, batch_id, stream_tag)`` method, such as a
+    :class:`caseflow.sinks.jdbc.JdbcKeyedTable`.
+    """
 
     root: str
     buckets: int = 16
+    sinks: dict = field(default_factory=dict)
 
     @property
     def intake(self) -> str:
@@ -77,6 +83,9 @@ class RegionTables:
     def keyed(self, result: str) -> KeyedTable:
         return getattr(self, result)
 
+    def sink(self, result: str):
+        return self.sinks.get(result) or self.keyed(result)
+
     def intake_table(self, spark: SparkSession) -> DataFrame:
         """The intake table as committed so far (empty before the first batch)."""
         if not paths.exists(spark, self.intake):
@@ -156,7 +165,7 @@ def start_region_results(
             result_stream(tables.intake_stream(spark), result)
             .writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(_keyed_writer(tables.keyed(result), result, stream_tag(checkpoint), shown,
+            .foreachBatch(_keyed_writer(tables.sink(result), result, stream_tag(checkpoint), shown,
                                         console_rows or 0))
         )
         queries[result] = with_trigger(writer, trigger).start()
