@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.functions import parsing
 from caseflow.functions.decode import payload_decode
-from caseflow.operators import offsets, regions, supplies
+from caseflow.operators import monitoring, offsets, regions, supplies
 from caseflow.schemas import BALANCE_DDL
 from caseflow.sources.feeds import read_feed, read_ledger
 
@@ -169,3 +169,19 @@ def offset_commit_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def nonempty_batch_guard_plan(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.nonempty_batch_guard(supply_feed(spark, folder).select("offset"))
+
+
+# ---- monitoring -----------------------------------------------------------------------
+
+
+def reject_summary_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records of both feeds per reason, to watch the feeds' data quality."""
+    return monitoring.reject_summary({
+        "region_feed": parsing.region_rejects(parsing.classify_region(region_feed(spark, folder))),
+        "supply_feed": parsing.supply_rejects(parsing.classify_supply(supply_feed(spark, folder))),
+    })
+
+
+def ledger_lag_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each stored consumer position trails the end of the supply feed."""
+    return monitoring.ledger_lag(supply_feed(spark, folder), _ledger(spark, folder))

@@ -213,3 +213,9 @@ RESUMED_SUPPLY_BALANCE_SQL = SUPPLY_MOVEMENTS_CTE.replace(
       AND f.topic = {_TOPIC} AND l."partition" = f."partition" AND f."offset" < l."offset")""",
 ) + "SELECT * FROM totals"
 NONEMPTY_BATCH_GUARD_SQL = "SELECT count(*) AS records, count(*) > 0 AS nonempty FROM supply_feed"
+LEDGER_LAG_SQL = f"""
+WITH ends AS ({OFFSET_RANGES_SQL})
+SELECT l.groupid, l.topic, l."partition", l."offset" AS stored_offset, e.until_offset AS end_offset,
+       e.until_offset - l."offset" AS lag
+FROM offset_ledger l JOIN ends e ON e.topic = l.topic AND e."partition" = l."partition"
+"""

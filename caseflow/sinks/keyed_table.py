@@ -1,7 +1,9 @@
 """A keyed Parquet result table with replace-by-key upserts from micro-batches.
 
-Layout: rows are spread over ``buckets`` folders by a hash of the key
-(``key_bucket=<n>``). An upsert rewrites only the buckets its rows touch:
+Layout: rows are spread over ``buckets`` folders by a hash of the key, or of a leading
+part of it (``bucket_keys``), in ``key_bucket=<n>`` folders. An upsert rewrites only the
+buckets its rows touch, so tables keyed by date bucket on the date: reports arrive mostly
+for recent dates, and a micro-batch then rewrites only those dates' rows.
 
 1. Stage the new rows once as files, which also tells which buckets they touch.
 2. Merge: the touched buckets' stored rows minus the keys being written, plus the new rows,
@@ -35,6 +37,7 @@ class KeyedTable:
     keys: list[str]
     schema: str
     buckets: int = 16
+    bucket_keys: list[str] | None = None
     _staged_here: list[str] = field(default_factory=list, repr=False)
 
     @property
@@ -49,7 +52,8 @@ class KeyedTable:
         return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.struct.fields])
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        keys = self.bucket_keys or self.keys
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(self.buckets)).cast("int")
         return rows.withColumn(BUCKET_COLUMN, bucket)
 
     def read(self, spark: SparkSession) -> DataFrame:

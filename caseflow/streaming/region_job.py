@@ -49,7 +49,7 @@ class RegionTables:
     """
 
     root: str
-    buckets: int = 16
+    buckets: int = 64
     sinks: dict = field(default_factory=dict)
 
     @property
@@ -59,22 +59,22 @@ class RegionTables:
     @property
     def national_summary(self) -> KeyedTable:
         return KeyedTable(f"{self.root}/national_summary", schemas.NATIONAL_SUMMARY_KEYS,
-                          schemas.NATIONAL_SUMMARY_DDL, self.buckets)
+                          schemas.NATIONAL_SUMMARY_DDL, self.buckets, bucket_keys=["datetime"])
 
     @property
     def province_snapshot(self) -> KeyedTable:
         return KeyedTable(f"{self.root}/province_snapshot", schemas.PROVINCE_SNAPSHOT_KEYS,
-                          schemas.PROVINCE_SNAPSHOT_DDL, self.buckets)
+                          schemas.PROVINCE_SNAPSHOT_DDL, self.buckets, bucket_keys=["datetime"])
 
     @property
     def national_trend(self) -> KeyedTable:
         return KeyedTable(f"{self.root}/national_trend", schemas.NATIONAL_TREND_KEYS,
-                          schemas.NATIONAL_TREND_DDL, self.buckets)
+                          schemas.NATIONAL_TREND_DDL, self.buckets, bucket_keys=["dateId"])
 
     @property
     def imported_totals(self) -> KeyedTable:
         return KeyedTable(f"{self.root}/imported_totals", schemas.IMPORTED_TOTALS_KEYS,
-                          schemas.IMPORTED_TOTALS_DDL, self.buckets)
+                          schemas.IMPORTED_TOTALS_DDL, self.buckets, bucket_keys=["datetime"])
 
     @property
     def shown(self) -> BatchAppendTable:

@@ -114,3 +114,16 @@ def test_batch_append_table_writes_each_batch_once(spark, scratch):
     table.append(rows.limit(1), 1)
     assert table.read(spark).count() == 3
     assert rows_of(table.read(spark, with_batch=True), "batch_id", "offset") == [(0, 1), (0, 2), (1, 1)]
+
+
+def test_ledger_lag_and_reject_summary(spark):
+    from caseflow.functions import parsing
+    from caseflow.operators import monitoring
+
+    lag = monitoring.ledger_lag(feed(spark), ledger(spark))
+    assert rows_of(lag, "groupid", "topic", "partition", "lag") == sorted([
+        ("g", "s", 0, 2), ("g", "s", 1, 1), ("other", "s", 0, 4)])
+    bad = envelope(spark, ["{bad", None, '{"from":"x","count":1}', '{"from":"采购","count":1}'])
+    summary = monitoring.reject_summary({"supply": parsing.supply_rejects(parsing.classify_supply(bad))})
+    assert rows_of(summary, "feed", "reason", "records") == [
+        ("supply", "not a JSON object", 1), ("supply", "null value", 1), ("supply", "unknown kind", 1)]
