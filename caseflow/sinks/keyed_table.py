@@ -103,7 +103,8 @@ class KeyedTable:
                 stored = self._stored(spark).where(F.col(BUCKET_COLUMN).isin(touched))
                 kept = stored.join(fresh.select(*self.keys), self.keys, "left_anti")
                 merged = kept.unionByName(fresh)
-            merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(merged_dir)
+            # One task per bucket writes it, so each touched bucket becomes one file.
+            merged.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(merged_dir)
             wrote_staging = True
         (
             spark.read.schema(self._stored_schema).parquet(merged_dir)
