@@ -1,6 +1,6 @@
 """Hand-worked inputs and results for the five results.
 
-The supply messages are the ten sample movements of the original job; the region reports
+The supply messages are ten sample movements; the region reports
 are made up for the test (provinces Alpha and Beta), each line exercising one rule.
 """
 

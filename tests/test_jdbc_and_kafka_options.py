@@ -9,25 +9,25 @@ BALANCE_DDL = "name string, cg bigint, xb bigint, jz bigint, xh bigint, xq bigin
 
 
 def test_merge_statements_per_dialect(spark):
-    table = JdbcKeyedTable("jdbc:x", "covid19_wz", ["name"], BALANCE_DDL, dialect="mysql")
-    assert table.merge_sql("s") == ("REPLACE INTO covid19_wz (name, cg, xb, jz, xh, xq, kc) "
+    table = JdbcKeyedTable("jdbc:x", "supply_balance", ["name"], BALANCE_DDL, dialect="mysql")
+    assert table.merge_sql("s") == ("REPLACE INTO supply_balance (name, cg, xb, jz, xh, xq, kc) "
                                     "SELECT name, cg, xb, jz, xh, xq, kc FROM s")
     table.dialect = "postgres"
     assert table.merge_sql("s").endswith("ON CONFLICT (name) DO UPDATE SET cg = EXCLUDED.cg, xb = EXCLUDED.xb, "
                                          "jz = EXCLUDED.jz, xh = EXCLUDED.xh, xq = EXCLUDED.xq, kc = EXCLUDED.kc")
     table.dialect = "merge"
     sql = table.merge_sql("s")
-    assert sql.startswith("MERGE INTO covid19_wz t USING s s ON (t.name = s.name)")
+    assert sql.startswith("MERGE INTO supply_balance t USING s s ON (t.name = s.name)")
     assert "WHEN NOT MATCHED THEN INSERT (name, cg, xb, jz, xh, xq, kc)" in sql
 
 
 def test_composite_key_merge(spark):
-    table = JdbcKeyedTable("jdbc:x", "covid19_4", ["datetime", "provinceShortName", "pid"],
+    table = JdbcKeyedTable("jdbc:x", "imported_totals", ["datetime", "provinceShortName", "pid"],
                            "datetime string, provinceShortName string, pid int, confirmedCount bigint")
     sql = table.merge_sql("st")
     assert "ON (t.datetime = s.datetime AND t.provinceShortName = s.provinceShortName AND t.pid = s.pid)" in sql
     assert "UPDATE SET confirmedCount = s.confirmedCount" in sql
-    assert table.staging_table("abc", 7) == "covid19_4_stage_abc_7"
+    assert table.staging_table("abc", 7) == "imported_totals_stage_abc_7"
 
 
 def test_starting_offsets_name_every_partition(spark):
