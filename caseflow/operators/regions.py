@@ -88,6 +88,35 @@ def label_history(entries: DataFrame) -> DataFrame:
     )
 
 
+def latest_province_history(provinces: DataFrame) -> DataFrame:
+    """Per province (locationId), the daily history carried by its latest report.
+
+    The latest report is the one with the greatest (partition, offset); a max over a struct
+    picks it with partial aggregation, so only one candidate per province and task reaches the
+    shuffle, and only the winners' histories are parsed. Columns: locationId,
+    provinceShortName (of that report), datetime (of that report), then the history entries.
+    """
+    latest = provinces.groupBy("locationId").agg(
+        F.max(F.struct("partition", "offset", "datetime", "provinceShortName", "statisticsData")).alias("_r")
+    )
+    winners = latest.select(
+        F.col("locationId").alias("_parentId"),
+        F.col("_r.provinceShortName").alias("_parentName"),
+        F.col("_r.datetime").alias("_parentDate"),
+        F.col("_r.statisticsData").alias("statisticsData"),
+    )
+    entries = parse_history_array(winners, keep=["_parentId", "_parentName", "_parentDate"])
+    counts = [f for f in HISTORY_INT_FIELDS if f != "locationId"]
+    return entries.select(
+        F.col("_parentId").alias("locationId"),
+        F.col("_parentName").alias("provinceShortName"),
+        F.col("_parentDate").alias("datetime"),
+        "pos",
+        "dateId",
+        *counts,
+    )
+
+
 def _sums(columns: list[str]) -> list:
     return [F.sum(F.col(c).cast("bigint")).alias(c) for c in columns]
 

@@ -219,3 +219,14 @@ SELECT l.groupid, l.topic, l."partition", l."offset" AS stored_offset, e.until_o
        e.until_offset - l."offset" AS lag
 FROM offset_ledger l JOIN ends e ON e.topic = l.topic AND e."partition" = l."partition"
 """
+PROVINCE_HISTORY_LATEST_SQL = REGION_REPORTS_CTE + f"""
+, latest AS (
+  SELECT "partition", "offset" FROM (
+    SELECT "partition", "offset",
+           row_number() OVER (PARTITION BY locationId ORDER BY "partition" DESC, "offset" DESC) AS rn
+    FROM provinces) WHERE rn = 1
+)
+SELECT p.locationId, p.provinceShortName, p.datetime, CAST(h.pos AS INTEGER) AS pos, h.dateId,
+       {", ".join("h." + f for f in HISTORY_INT_FIELDS if f != "locationId")}
+FROM latest l JOIN provinces p USING ("partition", "offset") JOIN history h USING ("partition", "offset")
+"""

@@ -31,6 +31,8 @@ PAIRS = {
     "offset_commit": sql.OFFSET_COMMIT_SQL,
     "resumed_supply_balance": sql.RESUMED_SUPPLY_BALANCE_SQL,
     "nonempty_batch_guard": sql.NONEMPTY_BATCH_GUARD_SQL,
+    "ledger_lag": sql.LEDGER_LAG_SQL,
+    "province_history_latest": sql.PROVINCE_HISTORY_LATEST_SQL,
 }
 
 
