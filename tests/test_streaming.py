@@ -99,3 +99,30 @@ def test_region_intake_quarantines_and_keeps_history_text(spark, data_dir, scrat
     batch_trend = regions.national_trend(regions.history_unnest(provinces)).where("dateId IS NOT NULL")
     assert rows_of(tables.national_trend.read(spark), "dateId", "confirmedIncr", "deadCount") == rows_of(
         batch_trend, "dateId", "confirmedIncr", "deadCount")
+
+
+def test_strict_intake_fails_on_invalid_record(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    source = f"{scratch}/source"
+    envelope(spark, ['{"name":"a","from":"采购","count":1}', "{bad"], topic="relief_supplies") \
+        .write.parquet(source)
+    tables = supply_job.SupplyTables(f"{scratch}/tables")
+    with pytest.raises(PySparkException, match="invalid supply record"):
+        supply_job.run_supply_job(stream_feed(spark, source), tables, f"{scratch}/ck", strict=True)
+
+
+def test_rocksdb_state_store_restart(spark, scratch):
+    from caseflow.session import ROCKSDB_PROVIDER
+
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    try:
+        source = f"{scratch}/source"
+        tables = supply_job.SupplyTables(f"{scratch}/tables", buckets=4)
+        for first, last in ((0, 5), (5, 10)):
+            _movements(spark, first, last).write.mode("append").parquet(source)
+            supply_job.run_supply_job(stream_feed(spark, source), tables, f"{scratch}/checkpoints")
+        assert rows_of(tables.balances.read(spark), *BALANCE) == sorted(EXPECTED_BALANCES)
+    finally:
+        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
