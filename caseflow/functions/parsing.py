@@ -52,7 +52,7 @@ def _envelope_problem(value: Column, parsed: Column) -> Column:
     )
 
 
-def _fail_on_reject(df: DataFrame, feed: str) -> DataFrame:
+def fail_on_reject(df: DataFrame, feed: str) -> DataFrame:
     """Keep rows without a reason; raise an error at the first row that has one."""
     message = F.concat(
         F.lit(f"invalid {feed} record at "),
@@ -93,7 +93,7 @@ def classify_region(envelope: DataFrame) -> DataFrame:
 
 def region_reports(classified: DataFrame, strict: bool = False) -> DataFrame:
     """Typed valid reports: partition, offset, six text fields, seven int fields (0 if absent)."""
-    df = _fail_on_reject(classified, "region") if strict else classified.where(F.col(REASON).isNull())
+    df = fail_on_reject(classified, "region") if strict else classified.where(F.col(REASON).isNull())
     ints = [int_field_value(F.col(f)).alias(f) for f in REPORT_INT_FIELDS]
     return df.select("partition", "offset", *REPORT_TEXT_FIELDS, *ints)
 
@@ -222,7 +222,7 @@ def classify_supply(envelope: DataFrame) -> DataFrame:
 
 def supply_movements(classified: DataFrame, strict: bool = False) -> DataFrame:
     """Valid movements: partition, offset, name, kind, count (int)."""
-    df = _fail_on_reject(classified, "supply") if strict else classified.where(F.col(REASON).isNull())
+    df = fail_on_reject(classified, "supply") if strict else classified.where(F.col(REASON).isNull())
     return df.select("partition", "offset", "name", "kind", F.col("count").cast("int").alias("count"))
 
 

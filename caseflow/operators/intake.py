@@ -68,7 +68,7 @@ SUPPLY_INTAKE_SCHEMA = T.StructType(
 
 
 def _strict(classified: DataFrame, feed: str, strict: bool) -> DataFrame:
-    return parsing._fail_on_reject(classified, feed) if strict else classified
+    return parsing.fail_on_reject(classified, feed) if strict else classified
 
 
 def region_intake(envelope: DataFrame, strict: bool = False) -> DataFrame:
@@ -120,10 +120,6 @@ def supply_intake(envelope: DataFrame, strict: bool = False) -> DataFrame:
 # ---- views over intake tables ---------------------------------------------------------
 
 
-def accepted_reports(intake: DataFrame) -> DataFrame:
-    return intake.where(F.col(ACCEPTED))
-
-
 def intake_provinces(intake: DataFrame) -> DataFrame:
     return intake.where(F.col(ACCEPTED) & F.col("is_province"))
 
@@ -148,7 +144,3 @@ def intake_audit(intake: DataFrame) -> DataFrame:
     """Every consumed supply record, envelope unchanged."""
     return intake.select(*ENVELOPE_COLUMNS)
 
-
-def intake_movements(intake: DataFrame) -> DataFrame:
-    """Valid movements from a supply intake: partition, offset, name, kind, count."""
-    return intake.where(F.col(ACCEPTED)).select("partition", "offset", "name", "kind", "count")
