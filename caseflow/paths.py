@@ -32,6 +32,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path``."""
+    fs, p = _jvm_path(spark, path)
+    fs.create(p, True).close()
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` among the ``column=value`` folders directly under ``path``."""
+    fs, p = _jvm_path(spark, path)
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    return [name[len(prefix):] for name in names if name.startswith(prefix)]
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete ``path`` recursively. Callers pass only folders they created in this run."""
     fs, p = _jvm_path(spark, path)

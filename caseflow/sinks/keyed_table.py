@@ -5,10 +5,12 @@ part of it (``bucket_keys``), in ``key_bucket=<n>`` folders. An upsert rewrites
 buckets its rows touch, so tables keyed by date bucket on the date: reports arrive mostly
 for recent dates, and a micro-batch then rewrites only those dates' rows.
 
-1. Stage the new rows once as files, which also tells which buckets they touch.
+1. Stage the new rows once, bucketed, under ``_staging/<stream>-<batch>/fresh``; the staged
+   bucket folders tell which buckets the batch touches.
 2. Merge: the touched buckets' stored rows minus the keys being written, plus the new rows,
-   written to ``_staging/<stream>-<batch>/merged`` (reused if a previous attempt of the same
-   batch finished it, so a replay never re-merges a half-published table).
+   written to ``.../merged`` (skipped on a table's first write, when there is nothing to
+   merge with). A ``_PUBLISH`` marker then names the staged copy to publish, and a retried
+   batch republishes it instead of re-merging a half-published table.
 3. Publish: dynamic partition overwrite of the touched buckets from the staged copy.
 
 A replayed batch therefore leaves the table as one clean run would, and writing the same
@@ -76,6 +78,70 @@ class KeyedTable:
             any_null = any_null | F.col(k).isNull()
         return rows.where(any_null)
 
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, stream_tag: str = "once") -> None:
+        """Replace or add each row by key. Within ``rows`` keys must be unique.
+
+        ``batch_id`` identifies a micro-batch of the stream named by ``stream_tag`` (one tag
+        per checkpoint); a retried batch republishes its finished staging instead of
+        re-merging. The new rows are computed once and staged as files, so a micro-batch is
+        never recomputed and nothing depends on executor memory.
+        """
+        spark = rows.sparkSession
+        staging = f"{self.path}/_staging/{stream_tag}-{batch_id if batch_id is not None else 'adhoc'}"
+        fresh_dir, merged_dir = f"{staging}/fresh", f"{staging}/merged"
+        publish = None
+        if batch_id is not None:
+            for candidate in (merged_dir, fresh_dir):
+                if paths.exists(spark, f"{candidate}/_PUBLISH"):
+                    publish = candidate
+                    break
+        wrote_staging = False
+        if publish is None:
+            fresh = self._conform(rows)
+            for k in self.keys:
+                fresh = fresh.where(F.col(k).isNotNull())
+            self._write_buckets(self._bucketed(fresh), fresh_dir)
+            # The staged folders name the touched buckets; their count is bounded by ``buckets``.
+            touched = [int(v) for v in paths.partition_values(spark, fresh_dir, BUCKET_COLUMN)]
+            if not touched:
+                return
+            publish = fresh_dir
+            if paths.exists(spark, self.path):
+                staged = spark.read.schema(self._stored_schema).parquet(fresh_dir)
+                stored = self._stored(spark).where(F.col(BUCKET_COLUMN).isin(touched))
+                kept = stored.join(staged.select(*self.keys), self.keys, "left_anti")
+                self._write_buckets(kept.unionByName(staged), merged_dir)
+                publish = merged_dir
+            paths.touch(spark, f"{publish}/_PUBLISH")
+            wrote_staging = True
+        (
+            spark.read.schema(self._stored_schema).parquet(publish)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COLUMN)
+            .parquet(self.path)
+        )
+        self._forget_older_staging(spark, staging if wrote_staging else None)
+
+    @staticmethod
+    def _write_buckets(rows: DataFrame, path: str) -> None:
+        # One task per bucket writes it, so each touched bucket becomes one file.
+        rows.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
+
+    @property
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(self.struct.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self._stored_schema).parquet(self.path)
+
+    def refused(self, rows: DataFrame) -> DataFrame:
+        """Rows the table refuses because a key is null."""
+        any_null = F.col(self.keys[0]).isNull()
+        for k in self.keys[1:]:
+            any_null = any_null | F.col(k).isNull()
+        return rows.where(any_null)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None, stream_tag: str = "once") -> None:
         """Replace or add each row by key. Within ``rows`` keys must be unique.
 
