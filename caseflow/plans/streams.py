@@ -17,7 +17,7 @@ from caseflow.plans.batch import SUPPLY_GROUP, region_feed, supply_feed, table_p
 from caseflow.schemas import NATIONAL_TREND_DDL
 from caseflow.sinks.append_table import BatchAppendTable
 from caseflow.sources.feeds import read_ledger, stream_feed
-from caseflow.streaming import region_job, supply_job
+from caseflow.streaming import pipeline, region_job, supply_job
 from caseflow.streaming.runner import AVAILABLE_NOW, await_all, drain_and_stop, with_trigger
 
 
@@ -182,16 +182,16 @@ def supply_job_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_result_start_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Start every stream of both feeds at once, run until the input is drained, stop, and
-    report the rows each table holds. A deployed job instead waits on
-    ``spark.streams.awaitAnyTermination()`` after starting them."""
+    report the rows each table holds. A deployed job instead blocks in
+    :func:`caseflow.streaming.pipeline.run_until_any_stops` after starting them."""
     run = paths.new_run_dir(spark, "all_results")
     region_tables = region_job.RegionTables(f"{run}/region")
     supply_tables = _supply_tables(spark, folder, f"{run}/supply")
-    region = region_job.start_region_job(_region_stream(spark, folder), region_tables, f"{run}/checkpoints/region",
-                                         trigger="0 seconds")
-    supply = supply_job.start_supply_job(_supply_stream(spark, folder), supply_tables, f"{run}/checkpoints/supply",
-                                         group=SUPPLY_GROUP, trigger="0 seconds")
-    drain_and_stop([region.pop("intake"), supply.pop("intake")], [*region.values(), *supply.values()])
+    queries = pipeline.start_all(_region_stream(spark, folder), _supply_stream(spark, folder), region_tables,
+                                 supply_tables, f"{run}/checkpoints", group=SUPPLY_GROUP,
+                                 region_trigger="0 seconds", supply_trigger="0 seconds")
+    intakes = [queries.pop("region.intake"), queries.pop("supply.intake")]
+    drain_and_stop(intakes, list(queries.values()))
     named = {r: region_tables.keyed(r).read(spark) for r in region_job.RESULTS}
     named["supply_balances"] = supply_tables.balances.read(spark)
     named["supply_ledger"] = supply_tables.ledger.read(spark)

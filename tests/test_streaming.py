@@ -126,3 +126,26 @@ def test_rocksdb_state_store_restart(spark, scratch):
         assert rows_of(tables.balances.read(spark), *BALANCE) == sorted(EXPECTED_BALANCES)
     finally:
         spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_start_all_runs_both_jobs_until_one_stops(spark, scratch):
+    from caseflow.streaming import pipeline
+
+    region_src, supply_src = f"{scratch}/region", f"{scratch}/supply"
+    envelope(spark, REGION_LINES, topic="case_reports").write.parquet(region_src)
+    _movements(spark, 0, 10).write.parquet(supply_src)
+    region_tables = region_job.RegionTables(f"{scratch}/tables/region", buckets=4)
+    supply_tables = supply_job.SupplyTables(f"{scratch}/tables/supply", buckets=4)
+    queries = pipeline.start_all(stream_feed(spark, region_src), stream_feed(spark, supply_src), region_tables,
+                                 supply_tables, f"{scratch}/ck", region_trigger="0 seconds",
+                                 supply_trigger="0 seconds", preview_rows=3)
+    for name in ("region.intake", "supply.intake"):
+        queries[name].processAllAvailable()
+    for name, query in queries.items():
+        if not name.endswith("intake"):
+            query.processAllAvailable()
+    queries["supply.preview"].stop()
+    pipeline.run_until_any_stops(spark, queries)
+    assert all(not q.isActive for q in queries.values())
+    assert rows_of(supply_tables.balances.read(spark), *BALANCE) == sorted(EXPECTED_BALANCES)
+    assert region_tables.national_summary.read(spark).count() == 2
