@@ -149,3 +149,17 @@ def test_start_all_runs_both_jobs_until_one_stops(spark, scratch):
     assert all(not q.isActive for q in queries.values())
     assert rows_of(supply_tables.balances.read(spark), *BALANCE) == sorted(EXPECTED_BALANCES)
     assert region_tables.national_summary.read(spark).count() == 2
+
+
+def test_resumed_stream_equals_resumed_batch(spark, data_dir, scratch):
+    from caseflow.operators import offsets, supplies
+    from caseflow.sources.feeds import read_ledger
+
+    feed_path = f"{data_dir}/odd/supply_feed.parquet"
+    ledger = read_ledger(spark, f"{data_dir}/odd/offset_ledger.parquet")
+    resumed = offsets.resume_from_offsets(stream_feed(spark, feed_path), ledger, "stock-sync", "relief_supplies")
+    tables = supply_job.SupplyTables(f"{scratch}/tables")
+    supply_job.run_supply_job(resumed, tables, f"{scratch}/ck")
+    batch_resumed = offsets.resume_from_offsets(read_feed(spark, feed_path), ledger, "stock-sync", "relief_supplies")
+    batch = supplies.supply_balance(supplies.movement_route(parsing.parse_movement(batch_resumed)))
+    assert rows_of(tables.balances.read(spark), *BALANCE) == rows_of(batch.where("name IS NOT NULL"), *BALANCE)
