@@ -163,3 +163,40 @@ def test_resumed_stream_equals_resumed_batch(spark, data_dir, scratch):
     batch_resumed = offsets.resume_from_offsets(read_feed(spark, feed_path), ledger, "stock-sync", "relief_supplies")
     batch = supplies.supply_balance(supplies.movement_route(parsing.parse_movement(batch_resumed)))
     assert rows_of(tables.balances.read(spark), *BALANCE) == rows_of(batch.where("name IS NOT NULL"), *BALANCE)
+
+
+def test_many_micro_batches_equal_one_batch(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from caseflow.operators import supplies
+
+    results = {}
+    for feed in ("region_feed", "supply_feed"):
+        source = f"{scratch}/{feed}"
+        # One file per topic partition, read one file per micro-batch.
+        read_feed(spark, f"{data_dir}/odd/{feed}.parquet").repartition(6, "partition").write.parquet(source)
+        results[feed] = stream_feed(spark, source, max_files_per_trigger=1)
+    region_tables = region_job.RegionTables(f"{scratch}/tables/region", buckets=8)
+    region_job.run_region_job(results["region_feed"], region_tables, f"{scratch}/ck/region")
+    supply_tables = supply_job.SupplyTables(f"{scratch}/tables/supply", buckets=8)
+    supply_job.run_supply_job(results["supply_feed"], supply_tables, f"{scratch}/ck/supply")
+
+    region = parsing.region_reports(parsing.classify_region(read_feed(spark, f"{data_dir}/odd/region_feed.parquet")))
+    provinces = regions.province_filter(region)
+    measures = ["currentConfirmedCount", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
+    assert rows_of(region_tables.national_summary.read(spark), "datetime", *measures) == rows_of(
+        regions.national_summary(provinces).where("datetime IS NOT NULL"), "datetime", *measures)
+    snapshot_columns = ["datetime", "locationId", "provinceShortName", *measures]
+    assert rows_of(region_tables.province_snapshot.read(spark), *snapshot_columns) == rows_of(
+        regions.latest_province_snapshot(provinces).where("datetime IS NOT NULL"), *snapshot_columns)
+    imported = regions.imported_totals(regions.imported_filter(region)).where(
+        F.col("datetime").isNotNull() & F.col("provinceShortName").isNotNull())
+    assert rows_of(region_tables.imported_totals.read(spark), "datetime", "provinceShortName", "pid",
+                   "confirmedCount") == rows_of(imported, "datetime", "provinceShortName", "pid", "confirmedCount")
+    supply = supplies.supply_balance(supplies.movement_route(parsing.parse_movement(
+        read_feed(spark, f"{data_dir}/odd/supply_feed.parquet"))))
+    assert rows_of(supply_tables.balances.read(spark), *BALANCE) == rows_of(supply.where("name IS NOT NULL"), *BALANCE)
+    ends = read_feed(spark, f"{data_dir}/odd/supply_feed.parquet").groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("offset"))
+    assert rows_of(supply_tables.ledger.read(spark).where("groupid = 'stock-sync'"), "topic", "partition",
+                   "offset") == rows_of(ends, "topic", "partition", "offset")
