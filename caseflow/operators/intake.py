@@ -1,7 +1,9 @@
 """Intake: each feed parsed once into a typed, columnar intake table.
 
 The streaming jobs parse every message exactly once, in an intake query that appends one
-row per consumed record to a Parquet table partitioned by ``accepted``. Result queries
+row per consumed record to a Parquet table partitioned by ``status``: ``accepted``,
+``rejected`` (the quarantine) and, for case reports, ``history_rejected`` (accepted reports
+whose nested history could not be used). Result queries
 then stream from that table, reading only the typed columns they need, instead of each
 re-parsing the JSON payloads.
 
@@ -23,6 +25,13 @@ from caseflow.functions.json_values import int_field_value
 from caseflow.schemas import ENVELOPE_COLUMNS, HISTORY_JSON_SCHEMA, REPORT_INT_FIELDS
 
 ACCEPTED = "accepted"
+STATUS = "status"
+
+# Intake status, also the table's partition folders: accepted records; rejected records
+# (the quarantine); accepted province reports whose history could not be used.
+ACCEPTED_STATUS = "accepted"
+REJECTED_STATUS = "rejected"
+HISTORY_REJECTED_STATUS = "history_rejected"
 
 # Validated history entries, fields as parsed text; converted when exploded.
 HISTORY_ENTRY_TYPE = HISTORY_JSON_SCHEMA.elementType
@@ -47,6 +56,7 @@ REGION_INTAKE_SCHEMA = T.StructType(
         T.StructField("history", T.ArrayType(HISTORY_ENTRY_TYPE)),
         T.StructField("history_reason", T.StringType()),
         T.StructField(ACCEPTED, T.BooleanType()),
+        T.StructField(STATUS, T.StringType()),
     ]
 )
 
@@ -63,6 +73,7 @@ SUPPLY_INTAKE_SCHEMA = T.StructType(
         T.StructField("count", T.IntegerType()),
         T.StructField("reason", T.StringType()),
         T.StructField(ACCEPTED, T.BooleanType()),
+        T.StructField(STATUS, T.StringType()),
     ]
 )
 
@@ -93,13 +104,19 @@ def region_intake(envelope: DataFrame, strict: bool = False) -> DataFrame:
     )
     with_history = parsing.classify_history(reports)
     history = parsing.usable_history(with_history)
+    status = (
+        F.when(~F.col(ACCEPTED), F.lit(REJECTED_STATUS))
+        .when(F.col("history_reason").isNotNull(), F.lit(HISTORY_REJECTED_STATUS))
+        .otherwise(F.lit(ACCEPTED_STATUS))
+    )
     return with_history.select(
         *[f.name for f in REGION_INTAKE_SCHEMA.fields if f.name not in ("statisticsData", "history",
-                                                                         "history_reason", ACCEPTED)],
+                                                                         "history_reason", ACCEPTED, STATUS)],
         F.when(F.col("history_reason").isNotNull(), F.col("statisticsData")).alias("statisticsData"),
         history.cast(T.ArrayType(HISTORY_ENTRY_TYPE)).alias("history"),
         "history_reason",
         ACCEPTED,
+        status.alias(STATUS),
     )
 
 
@@ -114,6 +131,7 @@ def supply_intake(envelope: DataFrame, strict: bool = False) -> DataFrame:
         F.when(accepted, F.col("count").cast("int")).alias("count"),
         parsing.REASON,
         accepted.alias(ACCEPTED),
+        F.when(accepted, F.lit(ACCEPTED_STATUS)).otherwise(F.lit(REJECTED_STATUS)).alias(STATUS),
     )
 
 
@@ -130,12 +148,14 @@ def intake_cities(intake: DataFrame) -> DataFrame:
 
 def intake_rejects(intake: DataFrame) -> DataFrame:
     """Quarantined records: topic, partition, offset, value unchanged, reason."""
-    return intake.where(~F.col(ACCEPTED)).select("topic", "partition", "offset", "value", parsing.REASON)
+    return intake.where(F.col(STATUS) == REJECTED_STATUS).select(
+        "topic", "partition", "offset", "value", parsing.REASON
+    )
 
 
 def intake_history_rejects(intake: DataFrame) -> DataFrame:
     """Province reports whose history could not be used: partition, offset, statisticsData, reason."""
-    return intake.where(F.col("history_reason").isNotNull()).select(
+    return intake.where(F.col(STATUS) == HISTORY_REJECTED_STATUS).select(
         "partition", "offset", "statisticsData", F.col("history_reason").alias(parsing.REASON)
     )
 

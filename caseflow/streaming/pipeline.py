@@ -42,8 +42,15 @@ def run_until_any_stops(spark: SparkSession, queries: dict[str, StreamingQuery])
 
     Unlike waiting on one query only, a failure of any stream ends the whole job.
     """
+    # Forget queries that ended before these started; a stop after the reset still counts.
+    spark.streams.resetTerminated()
+    waited_error = None
     try:
-        spark.streams.awaitAnyTermination()
+        if all(query.isActive for query in queries.values()):
+            try:
+                spark.streams.awaitAnyTermination()
+            except Exception as error:  # kept, and raised below unless one of ours failed
+                waited_error = error
     finally:
         for query in queries.values():
             if query.isActive:
@@ -52,3 +59,5 @@ def run_until_any_stops(spark: SparkSession, queries: dict[str, StreamingQuery])
         error = query.exception()
         if error is not None:
             raise RuntimeError(f"stream {name} failed") from error
+    if waited_error is not None:
+        raise waited_error

@@ -3,9 +3,10 @@
 Two stages, each a set of streaming queries with their own checkpoints:
 
 1. ``intake`` parses every message once into the typed intake table (Parquet, partitioned
-   by ``accepted``). The file sink commits each micro-batch exactly once. Rejected records,
-   with their reasons and unchanged payloads, form the ``accepted=false`` quarantine; province
-   reports whose history cannot be used keep the text and the reason.
+   by ``status``). The file sink commits each micro-batch exactly once. Rejected records,
+   with their reasons and unchanged payloads, form the ``status=rejected`` quarantine; province
+   reports whose history cannot be used keep the text and the reason under
+   ``status=history_rejected``.
 2. One query per result streams from the intake table, reading only the typed columns it
    needs, and upserts changed keys into a keyed table:
 
@@ -137,7 +138,7 @@ def start_region_intake(
     writer = (
         intake_ops.region_intake(source, strict=strict)
         .writeStream.format("parquet")
-        .partitionBy(intake_ops.ACCEPTED)
+        .partitionBy(intake_ops.STATUS)
         .option("checkpointLocation", f"{checkpoints}/intake")
         .option("path", tables.intake)
     )
