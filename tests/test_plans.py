@@ -45,3 +45,29 @@ def test_aggregations_are_partial_before_shuffle(spark, data_dir):
 def test_resume_broadcasts_small_ledger(spark, data_dir):
     text = _plan(batch.resume_from_offsets_plan(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in text
+
+
+def _stream_plan(df) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "extended")
+
+
+def _optimized_section(text: str) -> str:
+    return text[text.index("== Optimized Logical Plan =="):text.index("== Physical Plan ==")]
+
+
+def test_results_read_the_intake_without_parsing_json(spark, data_dir):
+    from caseflow.operators import intake as intake_ops
+    from caseflow.sources.feeds import stream_feed
+    from caseflow.streaming import region_job, supply_job
+
+    region = stream_feed(spark, f"{data_dir}/sf0.001/region_feed.parquet")
+    text = _optimized_section(_stream_plan(intake_ops.region_intake(region)))
+    assert text.count("from_json(") == 2  # payload, then history
+    supply = stream_feed(spark, f"{data_dir}/sf0.001/supply_feed.parquet")
+    assert _optimized_section(_stream_plan(intake_ops.supply_intake(supply))).count("from_json(") == 1
+
+    intake_stream = spark.readStream.schema(intake_ops.REGION_INTAKE_SCHEMA).parquet(f"{data_dir}/sf0.001")
+    for result in region_job.RESULTS:
+        assert "from_json(" not in _stream_plan(region_job.result_stream(intake_stream, result)), result
+    supply_intake = spark.readStream.schema(intake_ops.SUPPLY_INTAKE_SCHEMA).parquet(f"{data_dir}/sf0.001")
+    assert "from_json(" not in _stream_plan(supply_job.balance_and_position_stream(supply_intake))
