@@ -200,3 +200,15 @@ def test_many_micro_batches_equal_one_batch(spark, data_dir, scratch):
         (F.max("offset") + 1).alias("offset"))
     assert rows_of(supply_tables.ledger.read(spark).where("groupid = 'stock-sync'"), "topic", "partition",
                    "offset") == rows_of(ends, "topic", "partition", "offset")
+
+
+def test_seeded_balance_table_equals_batch_merge(spark, data_dir, scratch):
+    from caseflow.operators import supplies
+
+    board = spark.read.parquet(f"{data_dir}/odd/stock_board.parquet")
+    feed_path = f"{data_dir}/odd/supply_feed.parquet"
+    tables = supply_job.SupplyTables(f"{scratch}/tables")
+    supply_job.seed_balances(tables, board)
+    supply_job.run_supply_job(stream_feed(spark, feed_path), tables, f"{scratch}/ck")
+    fresh = supplies.supply_balance(supplies.movement_route(parsing.parse_movement(read_feed(spark, feed_path))))
+    assert rows_of(tables.balances.read(spark), *BALANCE) == rows_of(supplies.merge_balances(board, fresh), *BALANCE)
