@@ -146,7 +146,7 @@ def region_job_plan(spark: SparkSession, folder: str) -> DataFrame:
 def console_sink_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Run the region job echoing every result batch to the console; return the rows shown."""
     tables = _run_region(spark, folder, "console", region_job.RESULTS, console_rows=20)
-    return tables.shown.read(spark, with_batch=True)
+    return tables.shown_rows(spark)
 
 
 def append_mode_rows_plan(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,9 +77,17 @@ class RegionTables:
         return KeyedTable(f"{self.root}/imported_totals", schemas.IMPORTED_TOTALS_KEYS,
                           schemas.IMPORTED_TOTALS_DDL, self.buckets, bucket_keys=["datetime"])
 
-    @property
-    def shown(self) -> BatchAppendTable:
-        return BatchAppendTable(f"{self.root}/console", SHOWN_DDL)
+    def shown(self, result: str) -> BatchAppendTable:
+        """Rows of ``result`` echoed to the console, one table per result."""
+        return BatchAppendTable(f"{self.root}/console/{result}", SHOWN_DDL)
+
+    def shown_rows(self, spark: SparkSession, results: tuple[str, ...] = RESULTS) -> DataFrame:
+        """All echoed rows: result, row_json, batch_id."""
+        tables = [self.shown(result).read(spark, with_batch=True) for result in results]
+        out = tables[0]
+        for table in tables[1:]:
+            out = out.unionByName(table)
+        return out
 
     def keyed(self, result: str) -> KeyedTable:
         return getattr(self, result)
@@ -156,12 +164,12 @@ def start_region_results(
     """Start one query per result over the intake table.
 
     ``console_rows`` echoes that many rows of every result batch to stdout, cells
-    untruncated, and keeps the shown rows in the ``console`` table.
+    untruncated, and keeps the shown rows in a ``console`` table per result.
     """
     queries: dict[str, StreamingQuery] = {}
-    shown = tables.shown if console_rows else None
     for result in results:
         checkpoint = f"{checkpoints}/{result}"
+        shown = tables.shown(result) if console_rows else None
         writer = (
             result_stream(tables.intake_stream(spark), result)
             .writeStream.outputMode("update")
