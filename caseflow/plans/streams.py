@@ -26,6 +26,11 @@ def _feed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stream_feed(spark, table_path(folder, name), min_partitions=spark.sparkContext.defaultParallelism)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    # These runs are finite and sized by the given tables: one state partition per core.
+    return spark.sparkContext.defaultParallelism
+
+
 def _region_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _feed_stream(spark, folder, "region_feed")
 
@@ -38,7 +43,8 @@ def _run_region(spark: SparkSession, folder: str, name: str, results: tuple[str,
                 **options) -> region_job.RegionTables:
     run = paths.new_run_dir(spark, name)
     tables = region_job.RegionTables(f"{run}/tables")
-    region_job.run_region_job(_region_stream(spark, folder), tables, f"{run}/checkpoints", results=results, **options)
+    region_job.run_region_job(_region_stream(spark, folder), tables, f"{run}/checkpoints", results=results,
+                              state_partitions=_state_partitions(spark), **options)
     return tables
 
 
@@ -52,7 +58,7 @@ def _run_supply(spark: SparkSession, folder: str, name: str, **options) -> suppl
     run = paths.new_run_dir(spark, name)
     tables = _supply_tables(spark, folder, run)
     supply_job.run_supply_job(_supply_stream(spark, folder), tables, f"{run}/checkpoints", group=SUPPLY_GROUP,
-                              **options)
+                              state_partitions=_state_partitions(spark), **options)
     return tables
 
 
@@ -160,7 +166,8 @@ def complete_mode_totals_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The last complete emission of the national trend."""
     run = paths.new_run_dir(spark, "trend_emissions")
     table = BatchAppendTable(f"{run}/emissions", NATIONAL_TREND_DDL)
-    await_all([region_job.start_trend_emissions(_region_stream(spark, folder), table, f"{run}/checkpoint")])
+    await_all([region_job.start_trend_emissions(_region_stream(spark, folder), table, f"{run}/checkpoint",
+                                                state_partitions=_state_partitions(spark))])
     emissions = table.read(spark, with_batch=True)
     last = emissions.agg(F.max("batch_id").alias("last"))
     return emissions.join(last, emissions["batch_id"] == last["last"], "left_semi").drop("batch_id")
@@ -189,7 +196,8 @@ def multi_result_start_plan(spark: SparkSession, folder: str) -> DataFrame:
     supply_tables = _supply_tables(spark, folder, f"{run}/supply")
     queries = pipeline.start_all(_region_stream(spark, folder), _supply_stream(spark, folder), region_tables,
                                  supply_tables, f"{run}/checkpoints", group=SUPPLY_GROUP,
-                                 region_trigger="0 seconds", supply_trigger="0 seconds")
+                                 region_trigger="0 seconds", supply_trigger="0 seconds",
+                                 state_partitions=_state_partitions(spark))
     intakes = [queries.pop("region.intake"), queries.pop("supply.intake")]
     drain_and_stop(intakes, list(queries.values()))
     named = {r: region_tables.keyed(r).read(spark) for r in region_job.RESULTS}
@@ -206,9 +214,11 @@ def micro_batch_trigger_plan(spark: SparkSession, folder: str) -> DataFrame:
     region_tables = region_job.RegionTables(f"{run}/region")
     supply_tables = _supply_tables(spark, folder, f"{run}/supply")
     region = region_job.start_region_job(_region_stream(spark, folder), region_tables, f"{run}/checkpoints/region",
-                                         trigger="0 seconds", results=("national_summary",))
+                                         trigger="0 seconds", results=("national_summary",),
+                                         state_partitions=_state_partitions(spark))
     supply = supply_job.start_supply_job(_supply_stream(spark, folder), supply_tables, f"{run}/checkpoints/supply",
-                                         group=SUPPLY_GROUP, trigger="5 seconds")
+                                         group=SUPPLY_GROUP, trigger="5 seconds",
+                                         state_partitions=_state_partitions(spark))
     drain_and_stop([region.pop("intake"), supply.pop("intake")], [*region.values(), *supply.values()])
     return _row_counts({"national_summary": region_tables.national_summary.read(spark),
                         "supply_balances": supply_tables.balances.read(spark)})

@@ -19,19 +19,21 @@ def start_all(
     supply_trigger: str = "5 seconds",
     console_rows: int | None = None,
     preview_rows: int | None = None,
+    state_partitions: int | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start the region job (batches back to back) and the supply job (every 5 s)."""
     queries = {
         f"region.{name}": query
         for name, query in region_job.start_region_job(
-            region_source, region_tables, f"{checkpoints}/region", trigger=region_trigger, console_rows=console_rows
+            region_source, region_tables, f"{checkpoints}/region", trigger=region_trigger, console_rows=console_rows,
+            state_partitions=state_partitions,
         ).items()
     }
     queries.update({
         f"supply.{name}": query
         for name, query in supply_job.start_supply_job(
             supply_source, supply_tables, f"{checkpoints}/supply", group=group, trigger=supply_trigger,
-            preview_rows=preview_rows,
+            preview_rows=preview_rows, state_partitions=state_partitions,
         ).items()
     })
     return queries

@@ -35,7 +35,7 @@ from caseflow.operators import regions
 from caseflow.sinks.append_table import BatchAppendTable
 from caseflow.sinks.console import SHOWN_DDL, show_batch
 from caseflow.sinks.keyed_table import KeyedTable
-from caseflow.streaming.runner import AVAILABLE_NOW, await_all, stream_tag, with_trigger
+from caseflow.streaming.runner import AVAILABLE_NOW, await_all, start_query, stream_tag, with_trigger
 
 RESULTS = ("national_summary", "province_snapshot", "national_trend", "imported_totals")
 
@@ -160,11 +160,14 @@ def start_region_results(
     trigger: str = AVAILABLE_NOW,
     results: tuple[str, ...] = RESULTS,
     console_rows: int | None = None,
+    state_partitions: int | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start one query per result over the intake table.
 
     ``console_rows`` echoes that many rows of every result batch to stdout, cells
     untruncated, and keeps the shown rows in a ``console`` table per result.
+    ``state_partitions`` sizes the aggregation state of new checkpoints (default: the
+    session's ``spark.sql.shuffle.partitions``).
     """
     queries: dict[str, StreamingQuery] = {}
     for result in results:
@@ -177,7 +180,7 @@ def start_region_results(
             .foreachBatch(_keyed_writer(tables.sink(result), result, stream_tag(checkpoint), shown,
                                         console_rows or 0))
         )
-        queries[result] = with_trigger(writer, trigger).start()
+        queries[result] = start_query(writer, trigger, spark, state_partitions)
     return queries
 
 
@@ -189,6 +192,7 @@ def start_region_job(
     results: tuple[str, ...] = RESULTS,
     console_rows: int | None = None,
     strict: bool = False,
+    state_partitions: int | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start the intake and every result query at once, for a continuously running job.
 
@@ -196,7 +200,8 @@ def start_region_job(
     available input to the end and stop.
     """
     queries = {"intake": start_region_intake(source, tables, checkpoints, trigger, strict)}
-    queries.update(start_region_results(source.sparkSession, tables, checkpoints, trigger, results, console_rows))
+    queries.update(start_region_results(source.sparkSession, tables, checkpoints, trigger, results, console_rows,
+                                        state_partitions))
     return queries
 
 
@@ -207,13 +212,14 @@ def run_region_job(
     results: tuple[str, ...] = RESULTS,
     console_rows: int | None = None,
     strict: bool = False,
+    state_partitions: int | None = None,
 ) -> None:
     """Process everything available now: the intake first, then the results, then stop."""
     await_all([start_region_intake(source, tables, checkpoints, AVAILABLE_NOW, strict)])
     if not paths.exists(source.sparkSession, tables.intake):
         return
     await_all(start_region_results(source.sparkSession, tables, checkpoints, AVAILABLE_NOW, results,
-                                   console_rows).values())
+                                   console_rows, state_partitions).values())
 
 
 def start_snapshot_log(source: DataFrame, path: str, checkpoint: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
@@ -234,7 +240,11 @@ def start_snapshot_log(source: DataFrame, path: str, checkpoint: str, trigger: s
 
 
 def start_trend_emissions(
-    source: DataFrame, table: BatchAppendTable, checkpoint: str, trigger: str = AVAILABLE_NOW
+    source: DataFrame,
+    table: BatchAppendTable,
+    checkpoint: str,
+    trigger: str = AVAILABLE_NOW,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Re-emit the whole national trend every trigger (complete mode), one emission per batch."""
     provinces = intake_ops.intake_provinces(intake_ops.region_intake(source))
@@ -246,4 +256,4 @@ def start_trend_emissions(
     writer = (
         trend.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     )
-    return with_trigger(writer, trigger).start()
+    return start_query(writer, trigger, source.sparkSession, state_partitions)

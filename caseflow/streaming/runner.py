@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 AVAILABLE_NOW = "available-now"
@@ -18,6 +19,27 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     return writer.trigger(processingTime=trigger)
 
 
+def start_query(writer: DataStreamWriter, trigger: str, spark: SparkSession,
+                state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``writer`` under ``trigger``.
+
+    ``state_partitions`` sets the number of state (shuffle) partitions of a query whose
+    checkpoint is new; a restarted query keeps the number recorded in its checkpoint. A
+    stream clones the session's settings when it starts, so the setting is applied only
+    for the start and the session keeps its own value.
+    """
+    writer = with_trigger(writer, trigger)
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def stream_tag(checkpoint: str) -> str:
     """A short, stable name for the stream that owns ``checkpoint``."""
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
