@@ -88,6 +88,25 @@ def label_history(entries: DataFrame) -> DataFrame:
     )
 
 
+def province_daily_increments(provinces: DataFrame) -> DataFrame:
+    """Per province and report date: the latest snapshot's counts and their change since the
+    province's previous report date.
+
+    Dates are compared as text (chronological for ISO dates); reports without a date are
+    left out. The snapshot is reduced to one row per (datetime, locationId) first, so the
+    window per province holds one row per report date. The first date's changes are null.
+    """
+    from pyspark.sql import Window
+
+    snapshot = latest_province_snapshot(provinces.where(F.col("datetime").isNotNull()))
+    previous = Window.partitionBy("locationId").orderBy("datetime")
+    changes = [
+        (F.col(m).cast("bigint") - F.lag(F.col(m).cast("bigint")).over(previous)).alias(f"{m}Change")
+        for m in MEASURES
+    ]
+    return snapshot.select("datetime", "locationId", "provinceShortName", *MEASURES, *changes)
+
+
 def latest_province_history(provinces: DataFrame) -> DataFrame:
     """Per province (locationId), the daily history carried by its latest report.
 

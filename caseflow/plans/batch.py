@@ -113,6 +113,11 @@ def imported_ranking_plan(spark: SparkSession, folder: str) -> DataFrame:
     return regions.imported_ranking(imported_totals_plan(spark, folder))
 
 
+def province_daily_increments_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each province's counts per report date and their change since its previous report date."""
+    return regions.province_daily_increments(regions.province_filter(_reports(spark, folder)))
+
+
 def province_history_latest_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Each province's daily history as carried by its latest report, for its time series."""
     return regions.latest_province_history(regions.province_filter(_reports(spark, folder)))

@@ -230,3 +230,13 @@ SELECT p.locationId, p.provinceShortName, p.datetime, CAST(h.pos AS INTEGER) AS
        {", ".join("h." + f for f in HISTORY_INT_FIELDS if f != "locationId")}
 FROM latest l JOIN provinces p USING ("partition", "offset") JOIN history h USING ("partition", "offset")
 """
+PROVINCE_DAILY_INCREMENTS_SQL = REGION_REPORTS_CTE + f"""
+, latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY datetime, locationId ORDER BY "partition" DESC, "offset" DESC) AS rn
+    FROM provinces WHERE datetime IS NOT NULL) WHERE rn = 1
+)
+SELECT datetime, locationId, provinceShortName, {", ".join(MEASURES)},
+       {", ".join(f"CAST({m} AS BIGINT) - CAST(lag({m}) OVER (PARTITION BY locationId ORDER BY datetime) AS BIGINT) AS {m}Change" for m in MEASURES)}
+FROM latest
+"""

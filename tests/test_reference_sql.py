@@ -33,6 +33,7 @@ PAIRS = {
     "nonempty_batch_guard": sql.NONEMPTY_BATCH_GUARD_SQL,
     "ledger_lag": sql.LEDGER_LAG_SQL,
     "province_history_latest": sql.PROVINCE_HISTORY_LATEST_SQL,
+    "province_daily_increments": sql.PROVINCE_DAILY_INCREMENTS_SQL,
 }
 
 
