@@ -89,12 +89,12 @@ class WordBpe:
 
     def _encode_plain(self, text: str) -> list[int]:
         # Each character is lowered by itself: a final sigma gets no form of its own.
-        lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        lowered = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         ids: list[int] = []
         for piece in self._pieces.findall(lowered):
             known = self._pieces_known.get(piece)
             if known is None:
-                if len(self._pieces_known) >= 200_000:
+                if len(self._pieces_known) >= 250_000:
                     self._pieces_known.clear()
                 known = self._merge(piece.encode("utf-8"))
                 if len(piece) < 100:

@@ -98,8 +98,8 @@ def _words(tokenizer_json: str) -> WordCodes:
     if key not in _loaded:
         from tokenizers import Tokenizer
 
-        model, symbols = Tokenizer.from_str(tokenizer_json).model, byte_symbols()
-        bpe = WordBpe(tokenizer_json, lambda piece: [t.id for t in model.tokenize("".join(symbols[b] for b in piece))])
+        model, symbols = Tokenizer.from_str(tokenizer_json).model, dict(enumerate(byte_symbols()))
+        bpe = WordBpe(tokenizer_json, lambda piece: [t.id for t in model.tokenize(piece.decode("latin-1").translate(symbols))])
         _loaded[key] = WordCodes(bpe.encode)
     return _loaded[key]
 

@@ -7,14 +7,15 @@ with numpy; Python sees only the different words of a slice of texts.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4_000_000
-REMEMBERED_WORDS = 400_000
+SLICE_BYTES = 8_000_000
+REMEMBERED_WORDS = 500_000
 # Arrow cuts texts at these four control characters, which do not count as white space here.
 SEPARATORS = "[\x1c-\x1f]"
 
@@ -48,7 +49,7 @@ class WordCodes:
         if found is None:
             if len(self._known) >= self._capacity:
                 self._known.clear()
-            found = np.array(self._encode(word), dtype="<u4").tobytes()
+            found = array("I", self._encode(word)).tobytes()
             if len(word) < 100:
                 self._known[word] = found
         return found
@@ -64,14 +65,17 @@ class WordCodes:
         words = pc.utf8_split_whitespace(pc.if_else(odd, "", texts) if has_odd else texts)
         coded = words.flatten().dictionary_encode()
         index = coded.indices.to_numpy()
-        codes = [self._of(word) for word in coded.dictionary.to_pylist()]
+        different = coded.dictionary.to_pylist()
+        codes = list(map(self._known.get, different))
+        for at in (i for i, code in enumerate(codes) if code is None):
+            codes[at] = self._of(different[at])
         sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
         starts = np.cumsum(sizes) - sizes
         lengths = sizes[index]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         positions = np.repeat(starts[index] - ends[:-1], lengths)
         positions += np.arange(ends[-1])
-        flat = np.frombuffer(b"".join(codes), dtype="<u4")[positions]
+        flat = np.frombuffer(b"".join(codes), dtype=np.uint32)[positions]
         word_bounds = words.offsets.to_numpy()
         bounds = ends[word_bounds - word_bounds[0]]
         if has_odd:
@@ -80,7 +84,7 @@ class WordCodes:
 
     def _with_odd(self, texts, odd, flat, bounds):
         parts = [
-            np.frombuffer(self._of(texts[i].as_py()), dtype="<u4") if is_odd else flat[bounds[i]:bounds[i + 1]]
+            np.frombuffer(self._of(texts[i].as_py()), dtype=np.uint32) if is_odd else flat[bounds[i]:bounds[i + 1]]
             for i, is_odd in enumerate(odd.to_pylist())
         ]
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(part) for part in parts])])
