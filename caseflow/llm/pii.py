@@ -30,10 +30,12 @@ KINDS = {
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)",
     "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?!\w)",
-    "secret": r"(?<!\w)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|(?:gh[pousr]_|sk-|xox[bap]-)[\w-]{16,})(?!\w)",
+    "secret": r"(?<!\w)(?:(?=[a-f]*\d)[0-9a-f]{32,128}|(?=[A-F]*\d)[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|(?:gh[pousr]_|sk-|xox[bap]-)[\w-]{16,})(?!\w)",
     "name": rf"\p{{Lu}}(?<=(?<!\p{{L}})(?:{TITLES})\.? (?:\p{{Lu}}\p{{L}}{{1,15}} )?.)\p{{L}}+",
 }
 ENTITY = "|".join(KINDS.values())
+# Every entity holds one of these; most texts hold none, and need no closer look.
+HINT = rf"[@\d]|AKIA|gh[pousr]_|sk-|xox|(?:{TITLES})[. ]"
 
 HEX = "0123456789abcdef"
 GIVEN = {
@@ -140,9 +142,15 @@ def _written(match: Column, kind: Column, surrogate: Column) -> Column:
     return F.when(kind == "ip", surrogate).when(kind.isin(*GIVEN, *SYLLABLES), hyphenated).otherwise(lined_up)
 
 
+def has_entity(text: Column | str) -> Column:
+    """Whether ``text`` holds an entity; false for null."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(text.rlike(HINT) & text.rlike(ENTITY), F.lit(False))
+
+
 def found_entities(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every entity of each different text: ``text_key``, ``place``, ``kind``, ``value``, ``match``."""
-    hits = docs.where(F.col(text).rlike(ENTITY)).select(
+    hits = docs.where(has_entity(text)).select(
         F.sha2(text, 256).alias("text_key"),
         F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("match"),
         F.transform(F.split(text, ENTITY, -1), lambda part: F.when(F.length(part) < 2, part).otherwise(F.right(part, F.lit(14)))).alias("between"),
@@ -166,15 +174,14 @@ def replace_entities(docs: DataFrame, text: str = "text", count: str = "entities
         .select("text_key", F.struct("place", _written(F.col("match"), F.col("kind"), F.col("surrogate")).alias("new")).alias("entry"))
         .groupBy("text_key").agg(F.array_sort(F.collect_list("entry")).alias("entries"))
     )
-    has_entity = F.coalesce(F.col(text).rlike(ENTITY), F.lit(False))
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    hit = docs.where(has_entity).select(F.struct(*docs.columns).alias("row"), F.sha2(text, 256).alias("text_key")).join(written, "text_key")
+    hit = docs.where(has_entity(text)).select(F.struct(*docs.columns).alias("row"), F.sha2(text, 256).alias("text_key")).join(written, "text_key")
     between = F.split(F.col("row").getField(text), ENTITY, -1)
     rebuilt = F.array_join(F.zip_with(between, F.col("entries.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = hit.select(
         *[(rebuilt if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns], F.size("entries").alias(count)
     )
-    return docs.where(~has_entity).withColumn(count, F.lit(0)).unionByName(changed)
+    return docs.where(~has_entity(text)).withColumn(count, F.lit(0)).unionByName(changed)
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
