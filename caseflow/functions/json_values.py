@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_INTEGER = r"^-?[0-9]+$"
+DECIMAL_INTEGER = r"\A-?[0-9]+\z"
 
 
 def is_int_text(text: Column) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseflow.functions.decode import payload_text
 from caseflow.functions.json_values import (
@@ -22,11 +23,9 @@ from caseflow.functions.json_values import (
     required_int_ok,
 )
 from caseflow.schemas import (
-    ARRAY_JSON_OPTIONS,
-    CORRUPT_COLUMN,
+    JSON_OPTIONS,
     HISTORY_INT_FIELDS,
     HISTORY_JSON_SCHEMA,
-    JSON_OPTIONS,
     KINDS,
     MOVEMENT_JSON_SCHEMA,
     REPORT_INT_FIELDS,
@@ -37,9 +36,23 @@ from caseflow.schemas import (
 REASON = "reason"
 
 
-def _parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
-    """Append ``parsed`` as column ``name``, evaluated once per row (may be null)."""
-    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+def _parse_once(df: DataFrame, text: Column, schema: T.StructType | T.ArrayType, name: str) -> DataFrame:
+    """Append the JSON value ``text`` as column ``name``, parsed once per row; null if it isn't one.
+
+    The parser stops at the end of a value and would accept any text after it. So the text
+    becomes the first of two array elements, and the second must follow it directly: a value whose
+    first field holds a checksum of the text, which the text itself cannot foresee.
+    """
+    nested = isinstance(schema, T.ArrayType)
+    first_field = (schema.elementType if nested else schema).names[0]
+    checksum = F.xxhash64(text).cast("string")
+    opening, closing = ('[{"', '"}]]') if nested else ('{"', '"}]')
+    pair = F.concat(F.lit("["), text, F.lit(f',{opening}{first_field}":"'), checksum, F.lit(closing))
+    parsed = F.from_json(pair, T.ArrayType(schema), JSON_OPTIONS)
+    elements = df.select("*", F.inline(F.array(F.struct(parsed.alias("_pair")))))
+    last = F.get("_pair", F.lit(1))
+    whole = (F.size("_pair") == 2) & ((F.get(last, F.lit(0)) if nested else last)[first_field] == checksum)
+    return elements.withColumn(name, F.when(whole, F.get("_pair", F.lit(0)))).drop("_pair")
 
 
 def _envelope_problem(value: Column, parsed: Column) -> Column:
@@ -48,7 +61,7 @@ def _envelope_problem(value: Column, parsed: Column) -> Column:
         F.when(value.isNull(), F.lit("null value"))
         .when(~F.is_valid_utf8(value), F.lit("value is not UTF-8"))
         .when(F.length(value) == 0, F.lit("empty value"))
-        .when(parsed.isNull() | parsed[CORRUPT_COLUMN].isNotNull(), F.lit("not a JSON object"))
+        .when(parsed.isNull(), F.lit("not a JSON object"))
     )
 
 
@@ -80,8 +93,7 @@ def classify_region(envelope: DataFrame) -> DataFrame:
     one). Field names match exactly.
     """
     value = F.col("value")
-    parsed = F.from_json(payload_text(value), REPORT_JSON_SCHEMA, JSON_OPTIONS)
-    df = _parse_once(envelope, parsed, "_report")
+    df = _parse_once(envelope, payload_text(value), REPORT_JSON_SCHEMA, "_report")
     report = F.col("_report")
     reason = F.coalesce(
         _envelope_problem(value, report),
@@ -131,8 +143,7 @@ def classify_history(provinces: DataFrame) -> DataFrame:
     ``history_reason`` says why. An empty array is a valid, empty history.
     """
     text = F.col("statisticsData")
-    parsed = F.from_json(text, HISTORY_JSON_SCHEMA, ARRAY_JSON_OPTIONS)
-    df = _parse_once(provinces, parsed, "_history")
+    df = _parse_once(provinces, text, HISTORY_JSON_SCHEMA, "_history")
     history = F.col("_history")
     reason = (
         F.when(text.isNull(), F.lit(None).cast("string"))
@@ -199,8 +210,7 @@ def classify_supply(envelope: DataFrame) -> DataFrame:
     A missing name is allowed and gives a null name.
     """
     value = F.col("value")
-    parsed = F.from_json(payload_text(value), MOVEMENT_JSON_SCHEMA, JSON_OPTIONS)
-    df = _parse_once(envelope, parsed, "_movement")
+    df = _parse_once(envelope, payload_text(value), MOVEMENT_JSON_SCHEMA, "_movement")
     movement = F.col("_movement")
     kind = movement["from"]
     count = movement["count"]

@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.sources.sizing import broadcast_if_small
-
 
 def offset_lookup(ledger: DataFrame, group: str, topic: str) -> DataFrame:
     """Stored positions of one group for one topic: partition, offset (as stored)."""
@@ -23,13 +21,11 @@ def resume_from_offsets(feed: DataFrame, ledger: DataFrame, group: str, topic: s
     """Records a restarted consumer reads: offset >= the stored position of its partition.
 
     A partition with no stored row is read from its beginning; ledger rows for partitions
-    the feed lacks add nothing. The lookup has one row per partition of one topic, so it
-    is broadcast when its measured size allows and joined by shuffle otherwise.
+    the feed lacks add nothing. Spark chooses the join by the ledger's size.
     """
     stored = offset_lookup(ledger, group, topic).select(
         F.col("partition").alias("_partition"), F.col("offset").alias("_stored")
     )
-    stored = broadcast_if_small(stored)
     joined = feed.join(
         stored,
         (feed["partition"] == stored["_partition"]) & (feed["topic"] == F.lit(topic)),

@@ -38,6 +38,16 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    fs, p = _jvm_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of ``column`` among the ``column=value`` folders directly under ``path``."""
     fs, p = _jvm_path(spark, path)

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow import paths
 from caseflow.functions import parsing
 from caseflow.functions.decode import payload_decode
 from caseflow.operators import monitoring, offsets, regions, supplies
-from caseflow.schemas import BALANCE_DDL
+from caseflow.schemas import BALANCE_DDL, LEDGER_DDL
+from caseflow.sinks.keyed_table import KeyedTable
 from caseflow.sources.feeds import read_feed, read_ledger
 
 SUPPLY_GROUP = "stock-sync"
@@ -145,7 +147,10 @@ def batch_preview_plan(spark: SparkSession, folder: str) -> DataFrame:
 def keyed_upsert_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The stored balance table after merging fresh all-time totals into it by name."""
     stored = spark.read.schema(BALANCE_DDL.replace("bigint", "int")).parquet(table_path(folder, "stock_board"))
-    return supplies.merge_balances(stored, supplies.supply_balance(_routed(spark, folder)))
+    table = KeyedTable(paths.new_run_dir(spark, "balances"), ["name"], BALANCE_DDL)
+    table.write_all(stored)
+    table.upsert(supplies.supply_balance(_routed(spark, folder)))
+    return table.read(spark)
 
 
 # ---- positions ------------------------------------------------------------------------
@@ -173,8 +178,12 @@ def offset_ranges_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offset_commit_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The position ledger after storing the next offset of every consumed partition."""
     ranges = offsets.offset_ranges(supply_feed(spark, folder).select("topic", "partition", "offset"))
-    return offsets.offset_commit(_ledger(spark, folder), ranges, SUPPLY_GROUP)
+    table = KeyedTable(paths.new_run_dir(spark, "ledger"), ["topic", "partition", "groupid"], LEDGER_DDL, buckets=1)
+    table.write_all(_ledger(spark, folder))
+    table.upsert(offsets.next_positions(ranges, SUPPLY_GROUP))
+    return table.read(spark)
 
 
 def nonempty_batch_guard_plan(spark: SparkSession, folder: str) -> DataFrame:

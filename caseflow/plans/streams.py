@@ -8,6 +8,9 @@ call. The plans use the available-now trigger unless they exist to show another
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +19,13 @@ from caseflow.functions import parsing
 from caseflow.plans.batch import SUPPLY_GROUP, region_feed, supply_feed, table_path
 from caseflow.schemas import NATIONAL_TREND_DDL
 from caseflow.sinks.append_table import BatchAppendTable
-from caseflow.sources.feeds import read_ledger, stream_feed
+from caseflow.sources.feeds import stream_feed
 from caseflow.streaming import pipeline, region_job, supply_job
 from caseflow.streaming.runner import AVAILABLE_NOW, await_all, drain_and_stop, with_trigger
 
 
 def _feed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    # Each feed table is one Parquet file of few row groups: spread it over the cores.
-    return stream_feed(spark, table_path(folder, name), min_partitions=spark.sparkContext.defaultParallelism)
+    return stream_feed(spark, table_path(folder, name))
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -48,15 +50,9 @@ def _run_region(spark: SparkSession, folder: str, name: str, results: tuple[str,
     return tables
 
 
-def _supply_tables(spark: SparkSession, folder: str, run: str) -> supply_job.SupplyTables:
-    tables = supply_job.SupplyTables(f"{run}/tables")
-    supply_job.seed_ledger(tables, read_ledger(spark, table_path(folder, "offset_ledger")))
-    return tables
-
-
 def _run_supply(spark: SparkSession, folder: str, name: str, **options) -> supply_job.SupplyTables:
     run = paths.new_run_dir(spark, name)
-    tables = _supply_tables(spark, folder, run)
+    tables = supply_job.SupplyTables(f"{run}/tables")
     supply_job.run_supply_job(_supply_stream(spark, folder), tables, f"{run}/checkpoints", group=SUPPLY_GROUP,
                               state_partitions=_state_partitions(spark), **options)
     return tables
@@ -150,7 +146,7 @@ def region_job_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def console_sink_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the region job echoing every result batch to the console; return the rows shown."""
+    """Run the region job echoing every result batch to the console; return the rows of every batch."""
     tables = _run_region(spark, folder, "console", region_job.RESULTS, console_rows=20)
     return tables.shown_rows(spark)
 
@@ -193,7 +189,7 @@ def multi_result_start_plan(spark: SparkSession, folder: str) -> DataFrame:
     :func:`caseflow.streaming.pipeline.run_until_any_stops` after starting them."""
     run = paths.new_run_dir(spark, "all_results")
     region_tables = region_job.RegionTables(f"{run}/region")
-    supply_tables = _supply_tables(spark, folder, f"{run}/supply")
+    supply_tables = supply_job.SupplyTables(f"{run}/supply")
     queries = pipeline.start_all(_region_stream(spark, folder), _supply_stream(spark, folder), region_tables,
                                  supply_tables, f"{run}/checkpoints", group=SUPPLY_GROUP,
                                  region_trigger="0 seconds", supply_trigger="0 seconds",
@@ -212,7 +208,7 @@ def micro_batch_trigger_plan(spark: SparkSession, folder: str) -> DataFrame:
     is drained; report the rows of the tables written under those triggers."""
     run = paths.new_run_dir(spark, "triggers")
     region_tables = region_job.RegionTables(f"{run}/region")
-    supply_tables = _supply_tables(spark, folder, f"{run}/supply")
+    supply_tables = supply_job.SupplyTables(f"{run}/supply")
     region = region_job.start_region_job(_region_stream(spark, folder), region_tables, f"{run}/checkpoints/region",
                                          trigger="0 seconds", results=("national_summary",),
                                          state_partitions=_state_partitions(spark))
@@ -233,8 +229,10 @@ def strict_mode_plan(spark: SparkSession, folder: str) -> DataFrame:
         try:
             parse().agg(F.count(F.lit(1))).collect()
             outcomes.append((feed, False, None))
-        except Exception as error:  # the raised record error arrives wrapped by Spark
-            message = str(error)
-            start = message.find("invalid ")
-            outcomes.append((feed, True, message[start:start + 300] if start >= 0 else message[:300]))
+        except PySparkException as error:
+            # The record's error arrives wrapped by Spark; any other one is not about a record.
+            found = re.search(r"invalid (?:region|supply) record at [^\n]*", str(error))
+            if not found:
+                raise
+            outcomes.append((feed, True, found[0]))
     return spark.createDataFrame(outcomes, "feed string, failed boolean, error string")

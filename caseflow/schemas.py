@@ -26,20 +26,15 @@ ENVELOPE_SCHEMA = T.StructType(
 )
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
-# Column that receives the raw text of a payload that is not a JSON object.
-CORRUPT_COLUMN = "_corrupt_record"
-
 # Strict JSON: no single quotes, no NaN/Infinity tokens, no comments, no leading zeros.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowComments": "false",
     "allowUnquotedFieldNames": "false",
     "allowNumericLeadingZeros": "false",
 }
-ARRAY_JSON_OPTIONS = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
 
 # ----------------------------------------------------------------------------------------
 # Region reports (province and city reports share one record type)
@@ -60,7 +55,6 @@ REPORT_INT_FIELDS = MEASURES + ["locationId", "pid"]
 
 REPORT_JSON_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in REPORT_TEXT_FIELDS + REPORT_INT_FIELDS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType())]
 )
 
 REPORT_COLUMNS = ["partition", "offset"] + REPORT_TEXT_FIELDS + REPORT_INT_FIELDS
@@ -105,7 +99,6 @@ MOVEMENT_JSON_SCHEMA = T.StructType(
         T.StructField("name", T.StringType()),
         T.StructField("from", T.StringType()),
         T.StructField("count", T.StringType()),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
 

@@ -1,6 +1,6 @@
 """Console echo of result batches, cells untruncated, beside the table writes.
 
-Printing is bounded: at most ``rows`` rows of each batch reach the driver. The shown rows
+Printing is bounded: at most ``rows`` rows of each batch reach the driver. All rows of the batch
 can also be kept in an append table, one JSON text per row, for later inspection.
 """
 
@@ -21,11 +21,11 @@ def show_batch(
     rows: int = 20,
     keep: BatchAppendTable | None = None,
 ) -> None:
-    """Print up to ``rows`` rows of ``batch`` without truncating cells; optionally keep them."""
+    """Print up to ``rows`` rows of ``batch`` without truncating cells; optionally keep all."""
     print(f"-------- {result}: batch {batch_id} --------")
     batch.show(rows, truncate=False)
     if keep is not None:
-        shown = batch.limit(rows).select(
+        shown = batch.select(
             F.lit(result).alias("result"), F.to_json(F.struct(*batch.columns)).alias("row_json")
         )
         keep.append(shown, batch_id)

@@ -1,7 +1,8 @@
 """A keyed Parquet result table with replace-by-key upserts from micro-batches.
 
 Layout: rows are spread over ``buckets`` folders by a hash of the key, or of a leading
-part of it (``bucket_keys``), in ``key_bucket=<n>`` folders. An upsert rewrites only the
+part of it (``bucket_keys``), in ``key_bucket=<n>`` folders. The first write records the
+number of buckets with the table, and later writers keep to it. An upsert rewrites only the
 buckets its rows touch, so tables keyed by date bucket on the date: reports arrive mostly
 for recent dates, and a micro-batch then rewrites only those dates' rows.
 
@@ -55,12 +56,23 @@ class KeyedTable:
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         keys = self.bucket_keys or self.keys
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(self.buckets)).cast("int")
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(self._bucket_count(rows.sparkSession))).cast("int")
         return rows.withColumn(BUCKET_COLUMN, bucket)
 
+    def _bucket_count(self, spark: SparkSession) -> int:
+        """The number of buckets the table was first written with; ``buckets`` for a new table."""
+        layout = f"{self.path}/_layout"
+        known = paths.partition_values(spark, layout, "buckets")
+        if not known:
+            paths.touch(spark, f"{layout}/buckets={self.buckets}/_here")
+        return int(known[0]) if known else self.buckets
+
+    def _has_rows(self, spark: SparkSession) -> bool:
+        return bool(paths.partition_values(spark, self.path, BUCKET_COLUMN))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table (empty with the declared schema before the first write)."""
-        if not paths.exists(spark, self.path):
+        if not self._has_rows(spark):
             return spark.createDataFrame([], self.struct)
         return self._stored(spark).select(*self.columns)
 
@@ -81,8 +93,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int | None = None, stream_tag: str = "once") -> None:
         """Replace or add each row by key. Within ``rows`` keys must be unique.
 
-        ``batch_id`` identifies a micro-batch of the stream named by ``stream_tag`` (one tag
-        per checkpoint); a retried batch republishes its finished staging instead of
+        ``batch_id`` identifies a micro-batch of the stream named by ``stream_tag`` (its
+        query id, which a rebuilt checkpoint does not share); a retried batch republishes its finished staging instead of
         re-merging. The new rows are computed once and staged as files, so a micro-batch is
         never recomputed and nothing depends on executor memory.
         """
@@ -106,7 +118,7 @@ class KeyedTable:
             if not touched:
                 return
             publish = fresh_dir
-            if paths.exists(spark, self.path):
+            if self._has_rows(spark):
                 staged = spark.read.schema(self._stored_schema).parquet(fresh_dir)
                 stored = self._stored(spark).where(F.col(BUCKET_COLUMN).isin(touched))
                 kept = stored.join(staged.select(*self.keys), self.keys, "left_anti")
@@ -128,59 +140,6 @@ class KeyedTable:
         # One task per bucket writes it, so each touched bucket becomes one file.
         rows.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
 
-    @property
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(self.struct.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
-
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self._stored_schema).parquet(self.path)
-
-    def refused(self, rows: DataFrame) -> DataFrame:
-        """Rows the table refuses because a key is null."""
-        any_null = F.col(self.keys[0]).isNull()
-        for k in self.keys[1:]:
-            any_null = any_null | F.col(k).isNull()
-        return rows.where(any_null)
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, stream_tag: str = "once") -> None:
-        """Replace or add each row by key. Within ``rows`` keys must be unique.
-
-        ``batch_id`` identifies a micro-batch of the stream named by ``stream_tag`` (one tag
-        per checkpoint); a retried batch reuses its finished staging instead of re-merging.
-        The new rows are computed once and staged as files, so a micro-batch is never
-        recomputed and nothing depends on executor memory.
-        """
-        spark = rows.sparkSession
-        staging = f"{self.path}/_staging/{stream_tag}-{batch_id if batch_id is not None else 'adhoc'}"
-        merged_dir = f"{staging}/merged"
-        wrote_staging = False
-        if batch_id is None or not paths.exists(spark, f"{merged_dir}/_SUCCESS"):
-            fresh = self._conform(rows)
-            for k in self.keys:
-                fresh = fresh.where(F.col(k).isNotNull())
-            self._bucketed(fresh).write.mode("overwrite").parquet(f"{staging}/fresh")
-            fresh = spark.read.schema(self._stored_schema).parquet(f"{staging}/fresh")
-            # At most ``buckets`` small ints: the number of buckets bounds this list.
-            touched = [r[0] for r in fresh.select(BUCKET_COLUMN).distinct().collect()]
-            if not touched:
-                return
-            merged = fresh
-            if paths.exists(spark, self.path):
-                stored = self._stored(spark).where(F.col(BUCKET_COLUMN).isin(touched))
-                kept = stored.join(fresh.select(*self.keys), self.keys, "left_anti")
-                merged = kept.unionByName(fresh)
-            # One task per bucket writes it, so each touched bucket becomes one file.
-            merged.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(merged_dir)
-            wrote_staging = True
-        (
-            spark.read.schema(self._stored_schema).parquet(merged_dir)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COLUMN)
-            .parquet(self.path)
-        )
-        self._forget_older_staging(spark, staging if wrote_staging else None)
-
     def _forget_older_staging(self, spark: SparkSession, staging: str | None) -> None:
         """Drop staging copies this process wrote for earlier, already-published batches.
 

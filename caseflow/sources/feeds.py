@@ -17,28 +17,18 @@ from caseflow import paths
 from caseflow.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, LEDGER_DDL
 
 
-def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    """``df`` spread round-robin over ``min_partitions`` tasks when its scan has fewer splits.
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """``df`` dealt round-robin over ``partitions`` tasks, or as it is without a number.
 
-    A feed stored as one Parquet row group is read by a single task, which would then parse
-    every payload alone. Large feeds have many splits and are left as they are, so this never
-    adds a shuffle at scale.
+    This shuffles every payload. It helps only small feeds stored as a single row group, which
+    one task would otherwise parse alone.
     """
-    if not min_partitions:
-        return df
-    if df.isStreaming:
-        return df.repartition(min_partitions)
-    return df.repartition(min_partitions) if df.rdd.getNumPartitions() < min_partitions else df
+    return df.repartition(partitions) if partitions else df
 
 
 def read_feed(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """A feed table (file or folder of Parquet envelopes) as a static DataFrame.
-
-    The scan is spread over at least ``min_partitions`` tasks (default: the session's
-    parallelism) when the files offer fewer splits.
-    """
-    df = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-    return spread(df, min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism)
+    """A feed table (file or folder of Parquet envelopes) as a static DataFrame; see ``spread``."""
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(path), min_partitions)
 
 
 def stream_feed(

@@ -35,7 +35,7 @@ from caseflow.operators import regions
 from caseflow.sinks.append_table import BatchAppendTable
 from caseflow.sinks.console import SHOWN_DDL, show_batch
 from caseflow.sinks.keyed_table import KeyedTable
-from caseflow.streaming.runner import AVAILABLE_NOW, await_all, start_query, stream_tag, with_trigger
+from caseflow.streaming.runner import AVAILABLE_NOW, await_all, query_id, start_query, with_trigger
 
 RESULTS = ("national_summary", "province_snapshot", "national_trend", "imported_totals")
 
@@ -125,13 +125,13 @@ def result_stream(intake: DataFrame, result: str) -> DataFrame:
     raise ValueError(f"unknown region result {result!r}")
 
 
-def _keyed_writer(table: KeyedTable, result: str, tag: str, shown: BatchAppendTable | None, rows: int):
+def _keyed_writer(table: KeyedTable, result: str, checkpoint: str, shown: BatchAppendTable | None, rows: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         # The upsert computes the batch once and stages it as files; the optional console
         # echo computes only its few shown rows again.
         if shown is not None:
             show_batch(batch, batch_id, result, rows, keep=shown)
-        table.upsert(batch, batch_id, stream_tag=tag)
+        table.upsert(batch, batch_id, stream_tag=query_id(batch.sparkSession, checkpoint))
 
     return write
 
@@ -165,7 +165,7 @@ def start_region_results(
     """Start one query per result over the intake table.
 
     ``console_rows`` echoes that many rows of every result batch to stdout, cells
-    untruncated, and keeps the shown rows in a ``console`` table per result.
+    untruncated, and keeps all its rows in a ``console`` table per result.
     ``state_partitions`` sizes the aggregation state of new checkpoints (default: the
     session's ``spark.sql.shuffle.partitions``).
     """
@@ -177,7 +177,7 @@ def start_region_results(
             result_stream(tables.intake_stream(spark), result)
             .writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(_keyed_writer(tables.sink(result), result, stream_tag(checkpoint), shown,
+            .foreachBatch(_keyed_writer(tables.sink(result), result, checkpoint, shown,
                                         console_rows or 0))
         )
         queries[result] = start_query(writer, trigger, spark, state_partitions)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from caseflow import paths
+
 AVAILABLE_NOW = "available-now"
 
 
@@ -40,9 +42,12 @@ def start_query(writer: DataStreamWriter, trigger: str, spark: SparkSession,
         spark.conf.set(key, before)
 
 
-def stream_tag(checkpoint: str) -> str:
-    """A short, stable name for the stream that owns ``checkpoint``."""
-    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the streaming query that owns ``checkpoint``, once it has started.
+
+    A checkpoint that is built again at the same path belongs to a query with another id.
+    """
+    return json.loads(paths.read_text(spark, f"{checkpoint}/metadata"))["id"]
 
 
 def await_all(queries: Iterable[StreamingQuery], timeout_s: float | None = None) -> None:

@@ -6,31 +6,30 @@ are made up for the test (provinces Alpha and Beta), each line exercising one ru
 
 import json
 
-from conftest import envelope, rows_of
+from feed_rows import envelope, rows_of
 
 from caseflow.functions import parsing
 from caseflow.operators import regions, supplies
 
+# Made up for the test: every kind once, two kinds that cancel out, a negative count and a total past 32 bits.
 SAMPLE_MOVEMENTS = [
-    ("一次性橡胶手套/副", "捐赠", 386),
-    ("N95口罩/个", "需求", 937),
-    ("医用防护服/套", "消耗", 848),
-    ("电子体温计/个", "消耗", 931),
-    ("84消毒液/瓶", "捐赠", 590),
-    ("84消毒液/瓶", "需求", 544),
-    ("N95口罩/个", "采购", 494),
-    ("医用外科口罩/个", "下拨", 876),
-    ("医用防护服/套", "消耗", 518),
-    ("医用防护服/套", "消耗", 689),
+    ("tent/pc", "采购", 40),
+    ("tent/pc", "下拨", 5),
+    ("tent/pc", "捐赠", 3),
+    ("tent/pc", "消耗", 30),
+    ("tent/pc", "需求", 20),
+    ("blanket/pc", "捐赠", 12),
+    ("blanket/pc", "消耗", 12),
+    ("lamp/box", "采购", -4),
+    ("water/l", "下拨", 2147483647),
+    ("water/l", "下拨", 2147483647),
 ]
 
 EXPECTED_BALANCES = [
-    ("一次性橡胶手套/副", 0, 0, 386, 0, 0, 386),
-    ("N95口罩/个", 494, 0, 0, 0, -937, -443),
-    ("医用防护服/套", 0, 0, 0, -2055, 0, -2055),
-    ("电子体温计/个", 0, 0, 0, -931, 0, -931),
-    ("84消毒液/瓶", 0, 0, 590, 0, -544, 46),
-    ("医用外科口罩/个", 0, 876, 0, 0, 0, 876),
+    ("tent/pc", 40, 5, 3, -30, -20, -2),
+    ("blanket/pc", 0, 0, 12, -12, 0, 0),
+    ("lamp/box", -4, 0, 0, 0, 0, -4),
+    ("water/l", 0, 4294967294, 0, 0, 0, 4294967294),
 ]
 
 BALANCE = ["name", "cg", "xb", "jz", "xh", "xq", "kc"]

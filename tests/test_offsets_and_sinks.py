@@ -3,7 +3,7 @@
 Ledger rows and balances here are made up for the test.
 """
 
-from conftest import envelope, rows_of
+from feed_rows import envelope, rows_of
 
 from caseflow.operators import offsets, supplies
 from caseflow.sinks.append_table import BatchAppendTable
@@ -100,6 +100,14 @@ def test_keyed_table_replay_reuses_finished_staging(spark, scratch):
     assert rows_of(table.read(spark), "name", "cg") == [("a", 2)]
 
 
+def test_keyed_table_keeps_its_first_bucket_count(spark, scratch):
+    rows = spark.createDataFrame([(str(i), i, 0, 0, 0, 0, i) for i in range(8)], BALANCE_DDL)
+    KeyedTable(f"{scratch}/t", ["name"], BALANCE_DDL, buckets=4).upsert(rows)
+    wider = KeyedTable(f"{scratch}/t", ["name"], BALANCE_DDL, buckets=64)
+    wider.upsert(rows.where("name < '4'").withColumn("cg", rows["cg"] + 10))
+    assert rows_of(wider.read(spark), "name", "cg") == [(str(i), i + 10 if i < 4 else i) for i in range(8)]
+
+
 def test_keyed_table_empty_before_first_write(spark, scratch):
     table = KeyedTable(f"{scratch}/none", ["name"], BALANCE_DDL)
     assert table.read(spark).count() == 0

@@ -6,7 +6,7 @@ All payloads here are made up for the test, including the malformed ones.
 import json
 
 import pytest
-from conftest import envelope, rows_of
+from feed_rows import envelope, rows_of
 from pyspark.errors import PySparkException
 
 from caseflow.functions import parsing
@@ -163,3 +163,22 @@ def test_strict_mode_fails_on_first_invalid_record(spark):
 def test_payload_decode_keeps_text(spark):
     decoded = payload_decode(envelope(spark, [" {x} ", "", None]))
     assert rows_of(decoded, "offset", "json") == [(0, " {x} "), (1, ""), (2, None)]
+
+
+@pytest.mark.parametrize("after", [" junk", '{"x":1}', "]", ',{"name":"1"}', ',{"name":"1"}] x'])
+def test_text_after_an_object_rejects_it(spark, after):
+    movement = parsing.classify_supply(envelope(spark, ['{"name":"a","from":"采购","count":5}' + after]))
+    report = parsing.classify_region(envelope(spark, ['{"datetime":"d"}' + after]))
+    assert [r["reason"] for r in movement.collect() + report.collect()] == ["not a JSON object"] * 2
+
+
+def test_text_after_a_history_array_rejects_it(spark):
+    payload = '{"datetime":"d","locationId":1,"statisticsData":"[{\\"dateId\\":1}] junk"}'
+    provinces = regions.province_filter(parsing.parse_region_report(envelope(spark, [payload])))
+    assert parsing.history_rejects(parsing.classify_history(provinces)).count() == 1
+
+
+@pytest.mark.parametrize("count", ["12\\n", "5\\r\\n"])
+def test_quoted_number_with_a_line_end_is_invalid(spark, count):
+    classified = parsing.classify_supply(envelope(spark, ['{"name":"a","from":"采购","count":"%s"}' % count]))
+    assert [r["reason"] for r in classified.collect()] == ["invalid count"]

@@ -1,6 +1,6 @@
 """Streaming plans without reference SQL, checked against the feed tables directly."""
 
-from conftest import rows_of
+from feed_rows import rows_of
 
 from caseflow.functions import parsing
 from caseflow.operators import regions
@@ -52,12 +52,13 @@ def test_region_job_counts_match_batch_results(spark, data_dir):
     assert counts["history_rejects"] == batch.history_rejects_plan(spark, folder).count()
 
 
-def test_console_shows_at_most_twenty_rows_per_batch(spark, data_dir):
+def test_console_keeps_every_row(spark, data_dir):
     shown = streams.console_sink_plan(spark, f"{data_dir}/sf0.001")
     per_batch = rows_of(shown.groupBy("result", "batch_id").count(), "result", "count")
     assert {result for result, _ in per_batch} == {"national_summary", "province_snapshot", "national_trend",
                                                      "imported_totals"}
-    assert all(0 < n <= 20 for _, n in per_batch)
+    snapshot = batch.province_snapshot_plan(spark, f"{data_dir}/sf0.001").where("datetime is not null").select("datetime", "locationId").distinct()
+    assert dict(per_batch)["province_snapshot"] == snapshot.count() > 20
 
 
 def test_trigger_and_all_results_plans_fill_their_tables(spark, data_dir):

@@ -2,7 +2,7 @@
 
 import json
 
-from conftest import envelope, rows_of
+from feed_rows import envelope, rows_of
 from test_golden import EXPECTED_BALANCES, REGION_LINES, SAMPLE_MOVEMENTS
 
 from caseflow.functions import parsing
