@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow import paths
-from caseflow.llm.tables import read_table
+from caseflow.llm.tables import read_table, saved
 
 LINE = "\r\n"
 ARCHIVED_AT = "2024-01-01T00:00:00Z"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HEX_BLOCK = 4 * 1024 * 1024
+UNPACKED_BYTES = 64 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 RECORD_FIELDS = "record_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload string"
 
 
@@ -91,7 +92,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     rows that repeat a record's id and payload are of its type.
     """
     bodies = pages.select("record_id", "url", F.coalesce("payload", F.lit("")).alias("payload")).withColumn("payload_digest", payload_digest("payload"))
-    headers = bodies.select("record_id", "payload_digest", F.octet_length("payload").cast("long").alias("payload_bytes"))
+    headers = saved(bodies.select("record_id", "payload_digest", F.octet_length("payload").cast("long").alias("payload_bytes")), "headers")
     resolved = resolve_revisits(headers, least_bytes).select(
         F.struct("record_id").alias("id"), F.col("payload_digest").alias("digest"), "refers_to"
     )
@@ -126,8 +127,8 @@ def parse_archive(content: bytes) -> Iterator[tuple]:
         while at < len(content) or unpacker.unconsumed_tail:
             packed = unpacker.unconsumed_tail
             if not packed:
-                packed, at = content[at:at + HEX_BLOCK], at + HEX_BLOCK
-            if found := unpacker.decompress(packed, HEX_BLOCK):
+                packed, at = content[at:at + UNPACKED_BYTES], at + UNPACKED_BYTES
+            if found := unpacker.decompress(packed, UNPACKED_BYTES):
                 return found
         return b""
 
@@ -171,7 +172,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                 for record in parse_archive(content.as_py()):
                     rows.append(record if payloads else (*record[:-1], None))
                     size += len(rows[-1][-1] or "") + 200
-                    if size > HEX_BLOCK:
+                    if size > BATCH_BYTES:
                         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                         rows, size = [], 0
                 if rows:
