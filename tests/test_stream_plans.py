@@ -57,8 +57,8 @@ def test_console_keeps_every_row(spark, data_dir):
     per_batch = rows_of(shown.groupBy("result", "batch_id").count(), "result", "count")
     assert {result for result, _ in per_batch} == {"national_summary", "province_snapshot", "national_trend",
                                                      "imported_totals"}
-    snapshot = batch.province_snapshot_plan(spark, f"{data_dir}/sf0.001").where("datetime is not null").select("datetime", "locationId").distinct()
-    assert dict(per_batch)["province_snapshot"] == snapshot.count() > 20
+    trend = batch.national_trend_plan(spark, f"{data_dir}/sf0.001")
+    assert dict(per_batch)["national_trend"] == trend.count() > 20
 
 
 def test_trigger_and_all_results_plans_fill_their_tables(spark, data_dir):
