@@ -11,6 +11,8 @@ several projections; all later expressions read the generator's output columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,8 @@ from caseflow.schemas import (
 )
 
 REASON = "reason"
+# Where a record stands in its feed.
+POSITION = ("partition", "offset")
 
 
 def _parse_once(df: DataFrame, text: Column, schema: T.StructType | T.ArrayType, name: str) -> DataFrame:
@@ -103,11 +107,11 @@ def classify_region(envelope: DataFrame) -> DataFrame:
     return df.select(*envelope.columns, *fields, reason.alias(REASON))
 
 
-def region_reports(classified: DataFrame, strict: bool = False) -> DataFrame:
-    """Typed valid reports: partition, offset, six text fields, seven int fields (0 if absent)."""
+def region_reports(classified: DataFrame, strict: bool = False, keep: Sequence[str] = POSITION) -> DataFrame:
+    """Typed valid reports: ``keep`` columns, six text fields, seven int fields (0 if absent)."""
     df = fail_on_reject(classified, "region") if strict else classified.where(F.col(REASON).isNull())
     ints = [int_field_value(F.col(f)).alias(f) for f in REPORT_INT_FIELDS]
-    return df.select("partition", "offset", *REPORT_TEXT_FIELDS, *ints)
+    return df.select(*keep, *REPORT_TEXT_FIELDS, *ints)
 
 
 def region_rejects(classified: DataFrame) -> DataFrame:
@@ -117,9 +121,9 @@ def region_rejects(classified: DataFrame) -> DataFrame:
     )
 
 
-def parse_region_report(envelope: DataFrame, strict: bool = False) -> DataFrame:
+def parse_region_report(envelope: DataFrame, strict: bool = False, keep: Sequence[str] = POSITION) -> DataFrame:
     """Valid region reports parsed into the thirteen typed report fields."""
-    return region_reports(classify_region(envelope), strict=strict)
+    return region_reports(classify_region(envelope), strict, keep)
 
 
 # ----------------------------------------------------------------------------------------
@@ -230,10 +234,10 @@ def classify_supply(envelope: DataFrame) -> DataFrame:
     )
 
 
-def supply_movements(classified: DataFrame, strict: bool = False) -> DataFrame:
-    """Valid movements: partition, offset, name, kind, count (int)."""
+def supply_movements(classified: DataFrame, strict: bool = False, keep: Sequence[str] = POSITION) -> DataFrame:
+    """Valid movements: ``keep`` columns, name, kind, count (int)."""
     df = fail_on_reject(classified, "supply") if strict else classified.where(F.col(REASON).isNull())
-    return df.select("partition", "offset", "name", "kind", F.col("count").cast("int").alias("count"))
+    return df.select(*keep, "name", "kind", F.col("count").cast("int").alias("count"))
 
 
 def supply_rejects(classified: DataFrame) -> DataFrame:
@@ -243,6 +247,6 @@ def supply_rejects(classified: DataFrame) -> DataFrame:
     )
 
 
-def parse_movement(envelope: DataFrame, strict: bool = False) -> DataFrame:
-    """Valid supply movements: partition, offset, name, kind, count."""
-    return supply_movements(classify_supply(envelope), strict=strict)
+def parse_movement(envelope: DataFrame, strict: bool = False, keep: Sequence[str] = POSITION) -> DataFrame:
+    """Valid supply movements: ``keep`` columns, name, kind, count."""
+    return supply_movements(classify_supply(envelope), strict, keep)

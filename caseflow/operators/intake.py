@@ -82,8 +82,12 @@ def _strict(classified: DataFrame, feed: str, strict: bool) -> DataFrame:
     return parsing.fail_on_reject(classified, feed) if strict else classified
 
 
-def region_intake(envelope: DataFrame, strict: bool = False) -> DataFrame:
-    """One typed intake row per region record (schema ``REGION_INTAKE_SCHEMA``)."""
+def region_intake(envelope: DataFrame, strict: bool = False, histories: bool = True) -> DataFrame:
+    """One typed intake row per region record (schema ``REGION_INTAKE_SCHEMA``).
+
+    Without ``histories``, which only the national trend needs, they are neither parsed nor
+    stored, and no report is listed for a bad one.
+    """
     classified = _strict(parsing.classify_region(envelope), "region", strict)
     accepted = F.col(parsing.REASON).isNull()
     reports = classified.select(
@@ -102,8 +106,12 @@ def region_intake(envelope: DataFrame, strict: bool = False) -> DataFrame:
         F.when(accepted, F.col("statisticsData")).alias("statisticsData"),
         accepted.alias(ACCEPTED),
     )
-    with_history = parsing.classify_history(reports)
-    history = parsing.usable_history(with_history)
+    if histories:
+        with_history = parsing.classify_history(reports)
+        history = parsing.usable_history(with_history)
+    else:
+        with_history = reports.withColumn("history_reason", F.lit(None).cast("string"))
+        history = F.lit(None)
     status = (
         F.when(~F.col(ACCEPTED), F.lit(REJECTED_STATUS))
         .when(F.col("history_reason").isNotNull(), F.lit(HISTORY_REJECTED_STATUS))

@@ -35,6 +35,28 @@ def resume_from_offsets(feed: DataFrame, ledger: DataFrame, group: str, topic: s
     return kept.select(*feed.columns)
 
 
+def subscription_starts(feed: DataFrame, ledger: DataFrame, group: str, topic: str) -> DataFrame:
+    """Where ``group`` starts on every partition of ``topic``: ``partition``, ``start_offset``.
+
+    ``feed`` is what the topic holds; its partitions are those with a record. A stored position
+    is taken as it is, and a stored null means 0. A partition without a stored row starts at
+    its latest position, one past its largest offset.
+    """
+    ends = feed.where(F.col("topic") == F.lit(topic)).groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
+    stored = offset_lookup(ledger, group, topic).select("partition", F.coalesce("offset", F.lit(0)).alias("_stored"))
+    return ends.join(stored, "partition", "left").select("partition", F.coalesce("_stored", "_end").alias("start_offset"))
+
+
+def records_from(feed: DataFrame, starts: DataFrame) -> DataFrame:
+    """The records of ``feed``, a stream or a table, at or after the start of their partition.
+
+    Partitions without a start, which appeared after the starts were taken, are read whole.
+    """
+    begin = starts.select(F.col("partition").alias("_partition"), "start_offset")
+    joined = feed.join(begin, F.col("partition") == F.col("_partition"), "left")
+    return joined.where("start_offset is null or offset >= start_offset").select(*feed.columns)
+
+
 def offset_ranges(batch: DataFrame) -> DataFrame:
     """Per (topic, partition) of a batch: from_offset (smallest) and until_offset (largest + 1)."""
     return batch.groupBy("topic", "partition").agg(

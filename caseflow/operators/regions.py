@@ -53,6 +53,18 @@ def latest_province_snapshot(provinces: DataFrame) -> DataFrame:
     return latest.select("datetime", "locationId", *[F.col("_latest")[c].alias(c) for c in values])
 
 
+def latest_city_cases(cities: DataFrame) -> DataFrame:
+    """Confirmed cases per (datetime, pid, locationId, cityName), from the report last to arrive.
+
+    Arrival goes by (timestamp, partition, offset), so any batching of a stream gives the same rows.
+    """
+    keys = ["datetime", "pid", "locationId", "cityName"]
+    latest = cities.groupBy(*keys).agg(
+        F.max(F.struct("timestamp", "partition", "offset", "provinceShortName", "confirmedCount")).alias("_latest")
+    )
+    return latest.select(*keys, "_latest.provinceShortName", "_latest.confirmedCount")
+
+
 def history_unnest(provinces: DataFrame) -> DataFrame:
     """One row per history entry of every province report, labelled with the parent.
 

@@ -8,20 +8,22 @@ summing, so totals never wrap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.schemas import BALANCE_COLUMNS, FLOW_COLUMNS, KIND_COLUMNS
 
 
-def movement_route(movements: DataFrame) -> DataFrame:
-    """Valid movements as signed vectors: partition, offset, name, cg, xb, jz, xh, xq, kc."""
+def movement_route(movements: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """Valid movements as signed vectors: ``keep`` columns, name, cg, xb, jz, xh, xq, kc."""
     count = F.col("count").cast("bigint")
     flows = [
         F.when(F.col("kind") == F.lit(kind), count * F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias(column)
         for kind, column, sign in KIND_COLUMNS
     ]
-    routed = movements.select("partition", "offset", "name", *flows)
+    routed = movements.select(*keep, "name", *flows)
     return routed.withColumn("kc", sum((F.col(c) for c in FLOW_COLUMNS[1:]), F.col(FLOW_COLUMNS[0])))
 
 
@@ -55,3 +57,52 @@ def merge_balances(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     fresh = fresh.where(F.col("name").isNotNull()).select(*columns)
     kept = stored.join(fresh.select("name"), "name", "left_anti")
     return kept.unionByName(fresh)
+
+
+def stock_audit(stored: DataFrame, replayed: DataFrame) -> DataFrame:
+    """How far each item's stored balance is from a replay of all its movements.
+
+    A gap is the replayed minus the stored total, where a side without the item counts as 0;
+    it is null where the stored value is. ``balanced`` tells whether the stored stock is the
+    sum of the stored flows. Items without a name are left out.
+    """
+    known = stored.where("name is not null").select(
+        F.col("name").alias("_name"), F.lit(True).alias("_stored"), *[F.col(c).cast("bigint").alias(f"_{c}") for c in BALANCE_COLUMNS]
+    )
+    both = known.join(replayed.where("name is not null"), F.col("_name") == F.col("name"), "full")
+    is_stored, is_replayed = F.col("_stored").isNotNull(), F.col("name").isNotNull()
+    gaps = [
+        (F.coalesce(c, F.lit(0)) - F.when(is_stored, F.col(f"_{c}")).otherwise(F.lit(0))).alias(f"{c}_gap")
+        for c in BALANCE_COLUMNS
+    ]
+    flows = sum((F.col(f"_{c}") for c in FLOW_COLUMNS[1:]), F.col(f"_{FLOW_COLUMNS[0]}"))
+    return both.select(
+        F.coalesce("_name", "name").alias("name"), is_stored.alias("stored"), is_replayed.alias("replayed"),
+        *gaps, (F.col("_kc") == flows).alias("balanced"),
+    )
+
+
+def stock_shortages(routed: DataFrame) -> DataFrame:
+    """Every unbroken run of days on which an item's closing stock is below zero.
+
+    ``routed`` needs ``timestamp``, ``name`` and ``kc``. Days are UTC days. Movements are summed
+    per item and day first, so the running stock of even the busiest item has one row per day.
+    Days without movements keep the stock of the day before. ``recovery_day`` is null while
+    the shortage lasts.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int"))
+    daily = routed.where("name is not null").groupBy("name", day.alias("day")).agg(F.sum("kc").alias("change"))
+    so_far = Window.partitionBy("name").orderBy("day")
+    closing = daily.select("name", "day", F.sum("change").over(so_far).alias("closing"))
+    # A run ends with the day of its recovery, so it is numbered by the recovered days before it.
+    recovered = F.sum((F.col("closing") >= 0).cast("int")).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    runs = closing.select("*", F.coalesce(recovered, F.lit(0)).alias("run"), (F.col("closing") < 0).alias("short"))
+    return (
+        runs.groupBy("name", "run")
+        .agg(
+            F.min(F.when(F.col("short"), F.col("day"))).alias("start_day"),
+            F.max(F.when(~F.col("short"), F.col("day"))).alias("recovery_day"),
+            F.min("closing").alias("lowest"),
+        )
+        .where("start_day is not null").select("name", "start_day", "recovery_day", "lowest")
+    )

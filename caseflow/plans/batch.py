@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow import paths
 from caseflow.functions import parsing
 from caseflow.functions.decode import payload_decode
-from caseflow.operators import monitoring, offsets, regions, supplies
+from caseflow.operators import epidemics, monitoring, offsets, regions, supplies
 from caseflow.schemas import BALANCE_DDL, LEDGER_DDL
 from caseflow.sinks.keyed_table import KeyedTable
 from caseflow.sources.feeds import read_feed, read_ledger
@@ -125,6 +125,30 @@ def province_history_latest_plan(spark: SparkSession, folder: str) -> DataFrame:
     return regions.latest_province_history(regions.province_filter(_reports(spark, folder)))
 
 
+def _arrived_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return parsing.parse_region_report(region_feed(spark, folder), keep=epidemics.ARRIVAL)
+
+
+def situation_report_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily national bulletin, each province counted once with its newest figures."""
+    return epidemics.situation_report(regions.province_filter(_arrived_reports(spark, folder)))
+
+
+def epidemic_curve_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """New cases per province and day, their seven-day average and weekly growth."""
+    return epidemics.epidemic_curve(regions.province_filter(_arrived_reports(spark, folder)))
+
+
+def city_total_check_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each province's confirmed cases against the sum of its cities, per report date."""
+    return epidemics.city_total_check(_arrived_reports(spark, folder))
+
+
+def case_forecast_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected new cases per province for the two weeks after its newest history day."""
+    return epidemics.case_forecast(epidemic_curve_plan(spark, folder))
+
+
 # ---- supply results -------------------------------------------------------------------
 
 
@@ -144,9 +168,24 @@ def batch_preview_plan(spark: SparkSession, folder: str) -> DataFrame:
     return supplies.batch_preview(_routed(spark, folder))
 
 
+def _stored_balances(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(BALANCE_DDL.replace("bigint", "int")).parquet(table_path(folder, "stock_board"))
+
+
+def stock_audit_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored balances against a replay of the whole feed, item by item."""
+    return supplies.stock_audit(_stored_balances(spark, folder), supplies.supply_balance(_routed(spark, folder)))
+
+
+def stock_shortages_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period in which an item's stock was below zero."""
+    movements = parsing.parse_movement(supply_feed(spark, folder), keep=["timestamp"])
+    return supplies.stock_shortages(supplies.movement_route(movements, keep=["timestamp"]))
+
+
 def keyed_upsert_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The stored balance table after merging fresh all-time totals into it by name."""
-    stored = spark.read.schema(BALANCE_DDL.replace("bigint", "int")).parquet(table_path(folder, "stock_board"))
+    stored = _stored_balances(spark, folder)
     table = KeyedTable(paths.new_run_dir(spark, "balances"), ["name"], BALANCE_DDL)
     table.write_all(stored)
     table.upsert(supplies.supply_balance(_routed(spark, folder)))

@@ -240,3 +240,97 @@ SELECT datetime, locationId, provinceShortName, {", ".join(MEASURES)},
        {", ".join(f"CAST({m} AS BIGINT) - CAST(lag({m}) OVER (PARTITION BY locationId ORDER BY datetime) AS BIGINT) AS {m}Change" for m in MEASURES)}
 FROM latest
 """
+
+# Reports with their arrival order and calendar day.
+_ARRIVED_CTE = REGION_REPORTS_CTE + """
+, times AS (SELECT "partition", "offset", "timestamp" AS ts FROM region_feed),
+arrived AS (SELECT reports.*, ts FROM reports JOIN times USING ("partition", "offset")),
+dated AS (
+  SELECT *, CASE WHEN regexp_full_match(datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}')
+                 THEN TRY_CAST(replace(datetime, '/', '-') AS DATE) END AS day FROM arrived
+)
+"""
+_LAST = 'ORDER BY ts DESC, "partition" DESC, "offset" DESC'
+SITUATION_REPORT_SQL = _ARRIVED_CTE + f"""
+, latest AS (
+  SELECT * FROM dated WHERE statisticsData IS NOT NULL AND day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY locationId, day {_LAST}) = 1
+), days AS (SELECT DISTINCT day FROM latest), known AS (
+  SELECT days.day, latest.* EXCLUDE (day) FROM days JOIN latest ON latest.day <= days.day
+  QUALIFY row_number() OVER (PARTITION BY days.day, locationId ORDER BY latest.day DESC) = 1
+), totals AS (SELECT day, count(*) AS provinces, {_SUMS} FROM known GROUP BY day)
+SELECT *, confirmedCount - lag(confirmedCount) OVER (ORDER BY day) AS confirmedChange FROM totals
+"""
+EPIDEMIC_CURVE_SQL = _ARRIVED_CTE + f"""
+, entry_days AS (
+  SELECT h.parentId AS locationId, h.confirmedIncr, h.pos, ts, "partition", "offset",
+         CASE WHEN regexp_full_match(dateId, '[0-9]{{8}}')
+              THEN TRY_CAST(dateId[1:4] || '-' || dateId[5:6] || '-' || dateId[7:8] AS DATE) END AS day
+  FROM history h JOIN times USING ("partition", "offset")
+), latest AS (
+  SELECT locationId, day, confirmedIncr FROM entry_days WHERE day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY locationId, day {_LAST}, pos DESC) = 1
+), sums AS (
+  SELECT a.locationId, a.day, any_value(a.confirmedIncr) AS confirmedIncr,
+         avg(b.confirmedIncr) FILTER (b.day > a.day - 7) AS average7,
+         sum(b.confirmedIncr) FILTER (b.day > a.day - 7) AS week,
+         sum(b.confirmedIncr) FILTER (b.day <= a.day - 7) AS week_before
+  FROM latest a JOIN latest b ON a.locationId = b.locationId AND b.day BETWEEN a.day - 13 AND a.day
+  GROUP BY a.locationId, a.day
+)
+SELECT locationId, day, confirmedIncr, average7, CASE WHEN week_before > 0 THEN week / week_before END AS growth FROM sums
+"""
+CITY_CASE_MAP_SQL = _ARRIVED_CTE + f"""
+SELECT datetime, pid, locationId, cityName, provinceShortName, confirmedCount FROM arrived
+WHERE statisticsData IS NULL AND datetime IS NOT NULL AND cityName IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY datetime, pid, locationId, cityName {_LAST}) = 1
+"""
+CITY_TOTAL_CHECK_SQL = _ARRIVED_CTE + f"""
+, of_province AS (
+  SELECT datetime, locationId AS province_id, confirmedCount FROM arrived
+  WHERE statisticsData IS NOT NULL AND datetime IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY datetime, locationId {_LAST}) = 1
+), of_city AS (
+  SELECT datetime, pid AS province_id, confirmedCount FROM arrived
+  WHERE statisticsData IS NULL AND datetime IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY datetime, pid, locationId, cityName {_LAST}) = 1
+), of_cities AS (
+  SELECT datetime, province_id, count(*) AS cities, CAST(sum(confirmedCount) AS BIGINT) AS city_confirmed
+  FROM of_city GROUP BY datetime, province_id
+)
+SELECT datetime, province_id, confirmedCount AS province_confirmed, coalesce(cities, 0) AS cities, city_confirmed,
+       confirmedCount - city_confirmed AS gap
+FROM of_province FULL JOIN of_cities USING (datetime, province_id)
+"""
+
+_STORED_FLOWS = " + ".join(f"CAST(s.{col} AS BIGINT)" for _, col, _ in KIND_COLUMNS)
+STOCK_AUDIT_SQL = SUPPLY_MOVEMENTS_CTE + f"""
+SELECT coalesce(s.name, t.name) AS name, s.name IS NOT NULL AS stored, t.name IS NOT NULL AS replayed,
+       {", ".join(f"coalesce(t.{c}, 0) - CASE WHEN s.name IS NULL THEN 0 ELSE s.{c} END AS {c}_gap" for c in ["cg", "xb", "jz", "xh", "xq", "kc"])},
+       s.kc = {_STORED_FLOWS} AS balanced
+FROM (SELECT * FROM stock_board WHERE name IS NOT NULL) s
+FULL JOIN (SELECT * FROM totals WHERE name IS NOT NULL) t ON s.name = t.name
+"""
+STOCK_SHORTAGES_SQL = SUPPLY_MOVEMENTS_CTE + """
+, moved AS (
+  SELECT name, CAST(f."timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, kc
+  FROM routed_kc JOIN supply_feed f USING ("partition", "offset") WHERE name IS NOT NULL
+), items AS (SELECT name, min(day) AS first_day FROM moved GROUP BY name),
+calendar AS (
+  SELECT name, CAST(unnest(generate_series(first_day, (SELECT max(day) FROM moved), INTERVAL 1 DAY)) AS DATE) AS day FROM items
+), changes AS (SELECT name, day, sum(kc) AS change FROM moved GROUP BY name, day), closing AS (
+  SELECT name, day, sum(coalesce(change, 0)) OVER (PARTITION BY name ORDER BY day) AS closing
+  FROM calendar LEFT JOIN changes USING (name, day)
+), short AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY name ORDER BY day) AS INTEGER) AS run FROM closing WHERE closing < 0
+), runs AS (
+  SELECT name, min(day) AS start_day, max(day) AS end_day, CAST(min(closing) AS BIGINT) AS lowest FROM short GROUP BY name, run
+)
+SELECT name, start_day, CASE WHEN end_day < (SELECT max(day) FROM moved) THEN end_day + 1 END AS recovery_day, lowest FROM runs
+"""
+SUPPLY_SUBSCRIPTION_START_SQL = f"""
+SELECT e."partition", CASE WHEN l.topic IS NULL THEN e.until_offset ELSE coalesce(l."offset", 0) END AS start_offset
+FROM ({OFFSET_RANGES_SQL}) e LEFT JOIN offset_ledger l
+  ON l."partition" = e."partition" AND l.topic = e.topic AND l.groupid = {_GROUP}
+WHERE e.topic = {_TOPIC}
+"""

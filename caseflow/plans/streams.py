@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from caseflow import paths
 from caseflow.functions import parsing
-from caseflow.plans.batch import SUPPLY_GROUP, region_feed, supply_feed, table_path
+from caseflow.operators import offsets
+from caseflow.plans.batch import SUPPLY_GROUP, SUPPLY_TOPIC, region_feed, supply_feed, table_path
 from caseflow.schemas import NATIONAL_TREND_DDL
 from caseflow.sinks.append_table import BatchAppendTable
-from caseflow.sources.feeds import stream_feed
+from caseflow.sources.feeds import read_feed, read_ledger, stream_feed
 from caseflow.streaming import pipeline, region_job, supply_job
 from caseflow.streaming.runner import AVAILABLE_NOW, await_all, drain_and_stop, with_trigger
 
@@ -136,6 +137,11 @@ def sink_imported_ranking_plan(spark: SparkSession, folder: str) -> DataFrame:
     return _run_region(spark, folder, "imported_totals", ("imported_totals",)).imported_totals.read(spark)
 
 
+def city_case_map_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed cases per date and city, kept by a stream as a table for a map."""
+    return _run_region(spark, folder, "city_cases", ("city_cases",)).city_cases.read(spark)
+
+
 def region_job_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole region job; report the rows of each table it keeps."""
     tables = _run_region(spark, folder, "region_job", region_job.RESULTS)
@@ -180,6 +186,28 @@ def supply_job_plan(spark: SparkSession, folder: str) -> DataFrame:
     return _run_supply(spark, folder, "supply_job").balances.read(spark)
 
 
+def supply_subscription_start_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the supply group's subscription starts on every partition of its topic.
+
+    The positions are stored first, then the stream starts from them and runs to the end of
+    the feed, so what it reads and what is returned cannot differ.
+    """
+    run = paths.new_run_dir(spark, "subscription")
+    feed = read_feed(spark, table_path(folder, "supply_feed"))
+    ledger = read_ledger(spark, table_path(folder, "offset_ledger"))
+    offsets.subscription_starts(feed, ledger, SUPPLY_GROUP, SUPPLY_TOPIC).write.parquet(f"{run}/starts")
+    starts = spark.read.schema("partition int, start_offset bigint").parquet(f"{run}/starts")
+    topic = _supply_stream(spark, folder).where(F.col("topic") == F.lit(SUPPLY_TOPIC))
+    writer = (
+        offsets.records_from(topic, starts)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{run}/checkpoint")
+        .option("path", f"{run}/records")
+    )
+    await_all([with_trigger(writer, AVAILABLE_NOW).start()])
+    return starts
+
+
 # ---- both feeds -----------------------------------------------------------------------
 
 

@@ -127,6 +127,9 @@ PROVINCE_SNAPSHOT_DDL = "datetime string, locationId int, provinceShortName stri
 )
 NATIONAL_TREND_DDL = "dateId string, " + ", ".join(f"{m} bigint" for m in TREND_MEASURES)
 IMPORTED_TOTALS_DDL = "datetime string, provinceShortName string, pid int, confirmedCount bigint"
+CITY_CASES_DDL = (
+    "datetime string, pid int, locationId int, cityName string, provinceShortName string, confirmedCount int"
+)
 LEDGER_DDL = "topic string, partition int, groupid string, offset bigint"
 REJECT_DDL = "topic string, partition int, offset bigint, value binary, reason string"
 HISTORY_REJECT_DDL = "partition int, offset bigint, statisticsData string, reason string"
@@ -135,5 +138,6 @@ NATIONAL_SUMMARY_KEYS = ["datetime"]
 PROVINCE_SNAPSHOT_KEYS = ["datetime", "locationId"]
 NATIONAL_TREND_KEYS = ["dateId"]
 IMPORTED_TOTALS_KEYS = ["datetime", "provinceShortName", "pid"]
+CITY_CASES_KEYS = ["datetime", "pid", "locationId", "cityName"]
 BALANCE_KEYS = ["name"]
 LEDGER_KEYS = ["topic", "partition", "groupid"]

@@ -11,7 +11,6 @@ import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caseflow import paths
 from caseflow.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, LEDGER_DDL
@@ -88,15 +87,10 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_DDL).parquet(path)
 
 
-def starting_offsets_json(lookup: DataFrame, topic: str, partitions: int) -> str:
-    """Kafka ``startingOffsets`` for a topic from a ledger lookup (partition, offset).
+def starting_offsets_json(starts: DataFrame, topic: str) -> str:
+    """Kafka's ``startingOffsets`` for ``starts`` (``partition``, ``start_offset``).
 
-    Kafka needs every partition named, so partitions without a stored row start at the
-    latest offset (-1). The lookup holds at most one row per partition of one topic.
+    There is one row per partition of the topic, as ``operators.offsets.subscription_starts``
+    returns them. Kafka needs every partition named.
     """
-    stored = {
-        row["partition"]: row["offset"]
-        for row in lookup.where(F.col("partition").between(0, partitions - 1)).collect()
-        if row["offset"] is not None
-    }
-    return json.dumps({topic: {str(p): int(stored.get(p, -1)) for p in range(partitions)}})
+    return json.dumps({topic: {str(row["partition"]): row["start_offset"] for row in starts.collect()}})

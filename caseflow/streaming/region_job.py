@@ -15,6 +15,7 @@ Two stages, each a set of streaming queries with their own checkpoints:
    * ``national_trend``: the stored histories summed per dateId.
    * ``imported_totals``: imported-case totals per (datetime, provinceShortName, pid); the
      ranking is the table read back in order.
+   * ``city_cases``, on request: confirmed cases per date and city, the last report winning.
 
 Aggregations run in update mode: a micro-batch emits only the keys it changed, with their
 all-time totals, and the keyed sink replaces those rows. No watermark is used, so a late
@@ -38,6 +39,8 @@ from caseflow.sinks.keyed_table import KeyedTable
 from caseflow.streaming.runner import AVAILABLE_NOW, await_all, query_id, start_query, with_trigger
 
 RESULTS = ("national_summary", "province_snapshot", "national_trend", "imported_totals")
+# Results that use the histories nested in province reports.
+HISTORY_RESULTS = {"national_trend"}
 
 
 @dataclass
@@ -77,6 +80,11 @@ class RegionTables:
         return KeyedTable(f"{self.root}/imported_totals", schemas.IMPORTED_TOTALS_KEYS,
                           schemas.IMPORTED_TOTALS_DDL, self.buckets, bucket_keys=["datetime"])
 
+    @property
+    def city_cases(self) -> KeyedTable:
+        return KeyedTable(f"{self.root}/city_cases", schemas.CITY_CASES_KEYS, schemas.CITY_CASES_DDL,
+                          self.buckets, bucket_keys=["datetime"])
+
     def shown(self, result: str) -> BatchAppendTable:
         """Rows of ``result`` echoed to the console, one table per result."""
         return BatchAppendTable(f"{self.root}/console/{result}", SHOWN_DDL)
@@ -122,6 +130,8 @@ def result_stream(intake: DataFrame, result: str) -> DataFrame:
     if result == "imported_totals":
         cities = intake_ops.intake_cities(intake)
         return regions.imported_totals(cities.where(F.col("cityName") == F.lit(schemas.IMPORTED_LABEL)))
+    if result == "city_cases":
+        return regions.latest_city_cases(intake_ops.intake_cities(intake))
     raise ValueError(f"unknown region result {result!r}")
 
 
@@ -137,14 +147,16 @@ def _keyed_writer(table: KeyedTable, result: str, checkpoint: str, shown: BatchA
 
 
 def start_region_intake(
-    source: DataFrame, tables: RegionTables, checkpoints: str, trigger: str = AVAILABLE_NOW, strict: bool = False
+    source: DataFrame, tables: RegionTables, checkpoints: str, trigger: str = AVAILABLE_NOW, strict: bool = False,
+    histories: bool = True,
 ) -> StreamingQuery:
     """Parse the envelope stream ``source`` once into the intake table.
 
     With ``strict`` the query fails at the first invalid record instead of quarantining it.
+    Without ``histories`` the nested histories are skipped.
     """
     writer = (
-        intake_ops.region_intake(source, strict=strict)
+        intake_ops.region_intake(source, strict, histories)
         .writeStream.format("parquet")
         .partitionBy(intake_ops.STATUS)
         .option("checkpointLocation", f"{checkpoints}/intake")
@@ -199,7 +211,8 @@ def start_region_job(
     The default trigger runs batches back to back. Use :func:`run_region_job` to process the
     available input to the end and stop.
     """
-    queries = {"intake": start_region_intake(source, tables, checkpoints, trigger, strict)}
+    histories = not HISTORY_RESULTS.isdisjoint(results)
+    queries = {"intake": start_region_intake(source, tables, checkpoints, trigger, strict, histories)}
     queries.update(start_region_results(source.sparkSession, tables, checkpoints, trigger, results, console_rows,
                                         state_partitions))
     return queries
@@ -215,7 +228,8 @@ def run_region_job(
     state_partitions: int | None = None,
 ) -> None:
     """Process everything available now: the intake first, then the results, then stop."""
-    await_all([start_region_intake(source, tables, checkpoints, AVAILABLE_NOW, strict)])
+    histories = not HISTORY_RESULTS.isdisjoint(results)
+    await_all([start_region_intake(source, tables, checkpoints, AVAILABLE_NOW, strict, histories)])
     if not paths.exists(source.sparkSession, tables.intake):
         return
     await_all(start_region_results(source.sparkSession, tables, checkpoints, AVAILABLE_NOW, results,
@@ -228,7 +242,7 @@ def start_snapshot_log(source: DataFrame, path: str, checkpoint: str, trigger: s
     The file sink records every committed batch in its metadata log, so a restarted stream
     never emits a row twice and readers see only committed files.
     """
-    provinces = intake_ops.intake_provinces(intake_ops.region_intake(source))
+    provinces = intake_ops.intake_provinces(intake_ops.region_intake(source, histories=False))
     writer = (
         regions.province_snapshot(provinces)
         .writeStream.format("parquet")

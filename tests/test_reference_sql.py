@@ -5,7 +5,7 @@ import collections
 import duckdb
 import pytest
 
-from caseflow.plans import batch, reference_sql as sql
+from caseflow.plans import batch, reference_sql as sql, streams
 
 TABLES = ["region_feed", "supply_feed", "offset_ledger", "stock_board"]
 
@@ -32,6 +32,11 @@ PAIRS = {
     "resumed_supply_balance": sql.RESUMED_SUPPLY_BALANCE_SQL,
     "nonempty_batch_guard": sql.NONEMPTY_BATCH_GUARD_SQL,
     "ledger_lag": sql.LEDGER_LAG_SQL,
+    "situation_report": sql.SITUATION_REPORT_SQL,
+    "city_total_check": sql.CITY_TOTAL_CHECK_SQL,
+    "epidemic_curve": sql.EPIDEMIC_CURVE_SQL,
+    "stock_audit": sql.STOCK_AUDIT_SQL,
+    "stock_shortages": sql.STOCK_SHORTAGES_SQL,
     "province_history_latest": sql.PROVINCE_HISTORY_LATEST_SQL,
     "province_daily_increments": sql.PROVINCE_DAILY_INCREMENTS_SQL,
 }
@@ -53,6 +58,16 @@ def test_plan_matches_reference_sql(spark, data_dir, folder, name):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name, query", [
+    ("city_case_map", sql.CITY_CASE_MAP_SQL), ("supply_subscription_start", sql.SUPPLY_SUBSCRIPTION_START_SQL),
+])
+def test_stream_matches_reference_sql(spark, data_dir, folder, name, query):
+    path = f"{data_dir}/{folder}"
+    got = collections.Counter(tuple(r) for r in getattr(streams, f"{name}_plan")(spark, path).collect())
+    assert got == collections.Counter(_duck(path, query))
+
+
 def test_ranking_order_matches_reference_sql(spark, data_dir):
     path = f"{data_dir}/odd"
     got = [tuple(r) for r in batch.imported_ranking_plan(spark, path).collect()]
