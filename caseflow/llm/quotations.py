@@ -69,19 +69,19 @@ def conversation_roots(links: DataFrame) -> DataFrame:
     """``message``, its first ancestor ``root`` and its ``depth`` below it, for every reply.
 
     Each step doubles the distance that a link spans, so the number of steps grows with the
-    logarithm of the longest chain of replies.
+    logarithm of the longest chain of replies. Only links that may still go on are joined.
     """
-    spans = saved(links.select("message", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")), "replies")
-    while True:
-        onward = spans.select(F.col("message").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        longer = spans.join(onward, "root", "left").select(
+    spans = saved(links.select("message", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(True).alias("goes_on")), "replies")
+    while not spans.where("goes_on").isEmpty():
+        onward = spans.select(
+            F.col("message").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("goes_on").alias("next_goes_on")
+        )
+        longer = spans.where("goes_on").join(onward, "root", "left").select(
             "message", F.coalesce("next", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("next_goes_on", F.lit(False)).alias("goes_on"),
         )
-        spans = saved(longer, "replies")
-        if spans.where("moved").isEmpty():
-            return spans.drop("moved")
-        spans = spans.drop("moved")
+        spans = saved(spans.where("not goes_on").union(longer), "replies")
+    return spans.drop("goes_on")
 
 
 def linked_conversations(messages: DataFrame, key: str = "message_id", sent: str = "sent", text: str = "text") -> DataFrame:

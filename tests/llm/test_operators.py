@@ -147,6 +147,13 @@ def test_replies_are_linked_by_their_quotations(spark):
     ]
 
 
+def test_long_chains_of_replies_reach_their_first_message(spark):
+    links = [(i, i - 1) for i in range(1, 40)] + [(100, 0), (202, 201), (201, 200)]
+    found = quotations.conversation_roots(spark.createDataFrame(links, "message long, parent long")).collect()
+    want = {i: (0, i) for i in range(1, 40)} | {100: (0, 1), 201: (200, 1), 202: (200, 2)}
+    assert len(found) == len(want) and {r["message"]: (r["root"], r["depth"]) for r in found} == want
+
+
 def test_empty_tables_give_empty_results(docs, tokenizer):
     none, source = docs.where("false"), bpe.read_tokenizer(tokenizer)
     assert bpe.encode(none, source).count() == packing.pack_documents(none, source).count() == simhash.near_duplicates(none).count() == 0
