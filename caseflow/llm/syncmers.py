@@ -7,23 +7,31 @@ anchors, wherever the passage stands. Here ``s`` is 1 and ``k`` is 3: a run of t
 kept unless its middle word has the smallest hash. Two leading blanks let even the first word
 of a text begin a run.
 
-A fingerprint holds the smallest hashes of the anchors, ``SKETCH_SIZE`` at most, and the share
-of them that two texts have in common estimates the share of their common passages.
+A fingerprint holds every anchor with its place. Of two neighbouring runs at least one is kept,
+so each change of a word changes an anchor. Two fingerprints are compared by the share of their
+anchors that both have, and by position: which passages both texts hold, and where.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm.tables import read_table
 
-SKETCH_SIZE = 64
+RUN_WORDS = 3
 SPACE = r"\s+"
 
 
-def anchors(text: Column | str) -> Column:
-    """Every anchor of ``text`` in order: its place among the words and its hash.
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once instead of anew wherever it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def sketch(text: Column | str) -> Column:
+    """The fingerprint of ``text``: every anchor in order, as the place of its last word and its hash.
 
     A text without words has none; a null text gives null.
     """
@@ -39,28 +47,71 @@ def anchors(text: Column | str) -> Column:
 
         return F.filter(F.transform(hashes, anchor), lambda found: found.isNotNull())
 
-    # The outer step gives the hashes a name: written out inside, they would be made anew for every word.
-    return F.get(F.transform(F.array(padded), chosen), F.lit(0))
-
-
-def sketch(text: Column | str) -> Column:
-    """The fingerprint of ``text`` as a sorted array of different hashes."""
-    return F.slice(F.sort_array(F.array_distinct(anchors(text)["hash"])), 1, SKETCH_SIZE)
+    return _named(padded, chosen)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share, 0 to 1, of the smallest hashes of both fingerprints that are in both.
+    """The share, 0 to 1, of the different anchors of both fingerprints that are in both.
 
     Two empty fingerprints are alike (1); an empty and a filled one are not (0).
     """
-    smallest = F.slice(F.sort_array(F.array_union(one, other)), 1, SKETCH_SIZE)
-    shared = F.size(F.array_intersect(smallest, F.array_intersect(one, other)))
-    return F.when(F.size(smallest) == 0, 1.0).otherwise(shared / F.greatest(F.size(smallest), F.lit(1)))
+    either = F.size(F.array_union(one["hash"], other["hash"]))
+    shared = F.size(F.array_intersect(one["hash"], other["hash"]))
+    return F.when(either == 0, 1.0).otherwise(shared / F.greatest(either, F.lit(1)))
+
+
+def _starts(items: Column, goes_on: Callable[[Column, Column], Column]) -> Column:
+    """The indexes in ``items`` at which a group starts: where an item does not go on from the one before."""
+    first = F.transform(items, lambda item, at: F.when((at == 0) | ~goes_on(F.get(items, at - 1), item), at))
+    return F.filter(first, lambda at: at.isNotNull())
 
 
-def written(fingerprint: Column) -> Column:
-    """A fingerprint as text: 16 hex digits for each hash."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
+def _matches(one: Column, other: Column) -> Column:
+    """Indexes (``left``, ``right``) of the anchors that both fingerprints have, in the order of ``one``.
+
+    The first anchor of a hash in one is matched with its first in the other, the second with the
+    second and so on, so the work does not grow with the square of a repeated passage's count.
+    """
+
+    def of_side(prints: Column, side: int) -> Column:
+        return F.transform(prints["hash"], lambda value, at: F.struct(value.alias("hash"), F.lit(side).alias("side"), at.alias("at")))
+
+    def matched(sorted_: Column, starts: Column) -> Column:
+        def pairs(start: Column, group: Column) -> Column:
+            middle = F.get(starts, group + 1)
+            end = F.coalesce(F.get(starts, group + 2), F.size(sorted_))
+            both = (F.get(sorted_, start)["side"] == 0) & (F.get(sorted_, middle)["hash"] == F.get(sorted_, start)["hash"])
+            pair = lambda i: F.struct(F.get(sorted_, start + i)["at"].alias("left"), F.get(sorted_, middle + i)["at"].alias("right"))
+            return F.when(both, F.transform(F.sequence(F.lit(0), F.least(middle - start, end - middle) - 1), pair))
+
+        return F.sort_array(F.flatten(F.filter(F.transform(starts, pairs), lambda found: found.isNotNull())))
+
+    same = lambda before, item: (before["hash"] == item["hash"]) & (before["side"] == item["side"])
+    both_sides = F.sort_array(F.concat(of_side(one, 0), of_side(other, 1)))
+    return _named(both_sides, lambda sorted_: _named(_starts(sorted_, same), lambda starts: matched(sorted_, starts)))
+
+
+def shared_passages(one: Column, other: Column) -> Column:
+    """The passages that both texts hold, by their fingerprints, in the order of the first text.
+
+    A passage is a row of anchors that follow one another in both texts. It has the ``place`` of
+    its first word in the first text, its ``other_place`` in the other, and its number of ``words``.
+    """
+    follows = lambda before, pair: (pair["left"] == before["left"] + 1) & (pair["right"] == before["right"] + 1)
+    first_word = lambda prints, at: F.greatest(F.get(prints, at)["place"] - (RUN_WORDS - 1), F.lit(0))
+
+    def passages(pairs: Column, starts: Column) -> Column:
+        def passage(start: Column, number: Column) -> Column:
+            first, last = F.get(pairs, start), F.get(pairs, F.coalesce(F.get(starts, number + 1), F.size(pairs)) - 1)
+            place = first_word(one, first["left"])
+            return F.struct(
+                place.alias("place"), first_word(other, first["right"]).alias("other_place"),
+                (F.get(one, last["left"])["place"] - place + 1).alias("words"),
+            )
+
+        return F.transform(starts, passage)
+
+    return _named(_matches(one, other), lambda pairs: _named(_starts(pairs, follows), lambda starts: passages(pairs, starts)))
 
 
 def with_next(docs: DataFrame, key: str, columns: list[str], prefix: str = "next_") -> DataFrame:
@@ -87,21 +138,20 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document, and an edited text whose last third comes from the next one.
 
     ``near_edited`` and ``near_next`` are the likeness of a document's fingerprint to that of
-    its edited text and of the next document.
+    its edited text and of the next document; ``kept_edited`` and ``kept_next`` are the passages
+    that it shares with them.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    both = with_next(docs.withColumn("sketch", sketch("text")), "doc_id", ["text", "sketch"])
     size = F.char_length("text")
     third = F.floor(size / 3).cast("int")
     edited = F.concat(F.left("text", size - third), F.left("next_text", third))
-    edits = both.select("doc_id", size.cast("long").alias("n_chars"), "sketch", "next_sketch", edited.alias("edited"))
-    compared = edits.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "sketch", "next_sketch",
-        F.explode(F.array(sketch("edited"))).alias("edited_sketch"),
-    )
+    edits = with_next(docs, "doc_id", ["text"]).select("doc_id", size.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
+    prints = F.struct(sketch("text").alias("own"), sketch("edited").alias("edited"), sketch("next_text").alias("next"))
+    # Exploding an array of one keeps the fingerprints from being made anew for every comparison.
+    compared = edits.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.explode(F.array(prints)).alias("prints"))
+    own, edited_print, next_print = (F.col(f"prints.{name}") for name in ("own", "edited", "next"))
     return compared.select(
-        "doc_id", "n_chars", "edited_sha256",
-        written(F.col("sketch")).alias("fingerprint"), written(F.col("edited_sketch")).alias("edited_fingerprint"),
-        likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+        "doc_id", "n_chars", "edited_sha256", own.alias("fingerprint"), edited_print.alias("edited_fingerprint"),
+        likeness(own, edited_print).alias("near_edited"), likeness(own, next_print).alias("near_next"),
+        shared_passages(own, edited_print).alias("kept_edited"), shared_passages(own, next_print).alias("kept_next"),
     )

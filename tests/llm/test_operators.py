@@ -128,6 +128,24 @@ def test_fingerprints_of_next_and_edited_texts(docs):
     assert sketches[0] == sketches[1] == sketches[7] == [] and sketches[3] == sketches[4] and len(sketches[2]) == 1
 
 
+def test_fingerprints_show_small_edits_of_long_texts_and_where_passages_moved(spark):
+    words = [f"w{i}" for i in range(5000)]
+    edited = words[:2500] + ["new"] * 10 + words[2510:]
+    moved = ["start"] * 7 + words[4000:4200] + ["end"]
+    table = spark.createDataFrame([(" ".join(words), " ".join(edited), " ".join(moved), "again " * 3000)], "a string, b string, c string, d string")
+    prints = table.select(*[syncmers.sketch(c).alias(c) for c in "abcd"])
+    a, b, c, d = (F.col(name) for name in "abcd")
+    row = prints.select(
+        syncmers.likeness(a, b).alias("near"), syncmers.shared_passages(a, b).alias("kept"), syncmers.shared_passages(a, c).alias("moved"),
+        syncmers.shared_passages(d, d).alias("repeated"), syncmers.shared_passages(a, d).alias("none"),
+    ).first()
+    assert 0.99 < row["near"] < 1
+    assert [tuple(p) for p in row["kept"]][0][:2] == (0, 0) and len(row["kept"]) == 2 and 4980 <= sum(p["words"] for p in row["kept"]) <= 4990
+    (place, other_place, size), = row["moved"]
+    assert place - other_place == 4000 - 7 and 198 <= size <= 200
+    assert [tuple(p) for p in row["repeated"]] == [(0, 0, 3000)] and row["none"] == []
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
             ("a/x.py", "code"), ("a/b/c/y.py", None), ("a/b/own.py", "# Licensed under CC BY-NC 4.0.\ncode"), ("z.py", "a license to fish and to sail on the wide open sea"), (None, "")]
