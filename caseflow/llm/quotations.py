@@ -1,14 +1,15 @@
 """Conversations rebuilt from quotations: who answers whom, without the quoted text.
 
 Quoted lines start with ``>``, once for every level. The text of a level is cut into passages
-at empty lines, normalised and hashed. A quoted passage is joined to the earliest message that
-wrote it itself, and a message answers the author of its least deeply quoted passage. Following
-these links to their start groups the messages into conversations.
+at empty lines, normalised and hashed. A message answers an author of its least deeply quoted
+passages. If several earlier messages wrote them, the one counts that agrees with most of the
+quotation, with what it quotes itself included, and of equals the latest. Following these links
+to their start groups the messages into conversations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm.tables import saved
@@ -46,23 +47,57 @@ def unquoted(lines: Column) -> Column:
     return F.btrim(F.array_join(F.transform(own, lambda part: part["line"]), "\n"), F.lit(" \t\r\n"))
 
 
+def _said(parsed: DataFrame) -> DataFrame:
+    """A row for every ``place`` and ``level`` of its text, with what stands at this level and below.
+
+    ``features`` are the hashes of all these passages, each with its depth below the level.
+    ``keys`` are hashes of single passages and of passages together: neighbours, the whole level,
+    the level with one or more levels below it, and each with the whole of the other.
+    """
+    quoted = F.array_sort(F.array_distinct(F.transform(F.filter("lines", lambda part: part["level"] > 0), lambda part: part["level"])))
+    at_level = F.transform(quoted, lambda level: F.struct(level.alias("level"), passage_hashes(_at_level(F.col("lines"), level)).alias("passages")))
+    own = F.array(F.struct(F.lit(0).alias("level"), passage_hashes(F.col("own")).alias("passages")))
+    levels = parsed.select("place", F.explode(F.array(F.filter(F.concat(own, at_level), lambda part: F.size(part["passages"]) > 0))).alias("levels"))
+    each = levels.select("place", "levels", F.explode("levels").alias("top")).select("place", "top.level", F.col("top.passages").alias("here"), "levels")
+    from_here = F.transform(
+        F.filter("levels", lambda part: part["level"] >= F.col("level")),
+        lambda part: F.struct((part["level"] - F.col("level")).alias("depth"), F.array_sort(part["passages"]).alias("passages")),
+    )
+    each = each.select("place", "level", "here", F.explode(F.array(from_here)).alias("parts"))
+    features = F.flatten(F.transform("parts", lambda part: F.transform(part["passages"], lambda passage: F.xxhash64(part["depth"], passage))))
+    whole, below = F.get("parts", F.lit(0))["passages"], F.get("parts", F.lit(1))["passages"]
+    none = F.array().cast("array<long>")
+    keys = F.concat(
+        F.transform("here", lambda passage: F.xxhash64(F.lit("passage"), passage)),
+        F.transform("here", lambda passage, at: F.xxhash64(F.lit("neighbours"), passage, F.get("here", at + 1))),
+        F.transform("parts", lambda part, at: F.xxhash64(F.lit("levels"), F.slice("parts", F.lit(1), at + 1))),
+        F.when(below.isNull(), none).otherwise(F.transform("here", lambda passage: F.xxhash64(F.lit("passage over level"), passage, below))),
+        F.coalesce(F.transform(below, lambda passage: F.xxhash64(F.lit("level over passage"), whole, passage)), none),
+    )
+    return each.select("place", "level", features.alias("features"), keys.alias("keys"))
+
+
 def reply_links(parsed: DataFrame) -> DataFrame:
     """``message`` and the ``parent`` it answers, for ``parsed`` (``place``, ``lines``, ``own``).
 
     ``place`` is a struct that orders messages in time and tells them apart. Only earlier
-    messages can be answered. Among passages of one level, the latest author is the parent.
+    messages can be answered. Every key of a quotation brings the latest earlier message that has
+    the same key as a candidate, so a passage that many wrote and many quote makes one row for
+    each quotation, not for each pair.
     """
-    origins = (
-        parsed.select("place", F.explode(passage_hashes(F.col("own"))).alias("passage"))
-        .groupBy("passage").agg(F.min("place").alias("origin"))
-    )
-    levels = F.array_distinct(F.transform(F.filter("lines", lambda part: part["level"] > 0), lambda part: part["level"]))
-    quotes = (
-        parsed.select("place", "lines", F.explode(levels).alias("level"))
-        .select("place", "level", F.explode(passage_hashes(_at_level(F.col("lines"), F.col("level")))).alias("passage"))
+    said = saved(_said(parsed), "passages")
+    keys = said.select("place", "level", F.explode("keys").alias("key")).distinct()
+    # At the same place quotations come first, so that no message answers itself.
+    earlier = Window.partitionBy("key").orderBy("place", F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.last(F.when(F.col("level") == 0, F.col("place")), ignorenulls=True).over(earlier)
+    candidates = keys.withColumn("origin", latest).where("level > 0 and origin is not null").select("place", "level", "origin").distinct()
+    features = said.select("place", "level", F.explode("features").alias("feature")).groupBy("place", "level").agg(F.collect_set("feature").alias("features"))
+    authors = features.where("level = 0").select(F.col("place").alias("origin"), F.col("features").alias("written"))
+    agreement = F.size(F.array_intersect("features", "written"))
+    return (
+        candidates.join(features, ["place", "level"]).join(authors, "origin").groupBy(F.col("place").alias("message"))
+        .agg(F.max(F.struct(-F.col("level"), agreement, "origin"))["origin"].alias("parent"))
     )
-    found = quotes.join(origins, "passage").where("origin < place")
-    return found.groupBy(F.col("place").alias("message")).agg(F.max(F.struct(-F.col("level"), "origin"))["origin"].alias("parent"))
 
 
 def conversation_roots(links: DataFrame) -> DataFrame:

@@ -165,6 +165,17 @@ def test_replies_are_linked_by_their_quotations(spark):
     ]
 
 
+def test_replies_to_repeated_texts_stay_in_their_conversation(spark):
+    # Messages made up for the test.
+    rows = [(1, "Is the red boat sold?"), (2, "Where is the key?"), (3, "> Is the red boat sold?\nThanks"), (4, "> Where is the key?\nThanks"),
+            (5, "> Thanks\n>> Is the red boat sold?\nWelcome"), (6, "> Thanks\n>> Where is the key?\nWelcome"), (7, "> Thanks\nBye"),
+            (8, "Hello\n\nThanks"), (9, "Thanks"), (10, "> Hello\n>\n> Thanks\nSee you")]
+    found = quotations.linked_conversations(spark.createDataFrame([(i, i, text) for i, text in rows], "message_id long, sent long, text string"))
+    assert {r["message_id"]: (r["reply_to"], r["conversation"]) for r in found.collect()} == {
+        1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (2, 2), 5: (3, 1), 6: (4, 2), 7: (4, 2), 8: (None, 8), 9: (None, 9), 10: (8, 8),
+    }
+
+
 def test_long_chains_of_replies_reach_their_first_message(spark):
     links = [(i, i - 1) for i in range(1, 40)] + [(100, 0), (202, 201), (201, 200)]
     found = quotations.conversation_roots(spark.createDataFrame(links, "message long, parent long")).collect()
