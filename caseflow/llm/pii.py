@@ -1,7 +1,8 @@
 """Surrogates for personal data: consistent stand-ins of the same kind and form.
 
 One pattern finds entities in the whole text: e-mail and IP addresses, phone, card and identity
-numbers, secret tokens, and names that follow a title. A secret key determines each entity's
+numbers and secret tokens. Names are found where they follow a title, and then replaced wherever
+they stand in the same text, with or without the title. A secret key determines each entity's
 surrogate, so the same entity gets the same one wherever it stands, in the format in which it
 was written there. Given names keep the gender that the title tells; names keep their script.
 Different entities never share a surrogate, and none equals an entity of the corpus: clashing
@@ -10,16 +11,24 @@ ones are drawn again until no clash is left.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm.tables import read_table, saved
 
 KEY = "change this key for every release"
 
-MALE_TITLES = "Mr|Herrn?|Monsieur|Señor|Sr|господин"
-FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
-TITLES = f"{MALE_TITLES}|{FEMALE_TITLES}"
+MALE_TITLES = "Mr|Mister|Sir|Herrn?|Monsieur|Señor|Sr|[Гг]осподин|г-н"
+FEMALE_TITLES = "Mrs|Ms|Miss|Madam|Frau|Fräulein|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|[Гг]оспожа|г-жа"
+OTHER_TITLES = "Dr|Dra|Doctora?|Doktor|Docteur|Prof|Professor|Professeur|Profesora?|Rev|Reverend|Capt|Captain|[Дд]октор|[Пп]рофессор"
+TITLES = f"{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES}"
+AFTER_TITLE = r"(?:\.\s{0,2}|\s{1,2})"
+PARTICLES = r"(?:(?:von|van|vom|zu|der|den|de|del|della|di|da|du|la|le|el|y)\s)*"
+# Words that start the next sentence after an initial, as in "Mr. B. He left."
+NO_NAMES = "He|She|It|They|We|You|The|This|But|And|In|On|At|Er|Sie|Es|Der|Die|Das|Il|Elle|Le|La|El|Ella|Он|Она"
+NAME_PART = rf"(?!(?:{NO_NAMES}|{TITLES})(?!\p{{L}}))\p{{Lu}}(?:\.|[\p{{L}}'’-]+)"
+# A title, or several, and in group 1 the whole name after it.
+TITLED = rf"(?<!\p{{L}})(?=[MSHFDPRCГгДдПп])(?:(?:{TITLES}){AFTER_TITLE})+({PARTICLES}{NAME_PART}(?:\s?{PARTICLES}{NAME_PART}){{0,5}})"
 BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 # Kind and pattern of each entity, the most specific first.
@@ -31,11 +40,10 @@ KINDS = {
     "card": r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)",
     "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?!\w)",
     "secret": r"(?<!\w)(?:(?=[a-f]*\d)[0-9a-f]{32,128}|(?=[A-F]*\d)[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|(?:gh[pousr]_|sk-|xox[bap]-)[\w-]{16,})(?!\w)",
-    "name": rf"\p{{Lu}}(?<=(?<!\p{{L}})(?:{TITLES})\.? (?:\p{{Lu}}\p{{L}}{{1,15}} )?.)\p{{L}}+",
 }
 ENTITY = "|".join(KINDS.values())
 # Every entity holds one of these; most texts hold none, and need no closer look.
-HINT = rf"[@\d]|AKIA|gh[pousr]_|sk-|xox|(?:{TITLES})[. ]"
+HINT = rf"[@\d]|AKIA|gh[pousr]_|sk-|xox|(?:{TITLES})[.\s]"
 
 HEX = "0123456789abcdef"
 GIVEN = {
@@ -53,9 +61,11 @@ SYLLABLES = {
 def _kind(match: Column, before: Column, after: Column) -> Column:
     """The kind of a match, given the ends of the text on both of its sides."""
     script = F.when(match.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(before.rlike(rf"(?:{FEMALE_TITLES})\.? $"), "female").when(before.rlike(rf"(?:{MALE_TITLES})\.? $"), "male")
+    others = rf"{AFTER_TITLE}(?:(?:{OTHER_TITLES}){AFTER_TITLE})*$"
+    gender = F.when(before.rlike(rf"(?<!\p{{L}})(?:{FEMALE_TITLES}){others}"), "female").when(before.rlike(rf"(?<!\p{{L}})(?:{MALE_TITLES}){others}"), "male")
     kind = F.when(gender.isNotNull() & (after == " "), F.concat_ws(" ", gender, script)).otherwise(script)
-    for name, pattern in reversed([item for item in KINDS.items() if item[0] != "name"]):
+    kind = F.when(F.length(match) == 1, "initial").otherwise(kind)
+    for name, pattern in reversed(KINDS.items()):
         kind = F.when(match.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     return kind
 
@@ -103,6 +113,14 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     return F.when(kind == "ip", F.concat_ws(".", *[byte(i) for i in range(4)])).otherwise(drawn)
 
 
+def _initial(value: Column, key: str) -> Column:
+    """Another letter for an initial; there are too few letters to give each its own."""
+    drawn = F.conv(F.left(F.sha2(F.concat_ws("|", F.lit(key), F.lit("initial"), value), 256), F.lit(7)), 16, 10).cast("int")
+    letters = F.when(value.rlike(r"\p{IsCyrillic}"), "абвгдеклмнопрст").otherwise("abcdefghklmnoprst")
+    others = F.regexp_replace(letters, value, F.lit(""))
+    return F.substr(others, F.pmod(drawn, F.length(others)) + 1, F.lit(1))
+
+
 def surrogates(entities: DataFrame, key: str = KEY) -> DataFrame:
     """One different ``surrogate`` for each row (``kind``, ``value``) of ``entities``.
 
@@ -139,25 +157,41 @@ def _written(match: Column, kind: Column, surrogate: Column) -> Column:
     whole = F.when(F.upper(match) == match, F.upper(surrogate)).otherwise(F.initcap(surrogate))
     hyphenated = F.array_join(F.transform(F.split(whole, "-"), lambda part: F.when(F.upper(match) == match, part).otherwise(F.initcap(part))), "-")
     lined_up = F.array_join(F.transform(F.split(match, ""), at), "")
-    return F.when(kind == "ip", surrogate).when(kind.isin(*GIVEN, *SYLLABLES), hyphenated).otherwise(lined_up)
+    return F.when(kind == "ip", surrogate).when(kind == "initial", F.upper(surrogate)).when(kind.isin(*GIVEN, *SYLLABLES), hyphenated).otherwise(lined_up)
 
 
 def has_entity(text: Column | str) -> Column:
     """Whether ``text`` holds an entity; false for null."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(text.rlike(HINT) & text.rlike(ENTITY), F.lit(False))
+    return F.coalesce(text.rlike(HINT) & (text.rlike(ENTITY) | text.rlike(TITLED)), F.lit(False))
+
+
+def entity_pattern(text: Column | str) -> Column:
+    """The pattern of all entities in ``text``: the fixed kinds, and every mention of its titled names.
+
+    Names are mentioned as they were written or in capitals; initials before them belong to them.
+    """
+    titled = F.array_join(F.regexp_extract_all(text, F.lit(TITLED), F.lit(1)), " ")
+    words = F.array_distinct(F.regexp_extract_all(titled, F.lit(r"\p{Lu}\p{L}+"), F.lit(0)))
+    names = F.array_join(F.array_distinct(F.concat(words, F.transform(words, F.upper))), "|")
+    mention = F.concat(F.lit(r"|(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L})|(?<!\p{L})\p{Lu}(?=\.\s?(?:\p{Lu}\.\s?){0,3}(?:"), names, F.lit(r")(?!\p{L}))"))
+    return F.concat(F.lit(ENTITY), F.when(names != "", mention).otherwise(""))
 
 
 def found_entities(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every entity of each different text: ``text_key``, ``place``, ``kind``, ``value``, ``match``."""
-    hits = docs.where(has_entity(text)).select(
-        F.sha2(text, 256).alias("text_key"),
-        F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("match"),
-        F.transform(F.split(text, ENTITY, -1), lambda part: F.when(F.length(part) < 2, part).otherwise(F.right(part, F.lit(14)))).alias("between"),
+    hits = docs.where(has_entity(text)).select(F.col(text).alias("text"), entity_pattern(text).alias("pattern")).select(
+        F.sha2("text", 256).alias("text_key"),
+        F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("match"),
+        F.transform(F.split("text", F.col("pattern"), -1), lambda part: F.when(F.length(part) < 2, part).otherwise(F.right(part, F.lit(40)))).alias("between"),
     ).dropDuplicates(["text_key"])
     each = hits.select("text_key", "between", F.posexplode("match").alias("place", "match"))
     kind = _kind(F.col("match"), F.get("between", F.col("place")), F.get("between", F.col("place") + 1))
-    return each.select("text_key", "place", "match", kind.alias("kind")).withColumn("value", _value(F.col("kind"), F.col("match")))
+    found = each.select("text_key", "place", "match", kind.alias("kind")).withColumn("value", _value(F.col("kind"), F.col("match")))
+    # A given name keeps its kind where it stands without the title.
+    given = F.min_by(F.when(F.col("kind").isin(*GIVEN), F.col("kind")), F.when(F.col("kind").isin(*GIVEN), F.col("place")))
+    known = given.over(Window.partitionBy("text_key", "value"))
+    return found.withColumn("kind", F.when(F.col("kind").isin(*SYLLABLES), F.coalesce(known, "kind")).otherwise(F.col("kind")))
 
 
 def replace_entities(docs: DataFrame, text: str = "text", count: str = "entities", key: str = KEY) -> DataFrame:
@@ -168,18 +202,22 @@ def replace_entities(docs: DataFrame, text: str = "text", count: str = "entities
     """
     docs = docs.drop(count)
     entries = saved(found_entities(docs, text), "entities")
-    drawn = surrogates(entries.select("kind", "value").distinct(), key)
+    different = entries.select("kind", "value").distinct()
+    initials = different.where("kind = 'initial'").withColumn("surrogate", _initial(F.col("value"), key))
+    drawn = surrogates(different.where("kind <> 'initial'"), key).unionByName(initials)
     written = (
         entries.join(drawn, ["kind", "value"])
         .select("text_key", F.struct("place", _written(F.col("match"), F.col("kind"), F.col("surrogate")).alias("new")).alias("entry"))
         .groupBy("text_key").agg(F.array_sort(F.collect_list("entry")).alias("entries"))
     )
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    hit = docs.where(has_entity(text)).select(F.struct(*docs.columns).alias("row"), F.sha2(text, 256).alias("text_key")).join(written, "text_key")
-    between = F.split(F.col("row").getField(text), ENTITY, -1)
-    rebuilt = F.array_join(F.zip_with(between, F.col("entries.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    hit = docs.where(has_entity(text)).select(F.struct(*docs.columns).alias("row"), F.sha2(text, 256).alias("text_key"), entity_pattern(text).alias("pattern"))
+    # A title before a lone initial leaves nothing to replace.
+    hit = hit.join(written, "text_key", "left").withColumn("new", F.coalesce("entries.new", F.array().cast("array<string>")))
+    between = F.split(F.col("row").getField(text), F.col("pattern"), -1)
+    rebuilt = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = hit.select(
-        *[(rebuilt if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns], F.size("entries").alias(count)
+        *[(rebuilt if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns], F.size("new").alias(count)
     )
     return docs.where(~has_entity(text)).withColumn(count, F.lit(0)).unionByName(changed)
 

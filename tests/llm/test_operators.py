@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 import zlib
 
 import numpy as np
@@ -95,6 +96,18 @@ def test_surrogates_are_consistent_and_different(spark):
     assert rows[0]["text"].split()[2] == "Mrs." and [rows[i]["entities"] for i in range(4)] == [3, 2, 1, 1]
 
 
+def test_names_are_replaced_at_every_mention(spark):
+    # All names here are made up for the test.
+    texts = ["Mrs. Ann Lee came late. Lee said that Ann was ill. LEE left.", "Mr. J. Smith met Dr. Jane Smith. J. Smith left.", "Frau Anna Maria Schmidt und Herr Prof. Dr. von Berg",
+             "Mr. B. He left.", "Lee and Ann have no title here"]
+    rows = {r["doc_id"]: r for r in pii.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    first, second, third = (re.findall(r"[\w-]+", rows[i]["text"]) for i in range(3))
+    assert first[1] == first[8] != "Ann" and first[2] == first[5] == first[11].capitalize() != "Lee" and first[11].isupper()
+    assert second[1] == second[7] != "J" and second[2] == second[6] == second[8] != "Smith" and second[5] != "Jane"
+    assert not {"Anna", "Maria", "Schmidt", "Berg"} & set(third) and third[4:9] == ["und", "Herr", "Prof", "Dr", "von"]
+    assert [rows[i]["text"] for i in (3, 4)] == texts[3:] and [rows[i]["entities"] for i in range(5)] == [5, 6, 4, 0, 0]
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     matrix = rng.integers(-5, 6, (300, 6))
