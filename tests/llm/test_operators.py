@@ -168,6 +168,15 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     }
 
 
+def test_whole_licence_texts_and_headings_are_recognised(spark):
+    owner = "Copyright (c) 2020 Some Owner\n\n"
+    texts = {name: (licenses.TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause", "BSD-2-Clause", "ISC")}
+    rows = [(f"{name}/LICENSE", owner + text) for name, text in texts.items()] + [(f"{name}/a.py", "code") for name in texts]
+    rows += [("h/LICENSE", "MIT License"), ("c.c", "/* " + owner + texts["BSD-3-Clause"] + "*/\nint x;"), ("p.py", "# " + texts["MIT"].replace("\n", "\n# ") + "\nx = 1")]
+    found = {r["path"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {f"{n}/{f}": n for n in texts for f in ("LICENSE", "a.py")} | {"h/LICENSE": "MIT", "c.c": "BSD-3-Clause", "p.py": "MIT"}
+
+
 def test_replies_are_linked_by_their_quotations(spark):
     # Messages made up for the test.
     rows = [(1, 1, "Shall we meet?"), (2, 2, "On Monday they wrote:\n> Shall  we\n> meet?\n\nYes, at noon."),
