@@ -81,6 +81,16 @@ class FollowTheLeader:
         self.n[at] = squares
 
 
+def sample(rows: DataFrame, text: str, sample_rows: int) -> DataFrame:
+    """The ``sample_rows`` first of ``rows`` by ``order`` and a hash of ``text``, and exact copies of the last.
+
+    The bound is found from the hashes alone, so texts outside the sample are not moved.
+    """
+    place = F.struct("order", F.xxhash64(text).alias("digest"))
+    last = rows.select(place.alias("place")).orderBy("place").limit(sample_rows).agg(F.max("place").alias("last")).first()["last"]
+    return rows.where(place <= F.struct(F.lit(last["order"]), F.lit(last["digest"]))) if last else rows.where("false")
+
+
 def fit(labelled: DataFrame, key: str, text: str, label: str, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Weights learned from at most ``sample_rows`` rows of ``labelled``, in one task.
 
@@ -102,7 +112,7 @@ def fit(labelled: DataFrame, key: str, text: str, label: str, sample_rows: int =
                 model.update(features, value)
         yield pa.RecordBatch.from_arrays([pa.array([model.weights(slice(None)).astype("<f4").tobytes()])], names=["weights"])
 
-    ordered = rows.repartition(1).sortWithinPartitions("order", text).limit(sample_rows)
+    ordered = sample(rows, text, sample_rows).repartition(1).sortWithinPartitions("order", text).limit(sample_rows)
     found = ordered.mapInArrow(run, "weights binary").first()
     return np.frombuffer(found["weights"], "<f4") if found else np.zeros(1 << WEIGHT_BITS, "<f4")
 

@@ -79,6 +79,13 @@ def test_quality_separates_held_out_texts(spark):
     assert all((r["score"] > 0.5) == (r["label"] == 1) for r in scores)
 
 
+def test_only_the_sample_is_moved_for_training(spark):
+    rows = spark.range(1000).select(F.xxhash64("id").alias("order"), F.col("id").cast("string").alias("text"))
+    want = sorted(r["order"] for r in rows.collect())[:50]
+    assert sorted(r["order"] for r in quality.sample(rows, "text", 50).collect()) == want
+    assert quality.sample(rows.where("false"), "text", 50).count() == 0
+
+
 def test_quality_of_odd_texts(docs):
     rows = quality.score(docs, np.zeros(1 << quality.WEIGHT_BITS, "<f4"), name="quality").collect()
     assert len(rows) == len(TEXTS) + 1 and {r["quality"] for r in rows} == {0.5}
