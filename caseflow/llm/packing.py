@@ -3,7 +3,8 @@
 Sum-of-squares packing keeps, for every residual gap, the number of open bins that have it,
 and puts the next piece where the sum of the squares of these numbers becomes smallest: into
 an open bin or a new one. Pieces go in from the longest to the shortest, so the short ones
-close the last gaps. Large inputs are dealt into shards of bounded size that are packed side
+close the last gaps. Where a new bin would win by the least possible difference, the open bin is taken
+all the same, which saves a sequence. Large inputs are dealt into shards of bounded size that are packed side
 by side; a shard leaves a bin or two partly empty, which is under 0.1 % of its bins.
 """
 

@@ -2,16 +2,20 @@
 
 One pattern finds entities in the whole text: e-mail and IP addresses, phone, card and identity
 numbers and secret tokens. Names are found where they follow a title, and then replaced wherever
-they stand in the same text, with or without the title. A secret key determines each entity's
-surrogate, so the same entity gets the same one wherever it stands, in the format in which it
-was written there. Given names keep the gender that the title tells; names keep their script.
-Different entities never share a surrogate, and none equals an entity of the corpus: clashing
-ones are drawn again until no clash is left.
+they stand in the same text, with or without the title; a text that gives a name no title anywhere
+keeps it. A secret key determines each entity's surrogate, so the same entity gets the same one
+wherever it stands and whatever its title, in the format in which it was written there. Given names
+keep the gender that most of their titles tell; names keep their script. Different entities never
+share a surrogate, and none equals an entity of the corpus: clashing ones are drawn again, and a
+form too short to give all of its entities another one grows by a character each time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import zlib
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm.tables import read_table, saved
@@ -23,17 +27,21 @@ FEMALE_TITLES = "Mrs|Ms|Miss|Madam|Frau|Fräulein|Madame|Mme|Mademoiselle|Mlle|S
 OTHER_TITLES = "Dr|Dra|Doctora?|Doktor|Docteur|Prof|Professor|Professeur|Profesora?|Rev|Reverend|Capt|Captain|[Дд]октор|[Пп]рофессор"
 TITLES = f"{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES}"
 AFTER_TITLE = r"(?:\.\s{0,2}|\s{1,2})"
-PARTICLES = r"(?:(?:von|van|vom|zu|der|den|de|del|della|di|da|du|la|le|el|y)\s)*"
+# Repeated groups are possessive: Java follows them in a loop, however long the text, not by recursion.
+PARTICLES = r"(?:(?:von|van|vom|zu|der|den|de|del|della|di|da|du|la|le|el|y)\s)*+"
 # Words that start the next sentence after an initial, as in "Mr. B. He left."
 NO_NAMES = "He|She|It|They|We|You|The|This|But|And|In|On|At|Er|Sie|Es|Der|Die|Das|Il|Elle|Le|La|El|Ella|Он|Она"
 NAME_PART = rf"(?!(?:{NO_NAMES}|{TITLES})(?!\p{{L}}))\p{{Lu}}(?:\.|[\p{{L}}'’-]+)"
 # A title, or several, and in group 1 the whole name after it.
-TITLED = rf"(?<!\p{{L}})(?=[MSHFDPRCГгДдПп])(?:(?:{TITLES}){AFTER_TITLE})+({PARTICLES}{NAME_PART}(?:\s?{PARTICLES}{NAME_PART}){{0,5}})"
+TITLED = (
+    rf"(?<!\p{{L}})(?=[MSHFDPRCГгДдПп])(?=(?:{TITLES})[.\s])(?<!(?:{TITLES}){AFTER_TITLE})"
+    rf"(?:(?:{TITLES}){AFTER_TITLE})++({PARTICLES}{NAME_PART}(?:\s?{PARTICLES}{NAME_PART})*+)"
+)
 BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 # Kind and pattern of each entity, the most specific first.
 KINDS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}.-]*[\p{L}\p{N}-]\.\p{L}{2,}",
     "ip": rf"(?<![\d.]){BYTE}(?:\.{BYTE}){{3}}(?!\.?\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\d.-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\d-])",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -46,6 +54,8 @@ ENTITY = "|".join(KINDS.values())
 HINT = rf"[@\d]|AKIA|gh[pousr]_|sk-|xox|(?:{TITLES})[.\s]"
 
 HEX = "0123456789abcdef"
+# An initial becomes another letter of its alphabet.
+ALPHABETS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ", "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜŚŠŽŻ"]
 GIVEN = {
     "male latin": "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Leo Martin Oscar Paul Simon Victor",
     "female latin": "Ada Berta Clara Diana Emma Flora Greta Helena Irene Julia Laura Maria Nora Olga Paula Sofia",
@@ -58,18 +68,24 @@ SYLLABLES = {
 }
 
 
-def _kind(match: Column, before: Column, after: Column) -> Column:
-    """The kind of a match, given the ends of the text on both of its sides."""
-    script = F.when(match.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    others = rf"{AFTER_TITLE}(?:(?:{OTHER_TITLES}){AFTER_TITLE})*$"
-    gender = F.when(before.rlike(rf"(?<!\p{{L}})(?:{FEMALE_TITLES}){others}"), "female").when(before.rlike(rf"(?<!\p{{L}})(?:{MALE_TITLES}){others}"), "male")
-    kind = F.when(gender.isNotNull() & (after == " "), F.concat_ws(" ", gender, script)).otherwise(script)
-    kind = F.when(F.length(match) == 1, "initial").otherwise(kind)
+def _kind(match: Column) -> Column:
+    """The kind of an entity; names are told apart by their script alone."""
+    kind = F.when(F.length(match) == 1, "initial").when(match.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     for name, pattern in reversed(KINDS.items()):
         kind = F.when(match.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     return kind
 
 
+def _gender(before: Column, after: Column) -> Column:
+    """What the title before a given name tells, from the text on both sides of it.
+
+    A name is a given name if another one follows after a space.
+    """
+    others = rf"{AFTER_TITLE}(?:(?:{OTHER_TITLES}){AFTER_TITLE})*+$"
+    told = F.when(before.rlike(rf"(?<!\p{{L}})(?:{FEMALE_TITLES}){others}"), "female").when(before.rlike(rf"(?<!\p{{L}})(?:{MALE_TITLES}){others}"), "male")
+    return F.when(after == " ", told)
+
+
 def _value(kind: Column, match: Column) -> Column:
     """What identifies an entity, however it is written."""
     bare = F.regexp_replace(F.lower(match), r"[^\p{L}\p{N}]", "")
@@ -83,20 +99,30 @@ def _chosen(words: str, stream: Column, last: Column, separator: str) -> Column:
     return F.array_join(chosen, separator)
 
 
-def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once instead of anew for every character."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _surrogate(kind: Column, value: Column, gender: Column, attempt: Column, key: str) -> Column:
     """A surrogate for ``value`` in lower case; every attempt gives another."""
     seed = F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string"))
     stream = F.concat(*[F.sha2(F.concat(F.lit(str(i)), seed), 256) for i in range(2)])
-    digit = lambda i: F.substring(stream, i + 1, 1)
+    is_hexadecimal = (kind == "secret") & value.rlike("^[0-9a-f]+$")
+    facts = F.struct(stream.alias("stream"), is_hexadecimal.alias("hexadecimal"))
+    return _once(facts, lambda known: _drawn(kind, value, gender, attempt, known["stream"], known["hexadecimal"]))
+
+
+def _drawn(kind: Column, value: Column, gender: Column, attempt: Column, stream: Column, hexadecimal: Column) -> Column:
     byte = lambda i: (F.conv(F.substring(stream, 2 * i + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string")
+    digits, letters = "0123456789012345", "abcdefghiklmnopr"
 
     def like(char: Column, place: Column) -> Column:
         drawn = F.substr(stream, place % 128 + 1, F.lit(1))
-        hexadecimal = (kind == "secret") & value.rlike("^[0-9a-f]+$")
         return (
             F.when(hexadecimal, drawn)
-            .when(char.rlike(r"\p{N}"), F.translate(drawn, HEX, "0123456789012345"))
-            .when(char.rlike(r"\p{L}"), F.translate(drawn, HEX, "abcdefghiklmnopr"))
+            .when(char.rlike(r"\p{N}"), F.translate(drawn, HEX, digits))
+            .when(char.rlike(r"\p{L}"), F.translate(drawn, HEX, letters))
             .otherwise(char)
         )
 
@@ -104,66 +130,75 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     kept_end = F.when(kind == "email", F.regexp_extract(value, r"\.\p{L}+$", 0)).otherwise("")
     kept_start = F.when(kind == "account", F.left(value, F.lit(2))).otherwise("")
     inner = F.substr(value, F.length(kept_start) + 1, F.length(value) - F.length(kept_start) - F.length(kept_end))
-    drawn = F.concat(kept_start, F.array_join(F.transform(F.split(inner, ""), like), ""), kept_end)
-    for name, names in GIVEN.items():
-        # More names are joined to the first one when it is taken.
-        drawn = F.when(kind == name, _chosen(names, stream, attempt, "-")).otherwise(drawn)
+    # A short form has few surrogates, and all may be taken: it grows after a few attempts.
+    more = F.left(F.reverse(stream), F.greatest(attempt - F.floor(F.length(inner) / 3), F.lit(0)).cast("int"))
+    grown = F.when(hexadecimal, more).when(inner.rlike(r"\p{L}"), F.translate(more, HEX, letters)).otherwise(F.translate(more, HEX, digits))
+    drawn = F.concat(kept_start, grown, F.array_join(F.transform(F.split(inner, ""), like), ""), kept_end)
     for script, syllables in SYLLABLES.items():
         drawn = F.when(kind == script, _chosen(syllables, stream, attempt + 2, "")).otherwise(drawn)
+        for told in ("male", "female"):
+            # More names are joined to the first one when it is taken.
+            drawn = F.when((kind == script) & (gender == told), _chosen(GIVEN[f"{told} {script}"], stream, attempt, "-")).otherwise(drawn)
     return F.when(kind == "ip", F.concat_ws(".", *[byte(i) for i in range(4)])).otherwise(drawn)
 
 
-def _initial(value: Column, key: str) -> Column:
-    """Another letter for an initial; there are too few letters to give each its own."""
-    drawn = F.conv(F.left(F.sha2(F.concat_ws("|", F.lit(key), F.lit("initial"), value), 256), F.lit(7)), 16, 10).cast("int")
-    letters = F.when(value.rlike(r"\p{IsCyrillic}"), "абвгдеклмнопрст").otherwise("abcdefghklmnoprst")
-    others = F.regexp_replace(letters, value, F.lit(""))
-    return F.substr(others, F.pmod(drawn, F.length(others)) + 1, F.lit(1))
+def _initial(letter: Column, key: str) -> Column:
+    """Another letter for a capital, by moving its alphabet on, so different initials stay different.
+
+    Letters of other alphabets stay.
+    """
+    for number, alphabet in enumerate(ALPHABETS):
+        step = 1 + zlib.crc32(f"{number}|{key}".encode()) % (len(alphabet) - 1)
+        letter = F.translate(letter, alphabet, alphabet[step:] + alphabet[:step])
+    return letter
 
 
 def surrogates(entities: DataFrame, key: str = KEY) -> DataFrame:
-    """One different ``surrogate`` for each row (``kind``, ``value``) of ``entities``.
+    """One different ``surrogate`` for each row (``kind``, ``value``, ``gender``) of ``entities``.
 
-    Where surrogates clash with each other or with an entity, the first entity by value keeps
-    its own, unless it is the name of another entity, and the rest are drawn again.
+    Where surrogates clash with each other or with an entity of any kind, the first entity by value
+    keeps its own, unless it is another entity, and the rest are drawn again.
     """
-    names = entities.select("kind", F.col("value").alias("surrogate"))
-    drawn = entities.withColumn("attempt", F.lit(0))
+    taken = entities.select(F.col("value").alias("surrogate")).distinct()
+    drawn = entities.select("kind", "value", "gender", F.lit(0).alias("attempt"))
     while True:
-        drawn = saved(
-            drawn.select("kind", "value", "attempt", _surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key).alias("surrogate")),
-            "surrogates",
-        )
-        keepers = drawn.join(names, ["kind", "surrogate"], "left_anti").groupBy("kind", "surrogate").agg(F.min("value").alias("keeper"))
-        judged = drawn.join(keepers, ["kind", "surrogate"], "left").withColumn("clash", ~F.col("value").eqNullSafe(F.col("keeper")))
+        new = _surrogate(F.col("kind"), F.col("value"), F.col("gender"), F.col("attempt"), key)
+        drawn = saved(drawn.withColumn("surrogate", new), "surrogates")
+        entity = F.struct("value", "kind")
+        keepers = drawn.join(taken, "surrogate", "left_anti").groupBy("surrogate").agg(F.min(entity).alias("keeper"))
+        judged = drawn.join(keepers, "surrogate", "left").withColumn("clash", ~entity.eqNullSafe(F.col("keeper")))
         if judged.where("clash").isEmpty():
             return drawn.select("kind", "value", "surrogate")
-        drawn = judged.withColumn("attempt", F.col("attempt") + F.col("clash").cast("int")).select("kind", "value", "attempt")
+        drawn = judged.select("kind", "value", "gender", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
 
 
 def _written(match: Column, kind: Column, surrogate: Column) -> Column:
     """``surrogate`` with the separators and capitals of ``match``.
 
-    Letters and digits are lined up from the right, so a country code stays.
+    Letters and digits are lined up from the right, so a country code stays; a surrogate that has
+    more of them than ``match`` begins with the others.
     """
-    symbols = F.regexp_replace(surrogate, r"[^\p{L}\p{N}]", "")
+    shouted = F.upper(match) == match
+    bare = lambda text: F.split(F.regexp_replace(text, r"[^\p{L}\p{N}]", ""), "")
+    separators = F.split(match, r"[\p{L}\p{N}]")
 
-    def at(char: Column, place: Column) -> Column:
-        left = F.length(F.regexp_replace(F.substr(match, place + 1), r"[^\p{L}\p{N}]", ""))
-        new = F.substr(symbols, F.length(symbols) - left + 1, F.lit(1))
-        cased = F.when(char.rlike(r"\p{Lu}") | (F.upper(match) == match), F.upper(new)).otherwise(new)
-        return F.when(char.rlike(r"[\p{L}\p{N}]") & (left <= F.length(symbols)), cased).otherwise(char)
+    def lined_up(own: Column, new: Column, shouted: Column) -> Column:
+        more = F.size(new) - F.size(own)
 
-    whole = F.when(F.upper(match) == match, F.upper(surrogate)).otherwise(F.initcap(surrogate))
-    hyphenated = F.array_join(F.transform(F.split(whole, "-"), lambda part: F.when(F.upper(match) == match, part).otherwise(F.initcap(part))), "-")
-    lined_up = F.array_join(F.transform(F.split(match, ""), at), "")
-    return F.when(kind == "ip", surrogate).when(kind == "initial", F.upper(surrogate)).when(kind.isin(*GIVEN, *SYLLABLES), hyphenated).otherwise(lined_up)
+        def symbol(char: Column, place: Column) -> Column:
+            drawn = F.get(new, place + more)
+            return F.coalesce(F.when(char.rlike(r"\p{Lu}") | shouted, F.upper(drawn)).otherwise(drawn), char)
 
+        others = F.array_join(F.slice(new, F.lit(1), F.greatest(more, F.lit(0))), "")
+        symbols = F.transform(own, symbol)
+        written = F.array_join(F.zip_with(separators, symbols, lambda before, char: F.concat(before, F.coalesce(char, F.lit("")))), "")
+        return F.concat(F.when(shouted, F.upper(others)).otherwise(others), written)
 
-def has_entity(text: Column | str) -> Column:
-    """Whether ``text`` holds an entity; false for null."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(text.rlike(HINT) & (text.rlike(ENTITY) | text.rlike(TITLED)), F.lit(False))
+    symbols = F.struct(bare(match).alias("own"), bare(surrogate).alias("new"), shouted.alias("shouted"))
+    aligned = _once(symbols, lambda known: lined_up(known["own"], known["new"], known["shouted"]))
+    whole = F.when(shouted, F.upper(surrogate)).otherwise(F.initcap(surrogate))
+    hyphenated = F.array_join(F.transform(F.split(whole, "-"), lambda part: F.when(shouted, part).otherwise(F.initcap(part))), "-")
+    return F.when(kind == "ip", surrogate).when(kind.isin(*SYLLABLES), hyphenated).otherwise(aligned)
 
 
 def entity_pattern(text: Column | str) -> Column:
@@ -178,20 +213,28 @@ def entity_pattern(text: Column | str) -> Column:
     return F.concat(F.lit(ENTITY), F.when(names != "", mention).otherwise(""))
 
 
-def found_entities(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Every entity of each different text: ``text_key``, ``place``, ``kind``, ``value``, ``match``."""
-    hits = docs.where(has_entity(text)).select(F.col(text).alias("text"), entity_pattern(text).alias("pattern")).select(
-        F.sha2("text", 256).alias("text_key"),
-        F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("match"),
-        F.transform(F.split("text", F.col("pattern"), -1), lambda part: F.when(F.length(part) < 2, part).otherwise(F.right(part, F.lit(40)))).alias("between"),
-    ).dropDuplicates(["text_key"])
-    each = hits.select("text_key", "between", F.posexplode("match").alias("place", "match"))
-    kind = _kind(F.col("match"), F.get("between", F.col("place")), F.get("between", F.col("place") + 1))
-    found = each.select("text_key", "place", "match", kind.alias("kind")).withColumn("value", _value(F.col("kind"), F.col("match")))
-    # A given name keeps its kind where it stands without the title.
-    given = F.min_by(F.when(F.col("kind").isin(*GIVEN), F.col("kind")), F.when(F.col("kind").isin(*GIVEN), F.col("place")))
-    known = given.over(Window.partitionBy("text_key", "value"))
-    return found.withColumn("kind", F.when(F.col("kind").isin(*SYLLABLES), F.coalesce(known, "kind")).otherwise(F.col("kind")))
+def cut_at_entities(text: Column | str) -> Column:
+    """``text`` in parts: clear text and entities in turn, clear text first and last.
+
+    Every entity is put between two marks in one search. A mark holds a checksum of the text, which the
+    text itself cannot foresee.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    mark = F.concat(F.lit("\x01"), F.xxhash64(text).cast("string"), F.lit("\x01"))
+    found = F.regexp_replace(text, entity_pattern(text), F.concat(mark, F.lit("$0"), mark))
+    return F.when(text.rlike(HINT), F.split(found, mark)).otherwise(F.array(text))
+
+
+def found_entities(cut: DataFrame) -> DataFrame:
+    """Every entity of the ``parts`` of each ``row``: ``place``, ``match``, ``kind``, ``value`` and ``gender``."""
+    parts = F.col("parts")
+    entity = lambda at: F.struct(at.alias("place"), F.get(parts, at).alias("match"), F.get(parts, at - 1).alias("before"), F.get(parts, at + 1).alias("after"))
+    places = F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2))
+    each = cut.where(F.size(parts) > 1).select("row", F.inline(F.transform(places, entity)))
+    kind = F.explode(F.array(_kind(F.col("match")))).alias("kind")
+    named = each.select("row", "place", "match", "before", "after", kind)
+    gender = F.when(F.col("kind").isin(*SYLLABLES), _gender(F.col("before"), F.col("after")))
+    return named.select("row", "place", "match", "kind", _value(F.col("kind"), F.col("match")).alias("value"), gender.alias("gender"))
 
 
 def replace_entities(docs: DataFrame, text: str = "text", count: str = "entities", key: str = KEY) -> DataFrame:
@@ -201,25 +244,26 @@ def replace_entities(docs: DataFrame, text: str = "text", count: str = "entities
     Equal texts get equal results. A column that is already called ``count`` is replaced.
     """
     docs = docs.drop(count)
-    entries = saved(found_entities(docs, text), "entities")
-    different = entries.select("kind", "value").distinct()
-    initials = different.where("kind = 'initial'").withColumn("surrogate", _initial(F.col("value"), key))
-    drawn = surrogates(different.where("kind <> 'initial'"), key).unionByName(initials)
+    others = [c for c in docs.columns if c != text]
+    rest = F.struct(F.lit(0), *[F.col(f"`{c}`") for c in others]).alias("rest")
+    cut = saved(docs.select(F.monotonically_increasing_id().alias("row"), rest, cut_at_entities(text).alias("parts")), "parts")
+    entries = saved(found_entities(cut), "entities")
+    told = lambda gender: F.count_if(F.col("gender") == gender)
+    different = entries.where("kind <> 'initial'").groupBy("kind", "value").agg(
+        F.when(told("female") > told("male"), "female").when(told("male") > 0, "male").alias("gender")
+    )
+    new = F.when(F.col("kind") == "initial", _initial(F.col("match"), key)).otherwise(_written(F.col("match"), F.col("kind"), F.col("surrogate")))
     written = (
-        entries.join(drawn, ["kind", "value"])
-        .select("text_key", F.struct("place", _written(F.col("match"), F.col("kind"), F.col("surrogate")).alias("new")).alias("entry"))
-        .groupBy("text_key").agg(F.array_sort(F.collect_list("entry")).alias("entries"))
+        entries.join(surrogates(different, key), ["kind", "value"], "left")
+        .select("row", F.struct("place", new.alias("new")).alias("entry")).groupBy("row").agg(F.array_sort(F.collect_list("entry")).alias("entries"))
     )
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    hit = docs.where(has_entity(text)).select(F.struct(*docs.columns).alias("row"), F.sha2(text, 256).alias("text_key"), entity_pattern(text).alias("pattern"))
-    # A title before a lone initial leaves nothing to replace.
-    hit = hit.join(written, "text_key", "left").withColumn("new", F.coalesce("entries.new", F.array().cast("array<string>")))
-    between = F.split(F.col("row").getField(text), F.col("pattern"), -1)
-    rebuilt = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = hit.select(
-        *[(rebuilt if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns], F.size("new").alias(count)
+    whole = cut.where(F.size("parts") == 1).select("rest", F.get("parts", F.lit(0)).alias("text"), F.lit(0).alias("found"))
+    part = lambda part, at: F.when(at % 2 == 0, part).otherwise(F.get("entries", ((at - 1) / 2).cast("int"))["new"])
+    changed = cut.where(F.size("parts") > 1).join(written, "row").select(
+        "rest", F.array_join(F.transform("parts", part), "").alias("text"), F.size("entries").alias("found")
     )
-    return docs.where(~has_entity(text)).withColumn(count, F.lit(0)).unionByName(changed)
+    columns = [F.col("text").alias(text) if c == text else F.col("rest").getField(c).alias(c) for c in docs.columns]
+    return whole.unionByName(changed).select(*columns, F.col("found").alias(count))
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:

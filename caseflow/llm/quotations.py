@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.tables import saved
 
-QUOTE_MARKS = r"^\s{0,3}(?:>\s?)+"
+QUOTE_MARKS = r"^\s{0,3}>[>\s]*"
 # The line that mail programs put before a quotation, in the languages of the corpus.
-ATTRIBUTION = r"^\s*(?:On|Am|Le|El)\s.{1,200}(?:wrote|schrieb\b.{0,80}|a écrit|escribió)\s?:\s*$"
+ATTRIBUTION = r"^\s*(?:On|Am|Le|El)\s.+(?:wrote|schrieb\b.{0,80}|a écrit|escribió)\s?:\s*$"
 
 
 def quoted_lines(text: Column | str) -> Column:

@@ -9,7 +9,8 @@ of a text begin a run.
 
 A fingerprint holds every anchor with its place. Of two neighbouring runs at least one is kept,
 so each change of a word changes an anchor. Two fingerprints are compared by the share of their
-anchors that both have, and by position: which passages both texts hold, and where.
+anchors that both have, repeated ones counted each time, and by position: which passages both texts
+hold, and where.
 """
 
 from __future__ import annotations
@@ -50,13 +51,25 @@ def sketch(text: Column | str) -> Column:
     return _named(padded, chosen)
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """The share, 0 to 1, of the different anchors of both fingerprints that are in both.
+def as_text(prints: Column) -> Column:
+    """A fingerprint as text: eight hex digits for each anchor, and a dot for each place without one."""
 
-    Two empty fingerprints are alike (1); an empty and a filled one are not (0).
+    def written(anchor: Column, at: Column) -> Column:
+        gap = anchor["place"] - F.coalesce(F.get(prints, at - 1)["place"], F.lit(-1)) - 1
+        return F.concat(F.repeat(F.lit("."), gap), F.right(F.hex(anchor["hash"]), F.lit(8)))
+
+    return F.array_join(F.transform(prints, written), "")
+
+
+def likeness(one: Column, other: Column, matches: Column | None = None) -> Column:
+    """The share, 0 to 1, of the anchors of both fingerprints that are in both.
+
+    An anchor that stands several times in both counts as often as in the text that has it less
+    often. Two empty fingerprints are alike (1); an empty and a filled one are not (0). ``matches``
+    saves finding the common anchors again (see ``matching_anchors``).
     """
-    either = F.size(F.array_union(one["hash"], other["hash"]))
-    shared = F.size(F.array_intersect(one["hash"], other["hash"]))
+    shared = F.size(matching_anchors(one, other) if matches is None else matches)
+    either = F.size(one) + F.size(other) - shared
     return F.when(either == 0, 1.0).otherwise(shared / F.greatest(either, F.lit(1)))
 
 
@@ -66,7 +79,7 @@ def _starts(items: Column, goes_on: Callable[[Column, Column], Column]) -> Colum
     return F.filter(first, lambda at: at.isNotNull())
 
 
-def _matches(one: Column, other: Column) -> Column:
+def matching_anchors(one: Column, other: Column) -> Column:
     """Indexes (``left``, ``right``) of the anchors that both fingerprints have, in the order of ``one``.
 
     The first anchor of a hash in one is matched with its first in the other, the second with the
@@ -91,7 +104,7 @@ def _matches(one: Column, other: Column) -> Column:
     return _named(both_sides, lambda sorted_: _named(_starts(sorted_, same), lambda starts: matched(sorted_, starts)))
 
 
-def shared_passages(one: Column, other: Column) -> Column:
+def shared_passages(one: Column, other: Column, matches: Column | None = None) -> Column:
     """The passages that both texts hold, by their fingerprints, in the order of the first text.
 
     A passage is a row of anchors that follow one another in both texts. It has the ``place`` of
@@ -111,7 +124,8 @@ def shared_passages(one: Column, other: Column) -> Column:
 
         return F.transform(starts, passage)
 
-    return _named(_matches(one, other), lambda pairs: _named(_starts(pairs, follows), lambda starts: passages(pairs, starts)))
+    matches = matching_anchors(one, other) if matches is None else matches
+    return _named(matches, lambda pairs: _named(_starts(pairs, follows), lambda starts: passages(pairs, starts)))
 
 
 def with_next(docs: DataFrame, key: str, columns: list[str], prefix: str = "next_") -> DataFrame:
@@ -119,7 +133,9 @@ def with_next(docs: DataFrame, key: str, columns: list[str], prefix: str = "next
 
     The keys are cut into ranges at some of their own values, a few for every shuffle
     partition, and each range is sorted by itself. The row at the top of a range is copied to
-    the end of the range above it, where it is the next row. Keys should be unique and not null.
+    the end of the range above it, where it is the next row. Rows with a null key form the last range
+    but are next to no other; which of the rows that repeat a key comes first is not fixed. Columns
+    named ``_range`` or ``_copy`` are replaced.
     """
     ranges = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges + 1)])
@@ -147,11 +163,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     edited = F.concat(F.left("text", size - third), F.left("next_text", third))
     edits = with_next(docs, "doc_id", ["text"]).select("doc_id", size.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
     prints = F.struct(sketch("text").alias("own"), sketch("edited").alias("edited"), sketch("next_text").alias("next"))
-    # Exploding an array of one keeps the fingerprints from being made anew for every comparison.
+    # Exploding an array of one keeps the fingerprints, and then their matches, from being made anew for every use.
     compared = edits.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.explode(F.array(prints)).alias("prints"))
     own, edited_print, next_print = (F.col(f"prints.{name}") for name in ("own", "edited", "next"))
-    return compared.select(
-        "doc_id", "n_chars", "edited_sha256", own.alias("fingerprint"), edited_print.alias("edited_fingerprint"),
-        likeness(own, edited_print).alias("near_edited"), likeness(own, next_print).alias("near_next"),
-        shared_passages(own, edited_print).alias("kept_edited"), shared_passages(own, next_print).alias("kept_next"),
+    matches = F.struct(matching_anchors(own, edited_print).alias("edited"), matching_anchors(own, next_print).alias("next"))
+    matched = compared.select("*", F.explode(F.array(matches)).alias("matches"))
+    with_edited, with_next_one = F.col("matches.edited"), F.col("matches.next")
+    return matched.select(
+        "doc_id", "n_chars", "edited_sha256", as_text(own).alias("fingerprint"), as_text(edited_print).alias("edited_fingerprint"),
+        likeness(own, edited_print, with_edited).alias("near_edited"), likeness(own, next_print, with_next_one).alias("near_next"),
+        shared_passages(own, edited_print, with_edited).alias("kept_edited"), shared_passages(own, next_print, with_next_one).alias("kept_next"),
     )
