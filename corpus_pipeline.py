@@ -26,7 +26,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put surrogates in the place of personal data in the texts."""
-    replaced = pii.replace_entities(docs)
+    replaced = pii.replace_entities(docs, count="_entities")
     return replaced.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
