@@ -48,14 +48,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of ``column`` among the ``column=value`` folders directly under ``path``."""
+def names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly under ``path``; none if it does not exist."""
     fs, p = _jvm_path(spark, path)
-    if not fs.exists(p):
-        return []
-    prefix = f"{column}="
-    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
-    return [name[len(prefix):] for name in names if name.startswith(prefix)]
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
 
 
 def delete_tree(spark: SparkSession, path: str) -> None:

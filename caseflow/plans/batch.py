@@ -187,7 +187,7 @@ def keyed_upsert_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The stored balance table after merging fresh all-time totals into it by name."""
     stored = _stored_balances(spark, folder)
     table = KeyedTable(paths.new_run_dir(spark, "balances"), ["name"], BALANCE_DDL)
-    table.write_all(stored)
+    table.upsert(stored)
     table.upsert(supplies.supply_balance(_routed(spark, folder)))
     return table.read(spark)
 
@@ -219,8 +219,8 @@ def offset_ranges_plan(spark: SparkSession, folder: str) -> DataFrame:
 def offset_commit_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The position ledger after storing the next offset of every consumed partition."""
     ranges = offsets.offset_ranges(supply_feed(spark, folder).select("topic", "partition", "offset"))
-    table = KeyedTable(paths.new_run_dir(spark, "ledger"), ["topic", "partition", "groupid"], LEDGER_DDL, buckets=1)
-    table.write_all(_ledger(spark, folder))
+    table = KeyedTable(paths.new_run_dir(spark, "ledger"), ["topic", "partition", "groupid"], LEDGER_DDL, files=1)
+    table.upsert(_ledger(spark, folder))
     table.upsert(offsets.next_positions(ranges, SUPPLY_GROUP))
     return table.read(spark)
 

@@ -1,6 +1,28 @@
-"""Result sinks: keyed upsert tables, append-only batch tables, JDBC merge and console echo."""
+"""Result sinks: keyed tables, append-only batch tables, JDBC merge and console echo."""
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from caseflow.sinks import jdbc, keyed_table
 from caseflow.sinks.append_table import BatchAppendTable
+from caseflow.sinks.jdbc import JdbcKeyedTable
 from caseflow.sinks.keyed_table import KeyedTable
 
-__all__ = ["BatchAppendTable", "KeyedTable"]
+__all__ = ["BatchAppendTable", "JdbcKeyedTable", "KeyedTable", "publish_together"]
+
+
+def publish_together(batches: list[tuple], batch_id: int | None, stream_tag: str) -> None:
+    """Write the rows of one batch to all their tables, as one where the tables allow it.
+
+    ``batches`` are pairs of a table and its rows. Keyed Parquet tables with one log, and tables of one
+    database, change together or not at all. Other sinks are written one after the other.
+    """
+    tables = [table for table, _ in batches]
+    if all(isinstance(table, KeyedTable) for table in tables) and len({table.log_folder for table in tables}) == 1:
+        keyed_table.publish(batches, batch_id, stream_tag)
+    elif all(isinstance(table, JdbcKeyedTable) for table in tables) and len({table.url for table in tables}) == 1:
+        jdbc.merge_together(batches, batch_id, stream_tag)
+    else:
+        for table, rows in batches:
+            table.upsert(rows, batch_id, stream_tag=stream_tag)

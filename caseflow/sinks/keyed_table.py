@@ -1,27 +1,20 @@
-"""A keyed Parquet result table with replace-by-key upserts from micro-batches.
-
-Layout: rows are spread over ``buckets`` folders by a hash of the key, or of a leading
-part of it (``bucket_keys``), in ``key_bucket=<n>`` folders. The first write records the
-number of buckets with the table, and later writers keep to it. An upsert rewrites only the
-buckets its rows touch, so tables keyed by date bucket on the date: reports arrive mostly
-for recent dates, and a micro-batch then rewrites only those dates' rows.
-
-1. Stage the new rows once, bucketed, under ``_staging/<stream>-<batch>/fresh``; the staged
-   bucket folders tell which buckets the batch touches.
-2. Merge: the touched buckets' stored rows minus the keys being written, plus the new rows,
-   written to ``.../merged`` (skipped on a table's first write, when there is nothing to
-   merge with). A ``_PUBLISH`` marker then names the staged copy to publish, and a retried
-   batch republishes it instead of re-merging a half-published table.
-3. Publish: dynamic partition overwrite of the touched buckets from the staged copy.
-
-A replayed batch therefore leaves the table as one clean run would, and writing the same
-absolute rows twice changes nothing. Rows with a null key are refused. Readers see the
-table through :meth:`KeyedTable.read`, which drops the bucket column.
+"""Keyed Parquet tables that take in only changed rows and show the newest row of every key.
+
+A batch appends its rows to one or several tables, each in a new folder, and is then shown in all of
+them at once: by one empty file in their common log that names the batch and its folders. Until then
+readers see none of it, so a failure between two tables leaves neither changed. A batch that is
+already in the log is not written again.
+
+Reading takes the newest row per key. After every sixteenth batch, the last sixteen are merged into one
+folder, after every 256th the last 256, and so on. A row is thus rewritten a few times in all, and a
+reader meets few folders however long a stream has run.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,19 +22,43 @@ from pyspark.sql import types as T
 
 from caseflow import paths
 
-BUCKET_COLUMN = "key_bucket"
+VERSION = "_version"
+MERGED_TOGETHER = 16
+
+
+class Part(NamedTuple):
+    """The rows of the batches ``first`` to ``last``, in the folders called ``rows-<token>``."""
+
+    first: int
+    last: int
+    token: str
+    batch: str = ""
+    stream: str = ""
+
+    @property
+    def file_name(self) -> str:
+        return "_".join(map(str, self))
+
+
+def _listed(spark: SparkSession, folder: str) -> list[Part]:
+    names = [name.split("_", 4) for name in paths.names(spark, folder)]
+    return [Part(int(first), int(last), *rest) for first, last, *rest in names]
 
 
 @dataclass
 class KeyedTable:
-    """A Parquet table at ``path`` keyed on ``keys`` with the columns of ``schema`` (DDL)."""
+    """A table at ``path`` keyed on ``keys`` with the columns of ``schema`` (DDL).
+
+    Tables published together have the same ``log``. Each batch is written as ``files`` files.
+    """
 
     path: str
     keys: list[str]
     schema: str
-    buckets: int = 16
-    bucket_keys: list[str] | None = None
-    _staged_here: list[str] = field(default_factory=list, repr=False)
+    files: int = 4
+    log: str | None = None
+    _made_here: set[str] = field(default_factory=set, repr=False)
+    _replaced: list[str] = field(default_factory=list, repr=False)
 
     @property
     def struct(self) -> T.StructType:
@@ -51,109 +68,89 @@ class KeyedTable:
     def columns(self) -> list[str]:
         return [f.name for f in self.struct.fields]
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.struct.fields])
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        keys = self.bucket_keys or self.keys
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(self._bucket_count(rows.sparkSession))).cast("int")
-        return rows.withColumn(BUCKET_COLUMN, bucket)
-
-    def _bucket_count(self, spark: SparkSession) -> int:
-        """The number of buckets the table was first written with; ``buckets`` for a new table."""
-        layout = f"{self.path}/_layout"
-        known = paths.partition_values(spark, layout, "buckets")
-        if not known:
-            paths.touch(spark, f"{layout}/buckets={self.buckets}/_here")
-        return int(known[0]) if known else self.buckets
-
-    def _has_rows(self, spark: SparkSession) -> bool:
-        return bool(paths.partition_values(spark, self.path, BUCKET_COLUMN))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table (empty with the declared schema before the first write)."""
-        if not self._has_rows(spark):
-            return spark.createDataFrame([], self.struct)
-        return self._stored(spark).select(*self.columns)
-
     @property
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(self.struct.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
+    def log_folder(self) -> str:
+        return self.log or f"{self.path}/published"
+
+    def _folder(self, part: Part) -> str:
+        return f"{self.path}/rows-{part.token}"
+
+    def _parts(self, spark: SparkSession) -> list[Part]:
+        """What is shown: merged parts, and the published batches that none of them holds."""
+        present = set(paths.names(spark, self.path))
+        parts: list[Part] = []
+        for part in sorted(_listed(spark, self.log_folder) + _listed(spark, f"{self.path}/merged"), key=lambda p: (p.first, -p.last)):
+            if f"rows-{part.token}" in present and (not parts or part.first > parts[-1].last):
+                parts.append(part)
+        return parts
+
+    def _newest(self, spark: SparkSession, parts: list[Part]) -> DataFrame:
+        stored = T.StructType([*self.struct.fields, T.StructField(VERSION, T.LongType())])
+        rows = spark.read.schema(stored).parquet(*map(self._folder, parts))
+        if len(parts) == 1:
+            return rows.select(*self.columns)
+        values = [c for c in self.columns if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values, VERSION), VERSION).alias("_newest"))
+        return newest.select(*[F.col(c) if c in self.keys else F.col("_newest")[c].alias(c) for c in self.columns])
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self._stored_schema).parquet(self.path)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current table (empty with the declared schema before the first batch)."""
+        parts = self._parts(spark)
+        return self._newest(spark, parts) if parts else spark.createDataFrame([], self.struct)
 
     def refused(self, rows: DataFrame) -> DataFrame:
         """Rows the table refuses because a key is null."""
-        any_null = F.col(self.keys[0]).isNull()
-        for k in self.keys[1:]:
+        any_null = F.lit(False)
+        for k in self.keys:
             any_null = any_null | F.col(k).isNull()
         return rows.where(any_null)
 
+    def append(self, rows: DataFrame, part: Part) -> None:
+        """Write ``rows``, without those that have a null key, as a part that is not shown yet."""
+        conformed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.struct.fields]).dropna(subset=self.keys)
+        conformed.withColumn(VERSION, F.lit(part.last).cast("long")).repartition(self.files, *self.keys).write.parquet(self._folder(part))
+        self._made_here.add(self._folder(part))
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None, stream_tag: str = "once") -> None:
-        """Replace or add each row by key. Within ``rows`` keys must be unique.
+        """Replace or add each row by key; see :func:`publish`."""
+        publish([(self, rows)], batch_id, stream_tag)
 
-        ``batch_id`` identifies a micro-batch of the stream named by ``stream_tag`` (its
-        query id, which a rebuilt checkpoint does not share); a retried batch republishes its finished staging instead of
-        re-merging. The new rows are computed once and staged as files, so a micro-batch is
-        never recomputed and nothing depends on executor memory.
-        """
-        spark = rows.sparkSession
-        staging = f"{self.path}/_staging/{stream_tag}-{batch_id if batch_id is not None else 'adhoc'}"
-        fresh_dir, merged_dir = f"{staging}/fresh", f"{staging}/merged"
-        publish = None
-        if batch_id is not None:
-            for candidate in (merged_dir, fresh_dir):
-                if paths.exists(spark, f"{candidate}/_PUBLISH"):
-                    publish = candidate
-                    break
-        wrote_staging = False
-        if publish is None:
-            fresh = self._conform(rows)
-            for k in self.keys:
-                fresh = fresh.where(F.col(k).isNotNull())
-            self._write_buckets(self._bucketed(fresh), fresh_dir)
-            # The staged folders name the touched buckets; their count is bounded by ``buckets``.
-            touched = [int(v) for v in paths.partition_values(spark, fresh_dir, BUCKET_COLUMN)]
-            if not touched:
-                return
-            publish = fresh_dir
-            if self._has_rows(spark):
-                staged = spark.read.schema(self._stored_schema).parquet(fresh_dir)
-                stored = self._stored(spark).where(F.col(BUCKET_COLUMN).isin(touched))
-                kept = stored.join(staged.select(*self.keys), self.keys, "left_anti")
-                self._write_buckets(kept.unionByName(staged), merged_dir)
-                publish = merged_dir
-            paths.touch(spark, f"{publish}/_PUBLISH")
-            wrote_staging = True
-        (
-            spark.read.schema(self._stored_schema).parquet(publish)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COLUMN)
-            .parquet(self.path)
-        )
-        self._forget_older_staging(spark, staging if wrote_staging else None)
-
-    @staticmethod
-    def _write_buckets(rows: DataFrame, path: str) -> None:
-        # One task per bucket writes it, so each touched bucket becomes one file.
-        rows.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
-
-    def _forget_older_staging(self, spark: SparkSession, staging: str | None) -> None:
-        """Drop staging copies this process wrote for earlier, already-published batches.
-
-        The latest one is kept until the next batch starts, because the stream may replay
-        the batch that produced it if it stops before recording the batch as done.
+    def merge(self, spark: SparkSession, last: int) -> None:
+        """Merge the parts of the last 16, 256, ... batches, if so many are complete with batch ``last``.
+
+        Parts that this process wrote are deleted one merge later, when readers have moved on.
         """
-        for older in self._staged_here:
-            if older != staging:
-                paths.delete_tree(spark, older)
-        self._staged_here = [staging] if staging else []
-
-    def write_all(self, rows: DataFrame) -> None:
-        """Replace the whole table by ``rows`` (for seeding from a stored table)."""
-        rows = self._conform(rows)
-        for k in self.keys:
-            rows = rows.where(F.col(k).isNotNull())
-        self._bucketed(rows).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(self.path)
+        span = 1
+        while (last + 1) % (span * MERGED_TOGETHER) == 0:
+            span *= MERGED_TOGETHER
+        parts = [part for part in self._parts(spark) if part.first > last - span]
+        if span == 1 or len(parts) < 2:
+            return
+        merged = Part(parts[0].first, last, uuid.uuid4().hex)
+        self.append(self._newest(spark, parts), merged)
+        paths.touch(spark, f"{self.path}/merged/{merged.file_name}")
+        for folder in self._replaced:
+            paths.delete_tree(spark, folder)
+        self._replaced = [folder for folder in map(self._folder, parts) if folder in self._made_here]
+
+
+def publish(batches: list[tuple[KeyedTable, DataFrame]], batch_id: int | None = None, stream_tag: str = "once") -> None:
+    """Add the rows of one batch to their tables and show them in all tables at once.
+
+    Within a table's rows keys must be unique. ``batch_id`` identifies a micro-batch of the stream named by
+    ``stream_tag`` (its query id, which a rebuilt checkpoint does not share); a batch that was published
+    before changes nothing. One stream at a time may write to a log.
+    """
+    spark, log = batches[0][1].sparkSession, batches[0][0].log_folder
+    if any(table.log_folder != log for table, _ in batches):
+        raise ValueError("tables that are published together need the same log")
+    shown, batch = _listed(spark, log), "" if batch_id is None else str(batch_id)
+    if batch and any((part.batch, part.stream) == (batch, stream_tag) for part in shown):
+        return
+    number = max((part.last for part in shown), default=-1) + 1
+    part = Part(number, number, uuid.uuid4().hex, batch, stream_tag)
+    for table, rows in batches:
+        table.append(rows, part)
+    paths.touch(spark, f"{log}/{part.file_name}")
+    for table, _ in batches:
+        table.merge(spark, number)

@@ -53,7 +53,7 @@ class RegionTables:
     """
 
     root: str
-    buckets: int = 64
+    files: int = 4
     sinks: dict = field(default_factory=dict)
 
     @property
@@ -63,27 +63,26 @@ class RegionTables:
     @property
     def national_summary(self) -> KeyedTable:
         return KeyedTable(f"{self.root}/national_summary", schemas.NATIONAL_SUMMARY_KEYS,
-                          schemas.NATIONAL_SUMMARY_DDL, self.buckets, bucket_keys=["datetime"])
+                          schemas.NATIONAL_SUMMARY_DDL, self.files)
 
     @property
     def province_snapshot(self) -> KeyedTable:
         return KeyedTable(f"{self.root}/province_snapshot", schemas.PROVINCE_SNAPSHOT_KEYS,
-                          schemas.PROVINCE_SNAPSHOT_DDL, self.buckets, bucket_keys=["datetime"])
+                          schemas.PROVINCE_SNAPSHOT_DDL, self.files)
 
     @property
     def national_trend(self) -> KeyedTable:
         return KeyedTable(f"{self.root}/national_trend", schemas.NATIONAL_TREND_KEYS,
-                          schemas.NATIONAL_TREND_DDL, self.buckets, bucket_keys=["dateId"])
+                          schemas.NATIONAL_TREND_DDL, self.files)
 
     @property
     def imported_totals(self) -> KeyedTable:
         return KeyedTable(f"{self.root}/imported_totals", schemas.IMPORTED_TOTALS_KEYS,
-                          schemas.IMPORTED_TOTALS_DDL, self.buckets, bucket_keys=["datetime"])
+                          schemas.IMPORTED_TOTALS_DDL, self.files)
 
     @property
     def city_cases(self) -> KeyedTable:
-        return KeyedTable(f"{self.root}/city_cases", schemas.CITY_CASES_KEYS, schemas.CITY_CASES_DDL,
-                          self.buckets, bucket_keys=["datetime"])
+        return KeyedTable(f"{self.root}/city_cases", schemas.CITY_CASES_KEYS, schemas.CITY_CASES_DDL, self.files)
 
     def shown(self, result: str) -> BatchAppendTable:
         """Rows of ``result`` echoed to the console, one table per result."""

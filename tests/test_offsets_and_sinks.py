@@ -77,7 +77,7 @@ def test_merge_balances_replaces_whole_rows(spark):
 
 
 def test_keyed_table_upsert_is_idempotent_and_refuses_null_keys(spark, scratch):
-    table = KeyedTable(f"{scratch}/balances", ["name"], BALANCE_DDL, buckets=4)
+    table = KeyedTable(f"{scratch}/balances", ["name"], BALANCE_DDL, files=4)
     first = spark.createDataFrame([("a", 1, 0, 0, 0, 0, 1), ("b", 2, 0, 0, 0, 0, 2), (None, 9, 0, 0, 0, 0, 9)],
                                   BALANCE_DDL)
     table.upsert(first, batch_id=0, stream_tag="t")
@@ -90,20 +90,20 @@ def test_keyed_table_upsert_is_idempotent_and_refuses_null_keys(spark, scratch):
     assert table.refused(first).count() == 1
 
 
-def test_keyed_table_replay_reuses_finished_staging(spark, scratch):
-    table = KeyedTable(f"{scratch}/t", ["name"], BALANCE_DDL, buckets=2)
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    table = KeyedTable(f"{scratch}/t", ["name"], BALANCE_DDL, files=2)
     table.upsert(spark.createDataFrame([("a", 1, 0, 0, 0, 0, 1)], BALANCE_DDL), batch_id=0, stream_tag="t")
     batch = spark.createDataFrame([("a", 2, 0, 0, 0, 0, 2)], BALANCE_DDL)
     table.upsert(batch, batch_id=1, stream_tag="t")
-    # A replay of batch 1 whose rows differ (they cannot, for a replay) must not re-merge.
+    # A replay of batch 1 whose rows differ (they cannot, for a replay) must not be written.
     table.upsert(spark.createDataFrame([("z", 5, 0, 0, 0, 0, 5)], BALANCE_DDL), batch_id=1, stream_tag="t")
     assert rows_of(table.read(spark), "name", "cg") == [("a", 2)]
 
 
-def test_keyed_table_keeps_its_first_bucket_count(spark, scratch):
+def test_batches_may_differ_in_their_number_of_files(spark, scratch):
     rows = spark.createDataFrame([(str(i), i, 0, 0, 0, 0, i) for i in range(8)], BALANCE_DDL)
-    KeyedTable(f"{scratch}/t", ["name"], BALANCE_DDL, buckets=4).upsert(rows)
-    wider = KeyedTable(f"{scratch}/t", ["name"], BALANCE_DDL, buckets=64)
+    KeyedTable(f"{scratch}/t", ["name"], BALANCE_DDL, files=4).upsert(rows)
+    wider = KeyedTable(f"{scratch}/t", ["name"], BALANCE_DDL, files=64)
     wider.upsert(rows.where("name < '4'").withColumn("cg", rows["cg"] + 10))
     assert rows_of(wider.read(spark), "name", "cg") == [(str(i), i + 10 if i < 4 else i) for i in range(8)]
 

@@ -22,7 +22,7 @@ def _movements(spark, first, last):
 
 def test_supply_job_survives_restart_and_commits_ledger(spark, scratch):
     source = f"{scratch}/source"
-    tables = supply_job.SupplyTables(f"{scratch}/tables", buckets=4)
+    tables = supply_job.SupplyTables(f"{scratch}/tables", files=4)
     stored = spark.createDataFrame([("relief_supplies", 0, "audit-reader", 3)], "topic string, partition int, "
                                    "groupid string, offset bigint")
     supply_job.seed_ledger(tables, stored)
@@ -54,7 +54,7 @@ def test_supply_job_stream_equals_batch_on_dirty_feed(spark, data_dir, scratch):
 
 def test_region_job_restart_equals_one_run(spark, scratch):
     source = f"{scratch}/source"
-    tables = region_job.RegionTables(f"{scratch}/tables", buckets=4)
+    tables = region_job.RegionTables(f"{scratch}/tables", files=4)
     for first, last in ((0, 4), (4, 9)):
         envelope(spark, REGION_LINES[first:last], topic="case_reports", first_offset=first) \
             .write.mode("append").parquet(source)
@@ -119,7 +119,7 @@ def test_rocksdb_state_store_restart(spark, scratch):
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     try:
         source = f"{scratch}/source"
-        tables = supply_job.SupplyTables(f"{scratch}/tables", buckets=4)
+        tables = supply_job.SupplyTables(f"{scratch}/tables", files=4)
         for first, last in ((0, 5), (5, 10)):
             _movements(spark, first, last).write.mode("append").parquet(source)
             supply_job.run_supply_job(stream_feed(spark, source), tables, f"{scratch}/checkpoints")
@@ -134,8 +134,8 @@ def test_start_all_runs_both_jobs_until_one_stops(spark, scratch):
     region_src, supply_src = f"{scratch}/region", f"{scratch}/supply"
     envelope(spark, REGION_LINES, topic="case_reports").write.parquet(region_src)
     _movements(spark, 0, 10).write.parquet(supply_src)
-    region_tables = region_job.RegionTables(f"{scratch}/tables/region", buckets=4)
-    supply_tables = supply_job.SupplyTables(f"{scratch}/tables/supply", buckets=4)
+    region_tables = region_job.RegionTables(f"{scratch}/tables/region", files=4)
+    supply_tables = supply_job.SupplyTables(f"{scratch}/tables/supply", files=4)
     queries = pipeline.start_all(stream_feed(spark, region_src), stream_feed(spark, supply_src), region_tables,
                                  supply_tables, f"{scratch}/ck", region_trigger="0 seconds",
                                  supply_trigger="0 seconds", preview_rows=3)
@@ -176,9 +176,9 @@ def test_many_micro_batches_equal_one_batch(spark, data_dir, scratch):
         # One file per topic partition, read one file per micro-batch.
         read_feed(spark, f"{data_dir}/odd/{feed}.parquet").repartition(6, "partition").write.parquet(source)
         results[feed] = stream_feed(spark, source, max_files_per_trigger=1)
-    region_tables = region_job.RegionTables(f"{scratch}/tables/region", buckets=8)
+    region_tables = region_job.RegionTables(f"{scratch}/tables/region", files=8)
     region_job.run_region_job(results["region_feed"], region_tables, f"{scratch}/ck/region")
-    supply_tables = supply_job.SupplyTables(f"{scratch}/tables/supply", buckets=8)
+    supply_tables = supply_job.SupplyTables(f"{scratch}/tables/supply", files=8)
     supply_job.run_supply_job(results["supply_feed"], supply_tables, f"{scratch}/ck/supply")
 
     region = parsing.region_reports(parsing.classify_region(read_feed(spark, f"{data_dir}/odd/region_feed.parquet")))
