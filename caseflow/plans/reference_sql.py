@@ -334,3 +334,30 @@ FROM ({OFFSET_RANGES_SQL}) e LEFT JOIN offset_ledger l
   ON l."partition" = e."partition" AND l.topic = e.topic AND l.groupid = {_GROUP}
 WHERE e.topic = {_TOPIC}
 """
+
+_NO_COUNT = "CAST(NULL AS BIGINT)"
+LIVE_BOARDS_SQL = REGION_REPORTS_CTE + f"""
+, summary AS (SELECT datetime, {_SUMS} FROM provinces GROUP BY datetime),
+trend AS (SELECT dateId, {_TREND_SUMS} FROM history GROUP BY dateId),
+imported AS (
+  SELECT datetime, provinceShortName, pid, CAST(sum(confirmedCount) AS BIGINT) AS confirmedCount
+  FROM cities WHERE cityName = '{IMPORTED_LABEL}' GROUP BY ALL
+)
+SELECT 'national_summary' AS board, {_NO_COUNT} AS position, datetime AS date, NULL AS provinceShortName,
+       CAST(NULL AS INTEGER) AS pid, {_NO_COUNT} AS confirmedIncr, {", ".join(MEASURES)} FROM summary
+UNION ALL
+SELECT 'national_trend', NULL, dateId, NULL, NULL, confirmedIncr, NULL, confirmedCount, suspectedCount, curedCount, deadCount
+FROM trend
+UNION ALL
+SELECT 'imported_ranking',
+       row_number() OVER (ORDER BY confirmedCount DESC, datetime NULLS FIRST, provinceShortName NULLS FIRST, pid NULLS FIRST),
+       datetime, provinceShortName, pid, NULL, NULL, confirmedCount, NULL, NULL, NULL
+FROM imported
+"""
+
+FEED_ARCHIVE_SQL = """
+SELECT topic, CAST(to_timestamp(floor(epoch_us("timestamp") / 1000000)) AT TIME ZONE 'UTC' AS DATE) AS day, "partition",
+       count(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset,
+       CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS value_bytes
+FROM (SELECT * FROM region_feed UNION ALL SELECT * FROM supply_feed) GROUP BY ALL
+"""

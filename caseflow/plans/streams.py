@@ -21,7 +21,7 @@ from caseflow.plans.batch import SUPPLY_GROUP, SUPPLY_TOPIC, region_feed, supply
 from caseflow.schemas import NATIONAL_TREND_DDL
 from caseflow.sinks.append_table import BatchAppendTable
 from caseflow.sources.feeds import read_feed, read_ledger, stream_feed
-from caseflow.streaming import pipeline, region_job, supply_job
+from caseflow.streaming import archive, boards, pipeline, region_job, supply_job
 from caseflow.streaming.runner import AVAILABLE_NOW, await_all, drain_and_stop, with_trigger
 
 
@@ -157,6 +157,15 @@ def console_sink_plan(spark: SparkSession, folder: str) -> DataFrame:
     return tables.shown_rows(spark)
 
 
+def live_boards_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Print the whole national boards and the ordered ranking after every batch; return them as last shown."""
+    run = paths.new_run_dir(spark, "boards")
+    tables = region_job.RegionTables(f"{run}/tables")
+    await_all([region_job.start_region_intake(_region_stream(spark, folder), tables, f"{run}/checkpoints")])
+    await_all(boards.start_live_boards(spark, tables, f"{run}/checkpoints", state_partitions=_state_partitions(spark)).values())
+    return boards.shown_boards(spark, tables)
+
+
 def append_mode_rows_plan(spark: SparkSession, folder: str) -> DataFrame:
     run = paths.new_run_dir(spark, "snapshot_log")
     query = region_job.start_snapshot_log(_region_stream(spark, folder), f"{run}/snapshots", f"{run}/checkpoint")
@@ -186,6 +195,16 @@ def supply_job_plan(spark: SparkSession, folder: str) -> DataFrame:
     return _run_supply(spark, folder, "supply_job").balances.read(spark)
 
 
+def balance_recovery_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances rebuilt from the checkpoint of a supply job that has stopped, without feed or old table."""
+    run = paths.new_run_dir(spark, "recovery")
+    supply_job.run_supply_job(_supply_stream(spark, folder), supply_job.SupplyTables(f"{run}/lost"), f"{run}/checkpoints",
+                              group=SUPPLY_GROUP, state_partitions=_state_partitions(spark))
+    rebuilt = supply_job.SupplyTables(f"{run}/rebuilt")
+    supply_job.rebuild_tables(spark, rebuilt, f"{run}/checkpoints", SUPPLY_GROUP)
+    return rebuilt.balances.read(spark)
+
+
 def supply_subscription_start_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Where the supply group's subscription starts on every partition of its topic.
 
@@ -211,6 +230,15 @@ def supply_subscription_start_plan(spark: SparkSession, folder: str) -> DataFram
 # ---- both feeds -----------------------------------------------------------------------
 
 
+def feed_archive_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the messages of both feeds by day, and list what the archives hold."""
+    run = paths.new_run_dir(spark, "archive")
+    kept = {name: archive.feed_archive(f"{run}/{name}") for name in ("region_feed", "supply_feed")}
+    await_all([archive.start_archiving(_feed_stream(spark, folder, name), table, f"{run}/checkpoints/{name}") for name, table in kept.items()])
+    region, supply = (archive.archive_contents(archive.archived_feed(spark, table)) for table in kept.values())
+    return region.unionByName(supply)
+
+
 def multi_result_start_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Start every stream of both feeds at once, run until the input is drained, stop, and
     report the rows each table holds. A deployed job instead blocks in

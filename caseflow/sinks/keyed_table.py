@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,8 @@ def _listed(spark: SparkSession, folder: str) -> list[Part]:
 class KeyedTable:
     """A table at ``path`` keyed on ``keys`` with the columns of ``schema`` (DDL).
 
-    Tables published together have the same ``log``. Each batch is written as ``files`` files.
+    Tables published together have the same ``log``. Each batch is written by ``files`` tasks, into
+    folders by the columns ``filed_by``, if there are any.
     """
 
     path: str
@@ -57,6 +59,7 @@ class KeyedTable:
     schema: str
     files: int = 4
     log: str | None = None
+    filed_by: list[str] = field(default_factory=list)
     _made_here: set[str] = field(default_factory=set, repr=False)
     _replaced: list[str] = field(default_factory=list, repr=False)
 
@@ -86,7 +89,8 @@ class KeyedTable:
 
     def _newest(self, spark: SparkSession, parts: list[Part]) -> DataFrame:
         stored = T.StructType([*self.struct.fields, T.StructField(VERSION, T.LongType())])
-        rows = spark.read.schema(stored).parquet(*map(self._folder, parts))
+        # One by one, since Spark reads the folders of only one root as columns.
+        rows = reduce(DataFrame.unionByName, [spark.read.schema(stored).parquet(self._folder(part)) for part in parts])
         if len(parts) == 1:
             return rows.select(*self.columns)
         values = [c for c in self.columns if c not in self.keys]
@@ -98,6 +102,10 @@ class KeyedTable:
         parts = self._parts(spark)
         return self._newest(spark, parts) if parts else spark.createDataFrame([], self.struct)
 
+    def folders(self, spark: SparkSession) -> list[str]:
+        """The folders that hold the shown rows; a single one after ``merge_all``."""
+        return [self._folder(part) for part in self._parts(spark)]
+
     def refused(self, rows: DataFrame) -> DataFrame:
         """Rows the table refuses because a key is null."""
         any_null = F.lit(False)
@@ -108,7 +116,8 @@ class KeyedTable:
     def append(self, rows: DataFrame, part: Part) -> None:
         """Write ``rows``, without those that have a null key, as a part that is not shown yet."""
         conformed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.struct.fields]).dropna(subset=self.keys)
-        conformed.withColumn(VERSION, F.lit(part.last).cast("long")).repartition(self.files, *self.keys).write.parquet(self._folder(part))
+        dealt = conformed.withColumn(VERSION, F.lit(part.last).cast("long")).repartition(self.files, *self.keys)
+        dealt.write.partitionBy(*self.filed_by).parquet(self._folder(part))
         self._made_here.add(self._folder(part))
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, stream_tag: str = "once") -> None:
@@ -116,17 +125,25 @@ class KeyedTable:
         publish([(self, rows)], batch_id, stream_tag)
 
     def merge(self, spark: SparkSession, last: int) -> None:
-        """Merge the parts of the last 16, 256, ... batches, if so many are complete with batch ``last``.
-
-        Parts that this process wrote are deleted one merge later, when readers have moved on.
-        """
+        """Merge the parts of the last 16, 256, ... batches, if so many are complete with batch ``last``."""
         span = 1
         while (last + 1) % (span * MERGED_TOGETHER) == 0:
             span *= MERGED_TOGETHER
-        parts = [part for part in self._parts(spark) if part.first > last - span]
-        if span == 1 or len(parts) < 2:
+        if span > 1:
+            self._merge([part for part in self._parts(spark) if part.first > last - span], spark)
+
+    def merge_all(self, spark: SparkSession) -> None:
+        """Merge all parts into one."""
+        self._merge(self._parts(spark), spark)
+
+    def _merge(self, parts: list[Part], spark: SparkSession) -> None:
+        """Write ``parts`` as one, which replaces them as soon as it is complete.
+
+        Parts that this process wrote are deleted one merge later, when readers have moved on.
+        """
+        if len(parts) < 2:
             return
-        merged = Part(parts[0].first, last, uuid.uuid4().hex)
+        merged = Part(parts[0].first, parts[-1].last, uuid.uuid4().hex)
         self.append(self._newest(spark, parts), merged)
         paths.touch(spark, f"{self.path}/merged/{merged.file_name}")
         for folder in self._replaced:

@@ -61,6 +61,7 @@ def test_plan_matches_reference_sql(spark, data_dir, folder, name):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name, query", [
     ("city_case_map", sql.CITY_CASE_MAP_SQL), ("supply_subscription_start", sql.SUPPLY_SUBSCRIPTION_START_SQL),
+    ("live_boards", sql.LIVE_BOARDS_SQL), ("balance_recovery", sql.KEYED_BALANCES_SQL), ("feed_archive", sql.FEED_ARCHIVE_SQL),
 ])
 def test_stream_matches_reference_sql(spark, data_dir, folder, name, query):
     path = f"{data_dir}/{folder}"
