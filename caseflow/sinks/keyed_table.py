@@ -139,7 +139,7 @@ class KeyedTable:
     def _merge(self, parts: list[Part], spark: SparkSession) -> None:
         """Write ``parts`` as one, which replaces them as soon as it is complete.
 
-        Parts that this process wrote are deleted one merge later, when readers have moved on.
+        Parts that this writer made are deleted one merge later, when readers have moved on.
         """
         if len(parts) < 2:
             return

@@ -207,7 +207,7 @@ def start_region_job(
 ) -> dict[str, StreamingQuery]:
     """Start the intake and every result query at once, for a continuously running job.
 
-    The default trigger runs batches back to back. Use :func:`run_region_job` to process the
+    The default trigger runs batches back to back. Use :func:`run_region_job` to read the
     available input to the end and stop.
     """
     histories = not HISTORY_RESULTS.isdisjoint(results)
@@ -226,7 +226,7 @@ def run_region_job(
     strict: bool = False,
     state_partitions: int | None = None,
 ) -> None:
-    """Process everything available now: the intake first, then the results, then stop."""
+    """Read everything available now: the intake first, then the results, then stop."""
     histories = not HISTORY_RESULTS.isdisjoint(results)
     await_all([start_region_intake(source, tables, checkpoints, AVAILABLE_NOW, strict, histories)])
     if not paths.exists(source.sparkSession, tables.intake):

@@ -14,7 +14,7 @@ AVAILABLE_NOW = "available-now"
 
 
 def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
-    """Apply a trigger: ``available-now`` (process what exists, then stop) or an interval
+    """Apply a trigger: ``available-now`` (read what exists, then stop) or an interval
     such as ``"0 seconds"`` (back-to-back batches) or ``"5 seconds"``."""
     if trigger == AVAILABLE_NOW:
         return writer.trigger(availableNow=True)
@@ -64,7 +64,7 @@ def await_all(queries: Iterable[StreamingQuery], timeout_s: float | None = None)
 
 
 def drain_and_stop(*stages: Iterable[StreamingQuery]) -> None:
-    """Let interval-triggered queries process all available input, stage by stage, then stop.
+    """Let interval-triggered queries read all available input, stage by stage, then stop.
 
     A later stage reads what an earlier one writes, so each stage is drained only after the
     stages before it.
