@@ -8,11 +8,13 @@ summing, so totals never wrap.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from caseflow.functions.dates import utc_day
 from caseflow.schemas import BALANCE_COLUMNS, FLOW_COLUMNS, KIND_COLUMNS
 
 
@@ -90,8 +92,7 @@ def stock_shortages(routed: DataFrame) -> DataFrame:
     Days without movements keep the stock of the day before. ``recovery_day`` is null while
     the shortage lasts.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int"))
-    daily = routed.where("name is not null").groupBy("name", day.alias("day")).agg(F.sum("kc").alias("change"))
+    daily = routed.where("name is not null").groupBy("name", utc_day("timestamp").alias("day")).agg(F.sum("kc").alias("change"))
     so_far = Window.partitionBy("name").orderBy("day")
     closing = daily.select("name", "day", F.sum("change").over(so_far).alias("closing"))
     # A run ends with the day of its recovery, so it is numbered by the recovered days before it.
@@ -106,3 +107,46 @@ def stock_shortages(routed: DataFrame) -> DataFrame:
         )
         .where("start_day is not null").select("name", "start_day", "recovery_day", "lowest")
     )
+
+
+def burn_rate(routed: DataFrame, patients: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Daily use of each item over the last week, in all and per patient, and the days its stock will last.
+
+    ``routed`` needs ``timestamp``, ``name`` and the balance columns. The last day with a movement is today;
+    ``patients`` gives one row with their number for it. Shares by a number that is not positive are null.
+    """
+    daily = routed.where("name is not null").groupBy("name", utc_day("timestamp").alias("day")).agg(F.sum("kc").alias("kc"), F.sum("xh").alias("xh"))
+    today = daily.agg(F.max("day").alias("today"))
+    # Both joined sides are single rows.
+    known = daily.crossJoin(F.broadcast(today)).groupBy("name").agg(
+        F.sum("kc").alias("stock"), (F.coalesce(F.sum(F.when(F.col("day") > F.date_sub("today", 7), -F.col("xh"))), F.lit(0)) / 7).alias("daily_use")
+    ).crossJoin(F.broadcast(patients(today)))
+    return known.select(
+        "name", "stock", "daily_use", F.when(F.col("daily_use") > 0, F.greatest(F.col("stock") / F.col("daily_use"), F.lit(0.0))).alias("days_left"),
+        F.when(F.col("patients") > 0, F.col("daily_use") / F.col("patients")).alias("use_per_patient"),
+    )
+
+
+def item_names(names: DataFrame) -> DataFrame:
+    """Add the ``item`` that each ``name`` spells.
+
+    Full-width and half-width forms are one, white space at both ends goes, and so does a specification
+    after the unit. Spark has no such normal form, so names, once each, pass through Python in batches.
+    """
+
+    def run(batches):
+        import re
+        import unicodedata
+
+        for batch in batches:
+            plain = batch["name"].map(lambda name: unicodedata.normalize("NFKC", name).strip())
+            yield batch.assign(item=plain.map(lambda name: re.sub(r"(/\S*)\s.*", r"\1", name, count=1, flags=re.DOTALL)))
+
+    return names.mapInPandas(run, T.StructType([*names.schema.fields, T.StructField("item", T.StringType())]))
+
+
+def merged_stock(totals: DataFrame) -> DataFrame:
+    """The balances of each real item over all its ``spellings``, from the ``totals`` per exact name."""
+    return item_names(totals.where("name is not null")).groupBy("item").agg(
+        F.array_sort(F.collect_list("name")).alias("spellings"), *[F.sum(c).alias(c) for c in BALANCE_COLUMNS]
+    )

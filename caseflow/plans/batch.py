@@ -144,6 +144,25 @@ def city_total_check_plan(spark: SparkSession, folder: str) -> DataFrame:
     return epidemics.city_total_check(_arrived_reports(spark, folder))
 
 
+def _arrived_provinces(spark: SparkSession, folder: str) -> DataFrame:
+    return regions.province_filter(_arrived_reports(spark, folder))
+
+
+def outbreak_alerts_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a province's new cases rise far above those of the week before."""
+    return epidemics.outbreak_alerts(_arrived_provinces(spark, folder))
+
+
+def bulletin_revisions_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """How each day's national figures changed as late and corrected reports came in."""
+    return epidemics.bulletin_revisions(_arrived_provinces(spark, folder))
+
+
+def report_contradictions_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Province reports whose figures contradict each other, the day before or their own history."""
+    return epidemics.report_contradictions(_arrived_provinces(spark, folder))
+
+
 def case_forecast_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Expected new cases per province for the two weeks after its newest history day."""
     return epidemics.case_forecast(epidemic_curve_plan(spark, folder))
@@ -183,6 +202,18 @@ def stock_shortages_plan(spark: SparkSession, folder: str) -> DataFrame:
     return supplies.stock_shortages(supplies.movement_route(movements, keep=["timestamp"]))
 
 
+def burn_rate_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily use of each relief item, in all and per patient, and how long its stock will last."""
+    movements = parsing.parse_movement(supply_feed(spark, folder), keep=["timestamp"])
+    provinces = _arrived_provinces(spark, folder)
+    return supplies.burn_rate(supplies.movement_route(movements, keep=["timestamp"]), lambda today: epidemics.patients_on(provinces, today))
+
+
+def merged_stock_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock per real item, with the spellings under which it was booked."""
+    return supplies.merged_stock(supplies.supply_balance(_routed(spark, folder)))
+
+
 def keyed_upsert_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The stored balance table after merging fresh all-time totals into it by name."""
     stored = _stored_balances(spark, folder)

@@ -361,3 +361,64 @@ SELECT topic, CAST(to_timestamp(floor(epoch_us("timestamp") / 1000000)) AT TIME
        CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS value_bytes
 FROM (SELECT * FROM region_feed UNION ALL SELECT * FROM supply_feed) GROUP BY ALL
 """
+
+# The days of histories, as in the epidemic curve.
+_DAILY_CASES_CTE = EPIDEMIC_CURVE_SQL[:EPIDEMIC_CURVE_SQL.index(", sums AS")]
+OUTBREAK_ALERTS_SQL = _DAILY_CASES_CTE + """
+, baselines AS (
+  SELECT a.locationId, a.day, any_value(a.confirmedIncr) AS confirmedIncr, count(*) AS days,
+         sum(CAST(b.confirmedIncr AS BIGINT)) AS total, sum(CAST(b.confirmedIncr AS BIGINT) * b.confirmedIncr) AS squares
+  FROM latest a JOIN latest b ON a.locationId = b.locationId AND b.day BETWEEN a.day - 9 AND a.day - 3
+  GROUP BY a.locationId, a.day
+), judged AS (
+  SELECT locationId, day, confirmedIncr, total / 7 AS expected, total / 7 + 3 * sqrt((7 * squares - total * total) / 42) AS threshold
+  FROM baselines WHERE days = 7
+)
+SELECT * FROM judged WHERE confirmedIncr > threshold
+"""
+_DATED_PROVINCES_CTE = _ARRIVED_CTE + """
+, dated_provinces AS (SELECT * FROM dated WHERE statisticsData IS NOT NULL AND day IS NOT NULL)
+"""
+BULLETIN_REVISIONS_SQL = _DATED_PROVINCES_CTE + f"""
+, arrivals AS (SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS known_on FROM dated_provinces),
+moments AS (SELECT DISTINCT day, known_on FROM arrivals), known AS (
+  SELECT m.day, m.known_on, a.* EXCLUDE (day, known_on) FROM moments m JOIN arrivals a ON a.day = m.day AND a.known_on <= m.known_on
+  QUALIFY row_number() OVER (PARTITION BY m.day, m.known_on, locationId {_LAST}) = 1
+), totals AS (SELECT day, known_on, count(*) AS provinces, {_SUMS} FROM known GROUP BY day, known_on)
+SELECT *, confirmedCount - lag(confirmedCount) OVER (PARTITION BY day ORDER BY known_on) AS confirmedRevision FROM totals
+"""
+REPORT_CONTRADICTIONS_SQL = _DATED_PROVINCES_CTE + f"""
+, last_reports AS (
+  SELECT * FROM dated_provinces QUALIFY row_number() OVER (PARTITION BY locationId, day {_LAST}) = 1
+), checked AS (
+  SELECT *, lag(confirmedCount) OVER w AS c, lag(curedCount) OVER w AS r, lag(deadCount) OVER w AS d
+  FROM last_reports WINDOW w AS (PARTITION BY locationId ORDER BY day)
+), own_entries AS (
+  SELECT l.locationId, l.day, l.confirmedCount AS reported, h.confirmedCount AS expected
+  FROM last_reports l JOIN history h USING ("partition", "offset")
+  WHERE regexp_full_match(h.dateId, '[0-9]{{8}}') AND strftime(l.day, '%Y%m%d') = h.dateId
+  QUALIFY row_number() OVER (PARTITION BY l.locationId, l.day ORDER BY h.pos DESC) = 1
+)
+SELECT locationId, day, 'active' AS "check", currentConfirmedCount AS reported,
+       CAST(confirmedCount AS BIGINT) - curedCount - deadCount AS expected
+FROM checked WHERE currentConfirmedCount <> CAST(confirmedCount AS BIGINT) - curedCount - deadCount
+UNION ALL SELECT locationId, day, 'confirmed_fell', confirmedCount, c FROM checked WHERE confirmedCount < c
+UNION ALL SELECT locationId, day, 'cured_fell', curedCount, r FROM checked WHERE curedCount < r
+UNION ALL SELECT locationId, day, 'dead_fell', deadCount, d FROM checked WHERE deadCount < d
+UNION ALL SELECT locationId, day, 'history', reported, expected FROM own_entries WHERE reported <> expected
+"""
+BURN_RATE_SQL = f"""
+WITH moved AS ({SUPPLY_MOVEMENTS_CTE}
+  SELECT name, kc, xh, CAST(f."timestamp" AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM routed_kc JOIN supply_feed f USING ("partition", "offset") WHERE name IS NOT NULL
+), province_days AS ({_DATED_PROVINCES_CTE} SELECT * FROM dated_provinces), newest AS (
+  SELECT * FROM province_days WHERE day <= (SELECT max(day) FROM moved)
+  QUALIFY row_number() OVER (PARTITION BY locationId ORDER BY day DESC, ts DESC, "partition" DESC, "offset" DESC) = 1
+), items AS (
+  SELECT name, CAST(sum(kc) AS BIGINT) AS stock, coalesce(-sum(xh) FILTER (day > (SELECT max(day) FROM moved) - 7), 0) / 7 AS daily_use
+  FROM moved GROUP BY name
+)
+SELECT name, stock, daily_use, CASE WHEN daily_use > 0 THEN greatest(stock / daily_use, 0) END AS days_left,
+       CASE WHEN patients > 0 THEN daily_use / patients END AS use_per_patient
+FROM items, (SELECT sum(currentConfirmedCount) AS patients FROM newest)
+"""

@@ -7,10 +7,11 @@ partition and offset, so neither a restart nor a second run over the feed double
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caseflow.functions.dates import utc_day
 from caseflow.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from caseflow.sinks.keyed_table import KeyedTable
 from caseflow.streaming.runner import AVAILABLE_NOW, query_id, with_trigger
@@ -19,11 +20,6 @@ MESSAGE_KEYS = ["topic", "partition", "offset"]
 ARCHIVE_DDL = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, day date"
 
 
-def utc_day(timestamp: Column | str) -> Column:
-    """The day of ``timestamp`` in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))
-
-
 def feed_archive(path: str, files: int = 4) -> KeyedTable:
     """The archive of one feed at ``path``; a topic's day has at most ``files`` files in each of its parts."""
     return KeyedTable(path, MESSAGE_KEYS, ARCHIVE_DDL, files, filed_by=["topic", "day"])

@@ -36,6 +36,10 @@ PAIRS = {
     "city_total_check": sql.CITY_TOTAL_CHECK_SQL,
     "epidemic_curve": sql.EPIDEMIC_CURVE_SQL,
     "stock_audit": sql.STOCK_AUDIT_SQL,
+    "outbreak_alerts": sql.OUTBREAK_ALERTS_SQL,
+    "bulletin_revisions": sql.BULLETIN_REVISIONS_SQL,
+    "report_contradictions": sql.REPORT_CONTRADICTIONS_SQL,
+    "burn_rate": sql.BURN_RATE_SQL,
     "stock_shortages": sql.STOCK_SHORTAGES_SQL,
     "province_history_latest": sql.PROVINCE_HISTORY_LATEST_SQL,
     "province_daily_increments": sql.PROVINCE_DAILY_INCREMENTS_SQL,
