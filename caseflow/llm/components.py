@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm.tables import saved
 
+PARTS = 1024
+
 
 def _signature(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "component"))).first())
 
 
+def _with_least(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (``node``, ``other``) with the ``least`` other of each node.
+
+    A single node may have most of the pairs, so they are dealt to parts: no task gets all of a
+    node's pairs, only the least one of each part.
+    """
+    dealt = pairs.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(PARTS)))
+    parts = dealt.groupBy("node", "part").agg(F.min("other").alias("least"))
+    least = parts.withColumn("least", F.min("least").over(Window.partitionBy("node")))
+    return dealt.join(least, ["node", "part"]).select("node", "other", "least")
+
+
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """One row (``node``, ``component``) per linked node: the smallest node it can reach.
 
@@ -28,10 +42,10 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     before = _signature(edges)
     while True:
         both = edges.union(edges.select("component", "node")).toDF("node", "other")
-        smallest = both.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
-        larger = both.join(smallest, "node").where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-        target = larger.groupBy("node").agg(F.min("other").alias("component"))
-        moved = larger.join(target, "node").where("other > component").select("other", "component")
+        larger = _with_least(both).where("other > node").select(F.col("other").alias("node"), F.least("node", "least").alias("other"))
+        joined = _with_least(larger)
+        target = joined.select("node", F.col("least").alias("component"))
+        moved = joined.where("other > least").select("other", "least")
         edges = saved(target.union(moved).distinct(), "links")
         after = _signature(edges)
         if after == before:

@@ -77,6 +77,28 @@ def _said(parsed: DataFrame) -> DataFrame:
     return each.select("place", "level", features.alias("features"), keys.alias("keys"))
 
 
+def latest_authors(keys: DataFrame) -> DataFrame:
+    """The quotations among ``keys`` (``place``, ``level``, ``key``), each with the ``origin`` of its key.
+
+    This is the latest earlier place that has the key at level 0. Most messages may share one key, so the
+    rows are sorted into ranges by key and place. A range looks up its own authors, and the latest one of
+    the ranges before it is carried over. Only a key that spans several ranges needs that.
+    """
+    # At the same place quotations come first, so that no message answers itself.
+    order = ["place", F.desc("level")]
+    placed = keys.repartitionByRange("key", *order).withColumn("range", F.spark_partition_id())
+    stored = saved(placed, "passage-keys")
+    author = F.when(F.col("level") == 0, F.col("place"))
+    ends = stored.groupBy("key", "range").agg(F.max(author).alias("last"))
+    ranges = Window.partitionBy("key").orderBy("range")
+    carried = ends.select(
+        "key", "range", F.max("last").over(ranges.rowsBetween(Window.unboundedPreceding, -1)).alias("carried")
+    ).where("carried is not null")
+    so_far = Window.partitionBy("key", "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = stored.withColumn("own", F.last(author, ignorenulls=True).over(so_far)).where("level > 0")
+    return found.join(carried, ["key", "range"], "left").select("place", "level", F.coalesce("own", "carried").alias("origin"))
+
+
 def reply_links(parsed: DataFrame) -> DataFrame:
     """``message`` and the ``parent`` it answers, for ``parsed`` (``place``, ``lines``, ``own``).
 
@@ -86,11 +108,8 @@ def reply_links(parsed: DataFrame) -> DataFrame:
     each quotation, not for each pair.
     """
     said = saved(_said(parsed), "passages")
-    keys = said.select("place", "level", F.explode("keys").alias("key")).distinct()
-    # At the same place quotations come first, so that no message answers itself.
-    earlier = Window.partitionBy("key").orderBy("place", F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = F.last(F.when(F.col("level") == 0, F.col("place")), ignorenulls=True).over(earlier)
-    candidates = keys.withColumn("origin", latest).where("level > 0 and origin is not null").select("place", "level", "origin").distinct()
+    keys = said.select("place", "level", F.explode(F.array_distinct("keys")).alias("key"))
+    candidates = latest_authors(keys).where("origin is not null").distinct()
     features = said.select("place", "level", F.explode("features").alias("feature")).groupBy("place", "level").agg(F.collect_set("feature").alias("features"))
     authors = features.where("level = 0").select(F.col("place").alias("origin"), F.col("features").alias("written"))
     agreement = F.size(F.array_intersect("features", "written"))

@@ -68,24 +68,34 @@ def block_masks(max_distance: int) -> list[int]:
     return [total - (1 << 64) if (total := sum(chosen)) >> 63 else total for chosen in combinations(masks, SHARED_BLOCKS)]
 
 
+def _outside_largest(bucket: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Which rows are not in the largest group of their bucket; ``label`` is a row of the group."""
+    largest = np.zeros(int(bucket[-1]) + 1, np.int64)
+    np.maximum.at(largest, bucket, np.bincount(label, minlength=len(label)) * len(label) + np.arange(len(label)))
+    return label != largest[bucket] % len(label)
+
+
 def bucket_links(bucket: np.ndarray, prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row pairs that link all close fingerprints of each bucket; rows are sorted by bucket.
+    """Row pairs that link all close fingerprints of each bucket; rows are sorted by bucket, from 0.
 
     ``prints`` are unsigned: numpy counts the bits of a signed number's absolute value.
 
     Pairs that earlier ones already connect are left out, so a dense bucket gives about as
-    many pairs as it has rows, and the memory needed stays in proportion to the rows.
+    many pairs as it has rows, and the memory needed stays in proportion to the rows. Nor are the
+    rows of a bucket's largest group compared with one another. Near copies soon form such a group, and
+    the work then grows with the rows outside it, not with the square of the bucket.
     """
     label = np.arange(len(bucket))
     lefts, rights = [label[:0]], [label[:0]]
-    left, shift = label[:-1], 1
-    while True:
-        left = left[left + shift < len(bucket)]
-        left = left[bucket[left] == bucket[left + shift]]
-        if not len(left):
-            return np.concatenate(lefts), np.concatenate(rights)
-        apart = label[left] != label[left + shift]
-        near = left[apart][np.bitwise_count(prints[left[apart]] ^ prints[left[apart] + shift]) <= max_distance]
+    start, stop = np.searchsorted(bucket, bucket), np.searchsorted(bucket, bucket, side="right")
+    reach = np.maximum(stop - 1 - label, label - start)
+    outside = _outside_largest(bucket, label)
+    loose, shift = np.flatnonzero(outside), 1
+    while len(loose := loose[reach[loose] >= shift]):
+        before = loose[loose - shift >= start[loose]] - shift
+        left = np.concatenate([loose[loose + shift < stop[loose]], before[~outside[before]]])
+        left = left[label[left] != label[left + shift]]
+        near = left[np.bitwise_count(prints[left] ^ prints[left + shift]) <= max_distance]
         if len(near):
             lefts.append(near)
             rights.append(near + shift)
@@ -94,7 +104,10 @@ def bucket_links(bucket: np.ndarray, prints: np.ndarray, max_distance: int) -> t
                 target = np.arange(len(bucket))
                 np.minimum.at(target, high, low)
                 label = target[label]
+            outside = _outside_largest(bucket, label)
+            loose = np.flatnonzero(outside)
         shift += 1
+    return np.concatenate(lefts), np.concatenate(rights)
 
 
 def close_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
