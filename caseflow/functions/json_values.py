@@ -7,6 +7,9 @@ decimal integer (optional minus sign, digits only) that fits in 32 bits.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,16 @@ def int_field_ok(text: Column) -> Column:
     return text.isNull() | (text == F.lit("")) | is_int_text(text)
 
 
+def int_fields_ok(texts: list[Column]) -> Column:
+    """Whether :func:`int_field_ok` holds for all ``texts``, at the cost of one look at their characters.
+
+    A text of digits and minus signs that can be cast is a plain decimal integer; the cast alone would
+    also accept a plus sign and white space.
+    """
+    only_digits = ~F.concat_ws("", *texts).rlike("[^-0-9]")
+    return reduce(and_, [text.isNull() | (text == F.lit("")) | text.try_cast("int").isNotNull() for text in texts], only_digits)
+
+
 def int_field_value(text: Column) -> Column:
     """Value of a field accepted by :func:`int_field_ok`: the integer, or 0 when absent or empty."""
     return F.coalesce(text.try_cast("int"), F.lit(0))

@@ -22,6 +22,7 @@ from caseflow.functions.json_values import (
     first_failure,
     int_field_ok,
     int_field_value,
+    int_fields_ok,
     required_int_ok,
 )
 from caseflow.schemas import (
@@ -53,10 +54,10 @@ def _parse_once(df: DataFrame, text: Column, schema: T.StructType | T.ArrayType,
     opening, closing = ('[{"', '"}]]') if nested else ('{"', '"}]')
     pair = F.concat(F.lit("["), text, F.lit(f',{opening}{first_field}":"'), checksum, F.lit(closing))
     parsed = F.from_json(pair, T.ArrayType(schema), JSON_OPTIONS)
-    elements = df.select("*", F.inline(F.array(F.struct(parsed.alias("_pair")))))
+    elements = df.select("*", F.inline(F.array(F.struct(parsed.alias("_pair"), checksum.alias("_checksum")))))
     last = F.get("_pair", F.lit(1))
-    whole = (F.size("_pair") == 2) & ((F.get(last, F.lit(0)) if nested else last)[first_field] == checksum)
-    return elements.withColumn(name, F.when(whole, F.get("_pair", F.lit(0)))).drop("_pair")
+    whole = (F.size("_pair") == 2) & ((F.get(last, F.lit(0)) if nested else last)[first_field] == F.col("_checksum"))
+    return elements.withColumn(name, F.when(whole, F.get("_pair", F.lit(0)))).drop("_pair", "_checksum")
 
 
 def _envelope_problem(value: Column, parsed: Column) -> Column:
@@ -132,11 +133,7 @@ def parse_region_report(envelope: DataFrame, strict: bool = False, keep: Sequenc
 
 
 def _entry_ok(entry: Column) -> Column:
-    checks = [int_field_ok(entry[f]) for f in HISTORY_INT_FIELDS]
-    ok = checks[0]
-    for check in checks[1:]:
-        ok = ok & check
-    return ok
+    return int_fields_ok([entry[f] for f in HISTORY_INT_FIELDS])
 
 
 def classify_history(provinces: DataFrame) -> DataFrame:
@@ -183,7 +180,8 @@ def history_entries(with_history: DataFrame, keep: list[str] | None = None, hist
     provinceShortName and the eleven int fields (absent, null or "" is 0).
     """
     keep = keep or ["partition", "offset"]
-    exploded = with_history.select(*keep, F.posexplode(history).alias("pos", "_entry"))
+    # For a plain posexplode the optimizer adds a filter on the array's size, which checks the whole history again.
+    exploded = with_history.select(*keep, F.posexplode_outer(history).alias("pos", "_entry")).where("pos is not null")
     entry = F.col("_entry")
     ints = [int_field_value(entry[f]).alias(f) for f in HISTORY_INT_FIELDS]
     return exploded.select(

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from caseflow.functions.json_values import int_field_ok, int_field_value, required_int_ok
+from caseflow.functions.json_values import int_field_ok, int_field_value, int_fields_ok, required_int_ok
 
 
 def expected(text):
@@ -35,10 +35,11 @@ def test_int_rule_matches_plain_statement(spark, values):
         int_field_ok(F.col("t")).alias("ok"),
         F.when(int_field_ok(F.col("t")), int_field_value(F.col("t"))).alias("value"),
         required_int_ok(F.col("t")).alias("required"),
+        int_fields_ok([F.lit("12"), F.col("t"), F.lit(None).cast("string")]).alias("all_ok"),
     ).collect()
     for value, row in zip(values, got):
         ok, number, required = expected(value)
-        assert row["ok"] == ok, value
+        assert row["ok"] == row["all_ok"] == ok, value
         assert row["required"] == required, value
         if ok:
             assert row["value"] == number, value
