@@ -21,7 +21,7 @@ ARCHIVE_DDL = "topic string, partition int, offset bigint, timestamp timestamp,
 
 
 def feed_archive(path: str, files: int = 4) -> KeyedTable:
-    """The archive of one feed at ``path``; a topic's day has at most ``files`` files in each of its parts."""
+    """The archive of one feed at ``path``; a topic's day has at most ``files`` files in each of its parts, unless they get too large."""
     return KeyedTable(path, MESSAGE_KEYS, ARCHIVE_DDL, files, filed_by=["topic", "day"])
 
 
@@ -29,7 +29,8 @@ def start_archiving(source: DataFrame, archive: KeyedTable, checkpoint: str, tri
     """Add every message of the envelope stream ``source`` to ``archive``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        messages = batch.dropDuplicates(MESSAGE_KEYS).withColumn("day", utc_day("timestamp"))
+        # Dealt out first, since Spark would otherwise also sort the payloads of each input split.
+        messages = batch.repartition(*MESSAGE_KEYS).dropDuplicates(MESSAGE_KEYS).withColumn("day", utc_day("timestamp"))
         archive.upsert(messages, batch_id, stream_tag=query_id(batch.sparkSession, checkpoint))
 
     return with_trigger(source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()

@@ -178,3 +178,20 @@ def test_an_archive_keeps_each_message_once_in_few_files_and_can_be_replayed(spa
     assert rows_of(tables.balances.read(spark), *BALANCE) == sorted(EXPECTED_BALANCES)
     days = [f for f in spark.read.parquet(*kept.folders(spark)).inputFiles()]
     assert len(days) == 2
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch):
+    kept, size = archive.feed_archive(f"{scratch}/archive", files=1), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    # Made-up payloads that hardly compress, 1.3 MB in all.
+    messages = spark.range(0, 20_000, 1, 8).select(
+        F.lit("s").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(None).cast("binary").alias("key"),
+        F.lit(datetime(2023, 5, 1, tzinfo=timezone.utc)).alias("timestamp"), F.sha2(F.col("id").cast("string"), 256).cast("binary").alias("value"),
+        F.lit(date(2023, 5, 1)).alias("day"))
+    spark.conf.set(size, "256k")
+    try:
+        kept.upsert(messages)
+    finally:
+        spark.conf.unset(size)
+    stored = kept.read(spark)
+    assert stored.exceptAll(messages.select(*stored.columns)).count() == 0 and stored.count() == 20_000
+    assert max(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) < 10_000
