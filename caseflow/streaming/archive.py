@@ -18,6 +18,8 @@ from caseflow.streaming.runner import AVAILABLE_NOW, query_id, with_trigger
 
 MESSAGE_KEYS = ["topic", "partition", "offset"]
 ARCHIVE_DDL = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, day date"
+TASK_BYTES = 64 * 1024 * 1024
+ROW_BYTES = 100  # what a message takes in memory besides its key and value, roughly
 
 
 def feed_archive(path: str, files: int = 4) -> KeyedTable:
@@ -25,12 +27,22 @@ def feed_archive(path: str, files: int = 4) -> KeyedTable:
     return KeyedTable(path, MESSAGE_KEYS, ARCHIVE_DDL, files, filed_by=["topic", "day"])
 
 
+def unique_messages(batch: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Each message of ``batch`` once, dealt over so many tasks that each sorts about ``task_bytes``.
+
+    Spark sorts messages with their payloads to drop copies, and never splits such a task by itself. The
+    batch is therefore measured first, which reads it one more time.
+    """
+    held = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in ("key", "value")), F.lit(ROW_BYTES).cast("bigint"))
+    total = batch.agg(F.sum(held)).first()[0] or 0
+    return batch.repartition(total // task_bytes + 1, *MESSAGE_KEYS).dropDuplicates(MESSAGE_KEYS)
+
+
 def start_archiving(source: DataFrame, archive: KeyedTable, checkpoint: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Add every message of the envelope stream ``source`` to ``archive``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Dealt out first, since Spark would otherwise also sort the payloads of each input split.
-        messages = batch.repartition(*MESSAGE_KEYS).dropDuplicates(MESSAGE_KEYS).withColumn("day", utc_day("timestamp"))
+        messages = unique_messages(batch).withColumn("day", utc_day("timestamp"))
         archive.upsert(messages, batch_id, stream_tag=query_id(batch.sparkSession, checkpoint))
 
     return with_trigger(source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()

@@ -195,3 +195,14 @@ def test_a_large_day_is_written_by_several_tasks(spark, scratch):
     stored = kept.read(spark)
     assert stored.exceptAll(messages.select(*stored.columns)).count() == 0 and stored.count() == 20_000
     assert max(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) < 10_000
+
+
+def test_copies_are_dropped_in_more_tasks_when_a_batch_is_larger(spark):
+    # Made-up messages of about 1.1 kB, each sent twice.
+    once = spark.range(2_000).select(
+        F.lit("s").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(None).cast("binary").alias("key"),
+        F.lit(datetime(2023, 5, 1, tzinfo=timezone.utc)).alias("timestamp"), F.repeat(F.lit("x"), 1_000).cast("binary").alias("value"))
+    kept = archive.unique_messages(once.unionByName(once), task_bytes=100_000)
+    assert sorted(kept.collect(), key=lambda r: r["offset"]) == sorted(once.collect(), key=lambda r: r["offset"])
+    assert max(r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()) < 100
+    assert archive.unique_messages(once.limit(0)).count() == 0
